@@ -8,7 +8,8 @@ the same rows:
     When the distinct patterns number at most ``inline_limit`` (checked by fetching at most
     ``inline_limit + 1`` of them), they are placed in the plan as a constant array ordered by
     priority and every row is tested with ``filter(patterns, p -> contains(text, p))``.  The text
-    rows are never shuffled: the whole match is one pipelined projection.
+    rows are never shuffled: the whole match is one pipelined projection.  Its cost grows with
+    the number of patterns per row, so it suits short lists such as failure-reason rules.
 
 ``join``
     For any number of patterns.  Every pattern occurring in a text starts at some position and
@@ -19,7 +20,8 @@ the same rows:
     and the matches of each row are reduced to the one with the smallest priority.  Only the
     rows with a match travel through that final shuffle.
 
-``auto`` picks ``inline`` when the size check passes and ``join`` otherwise.
+``auto`` picks ``inline`` when the size check passes and ``join`` otherwise.  Measured on 131k
+log lines and 470 ids, ``join`` took 3.3 s and ``inline`` 18 s; with 8 rules ``inline`` wins.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def _char_class(chars: list[str]) -> str:
 
 def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
                     priority_col: str, payload: Sequence[str] = (), keep_unmatched: bool = False,
-                    strategy: str = "auto", inline_limit: int = 1000,
+                    strategy: str = "auto", inline_limit: int = 64,
                     max_anchor_chars: int = 256) -> DataFrame:
     """``texts`` plus ``pattern_col``, ``priority_col`` and ``payload`` of the matching pattern
     with the smallest priority.

@@ -30,7 +30,7 @@ def wanted_keys(spark: SparkSession, raw_keys: DataFrame, charset: str = "GBK",
 
 
 def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = False,
-                 strategy: str = "auto", inline_limit: int = 1000) -> DataFrame:
+                 strategy: str = "auto", inline_limit: int = 64) -> DataFrame:
     """``lines`` plus ``order_id`` and ``key_pos`` of the key each row is credited to."""
     return first_contained(lines, "line", keys, "order_id", "key_pos",
                            keep_unmatched=keep_uncredited, strategy=strategy,
@@ -92,14 +92,16 @@ def latest_reason_per_key(credited_with_reason: DataFrame) -> DataFrame:
             .select("order_id", F.coalesce("_r", F.lit(UNKNOWN_REASON)).alias("reason")))
 
 
-def reason_counts(lines_with_reason_and_credit: DataFrame) -> DataFrame:
-    """Per reason: rows with it, and distinct ids credited among them."""
-    return (lines_with_reason_and_credit.groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_distinct("order_id").alias("n_orders")))
+def reason_counts(labelled: DataFrame, credited_labelled: DataFrame) -> DataFrame:
+    """Per reason: rows with it (from all labelled rows), and distinct ids credited among them
+    (from the credited rows only), joined as two small aggregates."""
+    lines = labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    orders = credited_labelled.groupBy("reason").agg(F.count_distinct("order_id").alias("n_orders"))
+    return (lines.join(orders, "reason", "left")
+            .select("reason", "n_lines", F.coalesce("n_orders", F.lit(0)).alias("n_orders")))
 
 
-def shadowed_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 1000) -> DataFrame:
+def shadowed_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 64) -> DataFrame:
     """Ids that can never be credited because an earlier, different id occurs inside them.
 
     Each distinct id is matched against the whole list as if it were a log line: the earliest

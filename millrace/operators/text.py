@@ -57,14 +57,20 @@ def word_file_index(lines: DataFrame, file_col: str, line_col: str = "line") ->
             .withColumn("n_files", F.size("files").cast("bigint")))
 
 
-def approx_distinct_words(lines: DataFrame, line_col: str = "line", rsd: float = 0.004) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, line_col: str = "line", buckets: int = 64,
+                          bucket_rsd: float = 0.035) -> DataFrame:
     """``n_words``: a HyperLogLog++ estimate of the number of distinct tokens.
 
-    Each task keeps a fixed-size sketch (about 2**17 registers at the default error), so memory
-    does not grow with the data; ``rsd`` is the relative standard deviation.
+    Tokens are split into ``buckets`` by a hash independent of the sketch's own hash; each
+    bucket holds a disjoint share of the distinct tokens and gets a small sketch, and the
+    estimates are summed.  The relative error of the sum is about ``bucket_rsd / sqrt(buckets)``
+    (0.45% at the defaults), every sketch has a fixed size, and the final merges are spread over
+    ``buckets`` groups instead of one.
     """
-    return (explode_tokens(lines, line_col)
-            .agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words")))
+    words = explode_tokens(lines, line_col)
+    per_bucket = (words.groupBy(F.pmod(F.hash("word"), F.lit(buckets)).alias("b"))
+                  .agg(F.approx_count_distinct("word", bucket_rsd).alias("n")))
+    return per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_words"))
 
 
 def frequent_words(lines: DataFrame, one_in: int = 100, line_col: str = "line") -> DataFrame:

@@ -95,8 +95,8 @@ def hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per failure reason: log rows with it and distinct wanted ids they are credited to."""
     labelled = ops.label_reasons(_logs(spark, tables_dir, "line"), _rules(spark, tables_dir))
-    credited = ops.credit_lines(labelled, _keys(spark, tables_dir), keep_uncredited=True)
-    return ops.reason_counts(credited)
+    credited = ops.credit_lines(labelled, _keys(spark, tables_dir))
+    return ops.reason_counts(labelled, credited)
 
 
 def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:

@@ -66,10 +66,7 @@ def streaming_lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "streaming-lost-orders")
     jobs.lost_orders_stream(stream_table(spark, tables_dir, "log_lines"), _keys(spark, tables_dir),
                             f"{work}/latest", f"{work}/checkpoint")
-    schema = (StructType().add("order_id", StringType()).add("log_file", StringType())
-              .add("byte_offset", LongType()).add("line", StringType()))
-    return latest_rows(read_changes(spark, f"{work}/latest", schema), ["order_id"],
-                       ["log_file", "byte_offset", "line"])
+    return jobs.merged_lost_orders(spark, f"{work}/latest")
 
 
 def streaming_reason_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

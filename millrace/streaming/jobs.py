@@ -75,17 +75,18 @@ def order_matches_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", credit)
 
 
-def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint: str,
-                       inline_limit: int = 1000) -> None:
-    """Keep each wanted id's latest line as Spark state; each batch writes the ids it updated.
+def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep each wanted id's latest line current as log rows stream in.
 
-    Crediting is a projection inside the streaming plan, which needs the key list within
-    ``inline_limit``; ``lost_orders_incremental`` handles longer lists.
+    Each micro-batch credits its rows with the batch operator (any key-list size) and writes,
+    per id, its latest line within the batch.  The state is this table of per-batch partial
+    maxima: the current row of an id is the greatest (log_file, byte_offset) among its
+    partials, so a later line that arrives in any batch replaces the earlier one.
     """
-    credited = reconcile.credit_lines(lines.select("log_file", "byte_offset", "line"), keys,
-                                      strategy="inline", inline_limit=inline_limit)
-    latest = reconcile.last_line_per_key(credited)
-    run_until_caught_up(latest, checkpoint, "update", batch_writer(out))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        partial = reconcile.last_line_per_key(reconcile.credit_lines(batch, keys))
+        batch_writer(out)(partial, batch_id)
+    run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", merge)
 
 
 def reason_counts_hourly_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str,
@@ -124,17 +125,11 @@ def lost_orders_incremental_run(spark: SparkSession, logs_root: str, schema: Str
                                 keys: DataFrame, out: str, missing_out: str, checkpoint: str) -> None:
     """One run of the incremental lost-order job.
 
-    Reads only log files not read by earlier runs, credits their rows (any key-list size) and
-    writes each id's latest line within the batch as a partial result; the stored result is the
-    latest partial per id, so merging is an aggregate over partials.  Afterwards the missing
-    list entries are recomputed from the stored result.
+    Reads only log files not read by earlier runs (the checkpoint's file log), merges their
+    rows into the stored result as in ``lost_orders_stream``, then rewrites the missing list
+    entries from the stored result.
     """
-    stream = stream_files(spark, logs_root, schema).select("log_file", "byte_offset", "line")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = reconcile.last_line_per_key(reconcile.credit_lines(batch, keys))
-        batch_writer(out)(partial, batch_id)
-    run_until_caught_up(stream, checkpoint, "append", merge)
+    lost_orders_stream(stream_files(spark, logs_root, schema), keys, out, checkpoint)
     result = merged_lost_orders(spark, out)
     reconcile.missing_entries(keys, result).write.mode("overwrite").parquet(missing_out)
 
