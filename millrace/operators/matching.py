@@ -58,19 +58,22 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
     Rows without a match are dropped, or kept with nulls when ``keep_unmatched``.  Empty and null
     patterns never match.  Repeated text rows give repeated output rows.
     """
-    pats = distinct_patterns(patterns, pattern_col, priority_col, payload)
     if strategy not in ("auto", "inline", "join"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
+    pats = distinct_patterns(usable, pattern_col, priority_col, payload)
     if strategy in ("auto", "inline"):
-        # Size check and fetch in one bounded action: at most inline_limit + 1 rows.
-        head = pats.orderBy(priority_col).limit(inline_limit + 1).collect()
-        if len(head) <= inline_limit:
+        # Size check on the raw list, stopping after inline_limit + 1 rows: a raw list within
+        # the limit has at most that many distinct patterns, which are then fetched.
+        small = usable.limit(inline_limit + 1).count() <= inline_limit
+        if small:
+            head = pats.orderBy(priority_col).collect()
             types = {f.name: f.dataType for f in pats.schema.fields}
             return _inline(texts, text_col, head, pattern_col, priority_col, payload,
                            keep_unmatched, types)
         if strategy == "inline":
             raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
-    return _join(texts, text_col, pats, pattern_col, priority_col, payload, keep_unmatched,
+    return _join(texts, text_col, usable, pats, pattern_col, priority_col, payload, keep_unmatched,
                  max_anchor_chars)
 
 
@@ -92,41 +95,36 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
     return out if keep_unmatched else out.where(F.col(pattern_col).isNotNull())
 
 
-def _join(texts: DataFrame, text_col: str, pats: DataFrame, pattern_col: str, priority_col: str,
-          payload: Sequence[str], keep_unmatched: bool, max_anchor_chars: int) -> DataFrame:
-    # Pattern lengths and first characters are small metadata: bounded by the longest pattern
-    # and by the alphabet, not by the number of patterns.
-    lengths = [r[0] for r in pats.select(F.length(pattern_col)).distinct().collect()]
-    firsts = [r[0] for r in pats.select(F.substring(pattern_col, 1, 1)).distinct()
-              .limit(max_anchor_chars + 1).collect()]
+def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, pattern_col: str,
+          priority_col: str, payload: Sequence[str], keep_unmatched: bool,
+          max_anchor_chars: int) -> DataFrame:
+    # Pattern lengths and first characters are small metadata, bounded by the longest pattern
+    # and by the alphabet rather than by the number of patterns; one aggregate over the raw
+    # list fetches both.
+    meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
+                      F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
+    lengths, firsts = list(meta["lengths"]), list(meta["firsts"])
     anchor = _char_class(sorted(firsts)) if len(firsts) <= max_anchor_chars else "."
     base = texts.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    out_cols = [c for c in texts.columns]
+    result_cols = (*out_cols, pattern_col, priority_col, *payload)
     if not lengths:
-        return _join_result(base, None, pattern_col, priority_col, payload, keep_unmatched)
+        empty = texts.select(*out_cols, F.lit(None).cast("string").alias(pattern_col),
+                             F.lit(None).cast("bigint").alias(priority_col),
+                             *[F.lit(None).cast("string").alias(c) for c in payload])
+        return empty if keep_unmatched else empty.where(F.lit(False))
     per_length = [F.regexp_extract_all(F.col(text_col), F.lit(f"(?s)(?=({anchor}.{{{n - 1}}}))"), 1)
                   for n in sorted(lengths)]
     cands = F.array_distinct(F.concat(*per_length)) if len(per_length) > 1 else F.array_distinct(per_length[0])
-    exploded = base.select("*", F.explode(cands).alias(_CAND))
-    matched = exploded.join(pats, exploded[_CAND] == pats[pattern_col]).drop(_CAND)
-    keep_cols = [c for c in base.columns]
-    best = F.min_by(F.struct(*[F.col(c) for c in (*keep_cols, pattern_col, priority_col, *payload)]),
-                    F.col(priority_col))
-    reduced = (matched.groupBy(_ROW_ID).agg(best.alias("_b"))
-               .select(*[F.col("_b")[c].alias(c) for c in (*keep_cols, pattern_col, priority_col, *payload)]))
-    return _join_result(base, reduced, pattern_col, priority_col, payload, keep_unmatched)
-
-
-def _join_result(base: DataFrame, reduced: DataFrame | None, pattern_col: str, priority_col: str,
-                 payload: Sequence[str], keep_unmatched: bool) -> DataFrame:
-    out_cols = [c for c in base.columns if c != _ROW_ID]
-    if reduced is None:
-        empty = base.select(*out_cols, F.lit(None).cast("string").alias(pattern_col),
-                            F.lit(None).cast("bigint").alias(priority_col),
-                            *[F.lit(None).cast("string").alias(c) for c in payload])
-        return empty if keep_unmatched else empty.where(F.lit(False))
-    if not keep_unmatched:
-        return reduced.select(*out_cols, pattern_col, priority_col, *payload)
-    # Unmatched rows need every text row, so this path shuffles the texts once more.
-    hits = reduced.select(_ROW_ID, pattern_col, priority_col, *payload)
-    return base.join(hits, _ROW_ID, "left").select(*out_cols, pattern_col, priority_col, *payload)
-
+    # Each row is evaluated once: with keep_unmatched, rows without candidates survive the
+    # explode and rows without a matching candidate survive the left join, so the row id is
+    # never recomputed for a second branch.
+    explode = F.explode_outer if keep_unmatched else F.explode
+    exploded = base.select("*", explode(cands).alias(_CAND))
+    matched = exploded.join(pats, exploded[_CAND] == pats[pattern_col],
+                            "left" if keep_unmatched else "inner").drop(_CAND)
+    # Matches sort first by priority; a row without any match keeps one all-null match.
+    order = F.struct(F.col(priority_col).isNull(), F.col(priority_col))
+    best = F.min_by(F.struct(*[F.col(c) for c in result_cols]), order)
+    return (matched.groupBy(_ROW_ID).agg(best.alias("_b"))
+            .select(*[F.col("_b")[c].alias(c) for c in result_cols]))
