@@ -19,3 +19,15 @@ def event_time(line: Column | str) -> Column:
     seconds = F.substring(col, 18, 6).cast("decimal(8,6)")
     made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     return F.when(col.rlike(EVENT_TIME_PATTERN), made)
+
+
+def event_hour(line: Column | str) -> Column:
+    """TIMESTAMP_NTZ of the whole hour containing the line's event time, or null."""
+    col = F.col(line) if isinstance(line, str) else line
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
+
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), F.lit(0),
+                                    F.lit(0).cast("decimal(8,6)"))
+    return F.when(event_time(col).isNotNull(), made)

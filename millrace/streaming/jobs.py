@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from millrace.functions.logtime import event_time
+from millrace.functions.logtime import event_hour
 from millrace.operators import readings, reconcile
 from millrace.operators.text import explode_tokens
 from millrace.sources.files import number_lines, scan_with_positions
@@ -97,9 +97,8 @@ def reason_counts_hourly_stream(lines: DataFrame, rules: DataFrame, out: str, ch
     ends; later rows are dropped.  That rule depends on each row alone, so the counts do not
     depend on the order in which rows arrive.  State holds one row per window and reason.
     """
-    timed = lines.select("line", "received_at", event_time("line").alias("event_time"))
-    windowed = (timed.where(F.col("event_time").isNotNull())
-                .withColumn("window_start", F.date_trunc("hour", "event_time")))
+    timed = lines.select("line", "received_at", event_hour("line").alias("window_start"))
+    windowed = timed.where(F.col("window_start").isNotNull())
     deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
     on_time = windowed.where(F.col("received_at") <= deadline)
     labelled = reconcile.label_reasons(on_time, rules, strategy="inline")
