@@ -73,13 +73,23 @@ def approx_distinct_words(lines: DataFrame, line_col: str = "line", buckets: int
     return per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_words"))
 
 
-def frequent_words(lines: DataFrame, one_in: int = 100, line_col: str = "line") -> DataFrame:
-    """``word, n_est``: tokens making up at least one in ``one_in`` of all tokens.
-
-    The total comes from a scalar subquery; the counts are exact, so the estimate never misses
-    a frequent token.
+def frequent_words(lines: DataFrame, one_in: int = 100, line_col: str = "line",
+                   buckets: int = 1 << 16) -> DataFrame:
+    """``word, n_est``: tokens making up at least one in ``one_in`` of all tokens, with exact
+    counts.
+
+    Two passes, each with a small shuffle.  First every token is counted into one of
+    ``buckets`` hash buckets; a frequent token's bucket holds at least ``1/one_in`` of all
+    tokens, and at most ``one_in`` buckets can.  Then only tokens in those buckets (a broadcast
+    list of at most ``one_in`` ids) are counted word by word.  No token outside the heavy
+    buckets is ever shuffled, so the many one-off tokens (ids, amounts) cost nothing.
     """
-    words = explode_tokens(lines, line_col)
-    total = words.agg(F.count(F.lit(1))).scalar()
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
-    return counts.where(F.col("n_est") * F.lit(one_in) >= total)
+    words = explode_tokens(lines, line_col).withColumn(
+        "_b", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    # At most ``buckets`` rows, so the grand total is taken with an unpartitioned window.
+    per_bucket = (words.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+                  .withColumn("_total", F.sum("_c").over(Window.partitionBy())))
+    heavy = per_bucket.where(F.col("_c") * F.lit(one_in) >= F.col("_total")).select("_b", "_total")
+    counts = (words.join(F.broadcast(heavy), "_b")
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n_est"), F.max("_total").alias("_total")))
+    return counts.where(F.col("n_est") * F.lit(one_in) >= F.col("_total")).select("word", "n_est")

@@ -12,7 +12,7 @@ from millrace.operators import reconcile as ops
 from millrace.operators.text import ranked_top
 from millrace.sinks.text import write_kv_text
 from millrace.sources.files import numbered_lines
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread_rows
 
 _LINE_COLS = ("log_file", "byte_offset", "line")
 
@@ -22,7 +22,7 @@ def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines").select(*cols)
+    return spread_rows(read_table(spark, tables_dir, "log_lines").select(*cols))
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:

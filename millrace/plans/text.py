@@ -15,11 +15,11 @@ from millrace.operators import text as ops
 from millrace.operators.templates import line_templates
 from millrace.sinks.text import write_kv_text
 from millrace.sources.files import read_text_lines
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread_rows
 
 
 def _log_lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines").select(*cols)
+    return spread_rows(read_table(spark, tables_dir, "log_lines").select(*cols))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

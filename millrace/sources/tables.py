@@ -15,3 +15,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Parquet keeps filters and column pruning at the scan, so callers select only what they use.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than cores.
+
+    A small table stored in a few row groups is read by a few tasks, which leaves per-row CPU
+    work (tokenising, substring matching) on a few cores.  Such an input is small by
+    definition, so a round-robin repartition is cheap; large inputs already have at least as
+    many splits as cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
