@@ -16,12 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from millrace.functions.logtime import event_hour
 from millrace.operators import readings, reconcile
 from millrace.operators.text import explode_tokens
 from millrace.sources.files import number_lines, scan_with_positions
+from millrace.sources.tables import spread_rows
 from millrace.streaming.changelog import batch_writer, read_changes
 
 
@@ -70,7 +71,8 @@ def order_matches_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint
     Crediting runs per micro-batch with the batch operator, so any key-list size works.
     """
     def credit(batch: DataFrame, batch_id: int) -> None:
-        credited = reconcile.credit_lines(batch, keys).select("order_id", "log_file", "byte_offset", "line")
+        credited = (reconcile.credit_lines(spread_rows(batch), keys)
+                    .select("order_id", "log_file", "byte_offset", "line"))
         batch_writer(out)(credited, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", credit)
 
@@ -84,7 +86,7 @@ def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint:
     partials, so a later line that arrives in any batch replaces the earlier one.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = reconcile.last_line_per_key(reconcile.credit_lines(batch, keys))
+        partial = reconcile.last_line_per_key(reconcile.credit_lines(spread_rows(batch), keys))
         batch_writer(out)(partial, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", merge)
 

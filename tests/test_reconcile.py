@@ -1,5 +1,5 @@
 """Order reconciliation: crediting, reports and reasons, checked against a plain-Python
-reference that scans every key for every line."""
+brute-force scan of every key for every line."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from millrace.plans import reconcile as plans
 from tests.oracle import assert_same
 
 
-# ----------------------------------------------------------------- plain-Python reference
+# ----------------------------------------------------------------- brute force in plain Python
 
 def load(tables):
     logs = pd.read_parquet(os.path.join(tables, "log_lines.parquet"))
@@ -26,7 +26,7 @@ def load(tables):
     return logs, keys, rules
 
 
-def credit_reference(lines, keys):
+def credit_brute_force(lines, keys):
     first = {}
     for pos, key in zip(keys.key_pos, keys.order_id):
         first.setdefault(key, pos)
@@ -34,7 +34,7 @@ def credit_reference(lines, keys):
     return [next((k for k in ordered if k in line), None) for line in lines]
 
 
-def reason_reference(lines, rules):
+def reason_brute_force(lines, rules):
     pairs = list(zip(rules.phrase, rules.label))
     return [next((label for phrase, label in pairs if phrase in line), "unknown") for line in lines]
 
@@ -43,7 +43,7 @@ def reason_reference(lines, rules):
 def case(request, data_root):
     tables = os.path.join(data_root, request.param)
     logs, keys, rules = load(tables)
-    return tables, logs, keys, rules, credit_reference(logs.line, keys), reason_reference(logs.line, rules)
+    return tables, logs, keys, rules, credit_brute_force(logs.line, keys), reason_brute_force(logs.line, rules)
 
 
 def rows(df):
