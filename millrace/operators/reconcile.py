@@ -115,3 +115,19 @@ def shadowed_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 6
             .select(F.col("line").alias("order_id"), F.col("own_pos").alias("key_pos"),
                     F.col("order_id").alias("shadowing_key"),
                     F.col("key_pos").alias("shadowing_pos")))
+
+
+def arrival_lag(credited: DataFrame, event_time_col: str = "event_time") -> DataFrame:
+    """Per credited id: lines with an event time, and the min, approximate median and max of
+    the delay in seconds between each line's event time and its arrival.
+
+    The median comes from a fixed-size quantile sketch, so an id credited with a large share of
+    all lines still aggregates in bounded memory.
+    """
+    lag = F.timestamp_diff("MICROSECOND", F.col(event_time_col), F.col("received_at")) / F.lit(1_000_000.0)
+    timed = credited.where(F.col(event_time_col).isNotNull()).withColumn("_lag", lag)
+    return (timed.groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.min("_lag").alias("min_lag_s"),
+                 F.percentile_approx("_lag", 0.5, 10_000).alias("p50_lag_s"),
+                 F.max("_lag").alias("max_lag_s")))

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.logtime import event_time
 from millrace.operators import reconcile as ops
+from millrace.operators.templates import template_of
 from millrace.operators.text import ranked_top
 from millrace.sinks.text import write_kv_text
 from millrace.sources.files import numbered_lines
@@ -99,6 +101,19 @@ def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reason_counts(labelled, credited)
 
 
+def lost_order_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each credited wanted id, the message template of its latest line, so lost orders
+    can be grouped by the log statement that last mentioned them."""
+    latest = ops.last_line_per_key(_credited(spark, tables_dir, *_LINE_COLS))
+    return latest.select("order_id", template_of("line").alias("template"), "log_file", "byte_offset")
+
+
+def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credited wanted id, how long after their event time its lines arrived."""
+    lines = _logs(spark, tables_dir, "line", "received_at").withColumn("event_time", event_time("line"))
+    return ops.arrival_lag(ops.credit_lines(lines, _keys(spark, tables_dir)))
+
+
 def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:
     """``key_pos, order_id`` from a key file with one id per line in ``charset``.
 

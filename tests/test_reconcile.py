@@ -169,3 +169,25 @@ def test_gbk_key_file(spark, tmp_dir):
 
 def test_log_failure_reasons_against_duckdb(spark, sf_small):
     assert_same(plans.log_failure_reasons(spark, sf_small), sf_small, plans.LOG_FAILURE_REASONS_SQL)
+
+
+def test_lost_order_templates_follow_lost_orders(spark, sf_small):
+    from millrace.operators.templates import template_of
+    lost = plans.lost_orders(spark, sf_small).select("order_id", template_of("line").alias("template"),
+                                                     "log_file", "byte_offset")
+    assert rows(plans.lost_order_templates(spark, sf_small)) == rows(lost)
+
+
+def test_arrival_lag_small_fixture(spark):
+    # Made-up lines: two for one order, one without an event time, one for another order.
+    logs = spark.createDataFrame([
+        ("2026-03-20 00:00:00.000 INFO x OD1", "2026-03-20 00:00:10"),
+        ("2026-03-20 00:00:00.500 INFO y OD1", "2026-03-20 01:00:00.5"),
+        ("\tat stack OD1", "2026-03-20 02:00:00"),
+        ("2026-03-21 00:00:00.000 INFO OD2", "2026-03-21 00:00:00")],
+        "line string, received_at string").selectExpr("line", "CAST(received_at AS TIMESTAMP_NTZ) AS received_at")
+    keys = spark.createDataFrame([(0, "OD1"), (1, "OD2")], "key_pos bigint, order_id string")
+    from millrace.functions.logtime import event_time
+    lag = ops.arrival_lag(ops.credit_lines(logs.withColumn("event_time", event_time("line")), keys))
+    got = {r.order_id: (r.n_lines, r.min_lag_s, r.max_lag_s) for r in lag.collect()}
+    assert got == {"OD1": (2, 10.0, 3600.0), "OD2": (1, 0.0, 0.0)}
