@@ -51,13 +51,15 @@ def _char_class(chars: list[str]) -> str:
 def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
                     priority_col: str, payload: Sequence[str] = (), keep_unmatched: bool = False,
                     strategy: str = "auto", inline_limit: int = 64,
-                    max_anchor_chars: int = 256) -> DataFrame:
-    """``texts`` plus ``pattern_col``, ``priority_col`` and ``payload`` of the matching pattern
-    with the smallest priority.
+                    max_anchor_chars: int = 256, carry: Sequence[str] | None = None) -> DataFrame:
+    """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
+    ``payload`` of the matching pattern with the smallest priority.
 
     Rows without a match are dropped, or kept with nulls when ``keep_unmatched``.  Empty and null
-    patterns never match.  Repeated text rows give repeated output rows.
+    patterns never match.  Repeated text rows give repeated output rows.  Naming only the
+    columns a caller needs keeps the text out of the join strategy's shuffle.
     """
+    carry = list(texts.columns) if carry is None else list(carry)
     if strategy not in ("auto", "inline", "join"):
         raise ValueError(f"unknown strategy {strategy!r}")
     usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
@@ -70,11 +72,11 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
             head = pats.orderBy(priority_col).collect()
             types = {f.name: f.dataType for f in pats.schema.fields}
             return _inline(texts, text_col, head, pattern_col, priority_col, payload,
-                           keep_unmatched, types)
+                           keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
         if strategy == "inline":
             raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
     return _join(texts, text_col, usable, pats, pattern_col, priority_col, payload, keep_unmatched,
-                 max_anchor_chars)
+                 max_anchor_chars, carry)
 
 
 def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, priority_col: str,
@@ -97,7 +99,7 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
 
 def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, pattern_col: str,
           priority_col: str, payload: Sequence[str], keep_unmatched: bool,
-          max_anchor_chars: int) -> DataFrame:
+          max_anchor_chars: int, carry: list[str]) -> DataFrame:
     # Pattern lengths and first characters are small metadata, bounded by the longest pattern
     # and by the alphabet rather than by the number of patterns; one aggregate over the raw
     # list fetches both.
@@ -106,7 +108,7 @@ def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, p
     lengths, firsts = list(meta["lengths"]), list(meta["firsts"])
     anchor = _char_class(sorted(firsts)) if len(firsts) <= max_anchor_chars else "."
     base = texts.withColumn(_ROW_ID, F.monotonically_increasing_id())
-    out_cols = [c for c in texts.columns]
+    out_cols = carry
     result_cols = (*out_cols, pattern_col, priority_col, *payload)
     if not lengths:
         empty = texts.select(*out_cols, F.lit(None).cast("string").alias(pattern_col),

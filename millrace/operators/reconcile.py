@@ -30,11 +30,13 @@ def wanted_keys(spark: SparkSession, raw_keys: DataFrame, charset: str = "GBK",
 
 
 def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = False,
-                 strategy: str = "auto", inline_limit: int = 64) -> DataFrame:
-    """``lines`` plus ``order_id`` and ``key_pos`` of the key each row is credited to."""
+                 strategy: str = "auto", inline_limit: int = 64,
+                 carry: list[str] | None = None) -> DataFrame:
+    """``carry`` columns of ``lines`` (all by default) plus ``order_id`` and ``key_pos`` of the
+    key each row is credited to."""
     return first_contained(lines, "line", keys, "order_id", "key_pos",
                            keep_unmatched=keep_uncredited, strategy=strategy,
-                           inline_limit=inline_limit)
+                           inline_limit=inline_limit, carry=carry)
 
 
 def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto") -> DataFrame:

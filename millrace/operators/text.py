@@ -48,12 +48,11 @@ def top_words(lines: DataFrame, k: int = 100, line_col: str = "line") -> DataFra
 def word_file_index(lines: DataFrame, file_col: str, line_col: str = "line") -> DataFrame:
     """``word, files, n_files``: for each token, the sorted distinct files containing it.
 
-    Distinct (word, file) pairs are formed first, partially aggregated per task, so a file's
-    repeated tokens are collapsed before the shuffle.
+    ``collect_set`` is partially aggregated in each task, so a file's repeated tokens collapse
+    before the single shuffle; a token's set never exceeds the number of files.
     """
-    pairs = explode_tokens(lines, line_col, (file_col,)).distinct()
-    return (pairs.groupBy("word")
-            .agg(F.array_sort(F.collect_list(file_col)).alias("files"))
+    return (explode_tokens(lines, line_col, (file_col,)).groupBy("word")
+            .agg(F.array_sort(F.collect_set(file_col)).alias("files"))
             .withColumn("n_files", F.size("files").cast("bigint")))
 
 

@@ -31,9 +31,10 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reason_rules").select("rule_pos", "phrase", "label")
 
 
-def _credited(spark: SparkSession, tables_dir: str, *cols: str, keep_uncredited: bool = False) -> DataFrame:
-    return ops.credit_lines(_logs(spark, tables_dir, *cols), _keys(spark, tables_dir),
-                            keep_uncredited=keep_uncredited)
+def _credited(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Credited rows carrying ``cols``; the line is read for matching even when not carried."""
+    return ops.credit_lines(_logs(spark, tables_dir, "line", *[c for c in cols if c != "line"]),
+                            _keys(spark, tables_dir), carry=list(cols))
 
 
 def wanted_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,13 +54,13 @@ def lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List entries whose id was never credited with a log line."""
-    credited = _credited(spark, tables_dir, "line")
+    credited = _credited(spark, tables_dir)
     return ops.missing_entries(_keys(spark, tables_dir), credited)
 
 
 def order_reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries in the list, ids found in the logs, and entries missing from them."""
-    credited = _credited(spark, tables_dir, "line")
+    credited = _credited(spark, tables_dir)
     return ops.reconcile_counts(_keys(spark, tables_dir), credited)
 
 
@@ -76,19 +77,20 @@ def log_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_order_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each credited id, the failure reason of its latest line that names one."""
     labelled = ops.label_reasons(_logs(spark, tables_dir, *_LINE_COLS), _rules(spark, tables_dir))
-    credited = ops.credit_lines(labelled, _keys(spark, tables_dir))
+    credited = ops.credit_lines(labelled, _keys(spark, tables_dir),
+                                carry=["log_file", "byte_offset", "reason"])
     return ops.latest_reason_per_key(credited)
 
 
 def order_log_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credited id: how many rows and files mention it and when they arrived."""
-    credited = _credited(spark, tables_dir, "log_file", "line", "received_at")
+    credited = _credited(spark, tables_dir, "log_file", "received_at")
     return ops.key_activity(credited)
 
 
 def hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 wanted ids credited with the most log rows."""
-    credited = _credited(spark, tables_dir, "line")
+    credited = _credited(spark, tables_dir)
     counts = credited.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"))
     return ranked_top(counts, 20, [F.col("n_lines").desc(), F.col("order_id").asc()]).select(
         "rank", "order_id", "n_lines")
@@ -97,7 +99,7 @@ def hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per failure reason: log rows with it and distinct wanted ids they are credited to."""
     labelled = ops.label_reasons(_logs(spark, tables_dir, "line"), _rules(spark, tables_dir))
-    credited = ops.credit_lines(labelled, _keys(spark, tables_dir))
+    credited = ops.credit_lines(labelled, _keys(spark, tables_dir), carry=["reason"])
     return ops.reason_counts(labelled, credited)
 
 
@@ -111,7 +113,8 @@ def lost_order_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credited wanted id, how long after their event time its lines arrived."""
     lines = _logs(spark, tables_dir, "line", "received_at").withColumn("event_time", event_time("line"))
-    return ops.arrival_lag(ops.credit_lines(lines, _keys(spark, tables_dir)))
+    return ops.arrival_lag(ops.credit_lines(lines, _keys(spark, tables_dir),
+                                            carry=["received_at", "event_time"]))
 
 
 def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:
