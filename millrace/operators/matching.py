@@ -51,15 +51,22 @@ def _char_class(chars: list[str]) -> str:
 def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
                     priority_col: str, payload: Sequence[str] = (), keep_unmatched: bool = False,
                     strategy: str = "auto", inline_limit: int = 64,
-                    max_anchor_chars: int = 256, carry: Sequence[str] | None = None) -> DataFrame:
+                    max_anchor_chars: int = 256, carry: Sequence[str] | None = None,
+                    row_id: str | None = None) -> DataFrame:
     """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
     ``payload`` of the matching pattern with the smallest priority.
 
     Rows without a match are dropped, or kept with nulls when ``keep_unmatched``.  Empty and null
     patterns never match.  Repeated text rows give repeated output rows.  Naming only the
     columns a caller needs keeps the text out of the join strategy's shuffle.
+
+    The join strategy regroups each row's matches by a row id.  ``row_id`` names an existing
+    unique id column; without one, ids are numbered here, which is only repeatable when
+    ``texts`` comes straight from a file scan.  Input that was shuffled (for example spread over
+    more partitions) must bring ids numbered before the shuffle, so a recomputed task gives every
+    row the same id again.
     """
-    carry = list(texts.columns) if carry is None else list(carry)
+    carry = [c for c in texts.columns if c != row_id] if carry is None else list(carry)
     if strategy not in ("auto", "inline", "join"):
         raise ValueError(f"unknown strategy {strategy!r}")
     usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
@@ -76,7 +83,7 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
         if strategy == "inline":
             raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
     return _join(texts, text_col, usable, pats, pattern_col, priority_col, payload, keep_unmatched,
-                 max_anchor_chars, carry)
+                 max_anchor_chars, carry, row_id)
 
 
 def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, priority_col: str,
@@ -99,7 +106,7 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
 
 def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, pattern_col: str,
           priority_col: str, payload: Sequence[str], keep_unmatched: bool,
-          max_anchor_chars: int, carry: list[str]) -> DataFrame:
+          max_anchor_chars: int, carry: list[str], row_id: str | None) -> DataFrame:
     # Pattern lengths and first characters are small metadata, bounded by the longest pattern
     # and by the alphabet rather than by the number of patterns; one aggregate over the raw
     # list fetches both.
@@ -107,7 +114,8 @@ def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, p
                       F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
     lengths, firsts = list(meta["lengths"]), list(meta["firsts"])
     anchor = _char_class(sorted(firsts)) if len(firsts) <= max_anchor_chars else "."
-    base = texts.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    ids = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    base = texts.withColumn(_ROW_ID, ids)
     out_cols = carry
     result_cols = (*out_cols, pattern_col, priority_col, *payload)
     if not lengths:

@@ -31,12 +31,13 @@ def wanted_keys(spark: SparkSession, raw_keys: DataFrame, charset: str = "GBK",
 
 def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = False,
                  strategy: str = "auto", inline_limit: int = 64,
-                 carry: list[str] | None = None) -> DataFrame:
-    """``carry`` columns of ``lines`` (all by default) plus ``order_id`` and ``key_pos`` of the
-    key each row is credited to."""
+                 carry: list[str] | None = None, row_id: str | None = None) -> DataFrame:
+    """``carry`` columns of ``lines`` (all but ``row_id`` by default) plus ``order_id`` and
+    ``key_pos`` of the key each row is credited to.  ``row_id`` names a unique id column
+    numbered before any shuffle of ``lines`` (see ``first_contained``)."""
     return first_contained(lines, "line", keys, "order_id", "key_pos",
                            keep_unmatched=keep_uncredited, strategy=strategy,
-                           inline_limit=inline_limit, carry=carry)
+                           inline_limit=inline_limit, carry=carry, row_id=row_id)
 
 
 def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -23,8 +23,12 @@ def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.wanted_keys(spark, read_table(spark, tables_dir, "wanted_orders"))
 
 
+_ROW_ID = "log_row_id"
+
+
 def _logs(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return spread_rows(read_table(spark, tables_dir, "log_lines").select(*cols))
+    """Log columns plus a row id numbered on the scan, spread over all cores."""
+    return spread_rows(read_table(spark, tables_dir, "log_lines").select(*cols), row_id=_ROW_ID)
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _credited(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Credited rows carrying ``cols``; the line is read for matching even when not carried."""
     return ops.credit_lines(_logs(spark, tables_dir, "line", *[c for c in cols if c != "line"]),
-                            _keys(spark, tables_dir), carry=list(cols))
+                            _keys(spark, tables_dir), carry=list(cols), row_id=_ROW_ID)
 
 
 def wanted_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +74,20 @@ def shadowed_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every log row labelled with the first failure reason whose phrase it contains."""
-    return ops.label_reasons(_logs(spark, tables_dir, *_LINE_COLS), _rules(spark, tables_dir))
+    """Every log row labelled with the first failure reason whose phrase it contains.
+
+    Labelling tests a short rule list per line, so the rows stay in their scan partitions and
+    the query is one projection with no shuffle.
+    """
+    lines = read_table(spark, tables_dir, "log_lines").select(*_LINE_COLS)
+    return ops.label_reasons(lines, _rules(spark, tables_dir))
 
 
 def lost_order_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each credited id, the failure reason of its latest line that names one."""
     labelled = ops.label_reasons(_logs(spark, tables_dir, *_LINE_COLS), _rules(spark, tables_dir))
     credited = ops.credit_lines(labelled, _keys(spark, tables_dir),
-                                carry=["log_file", "byte_offset", "reason"])
+                                carry=["log_file", "byte_offset", "reason"], row_id=_ROW_ID)
     return ops.latest_reason_per_key(credited)
 
 
@@ -99,7 +108,7 @@ def hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per failure reason: log rows with it and distinct wanted ids they are credited to."""
     labelled = ops.label_reasons(_logs(spark, tables_dir, "line"), _rules(spark, tables_dir))
-    credited = ops.credit_lines(labelled, _keys(spark, tables_dir), carry=["reason"])
+    credited = ops.credit_lines(labelled, _keys(spark, tables_dir), carry=["reason"], row_id=_ROW_ID)
     return ops.reason_counts(labelled, credited)
 
 
@@ -114,7 +123,7 @@ def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credited wanted id, how long after their event time its lines arrived."""
     lines = _logs(spark, tables_dir, "line", "received_at").withColumn("event_time", event_time("line"))
     return ops.arrival_lag(ops.credit_lines(lines, _keys(spark, tables_dir),
-                                            carry=["received_at", "event_time"]))
+                                            carry=["received_at", "event_time"], row_id=_ROW_ID))
 
 
 def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:

@@ -71,7 +71,7 @@ def order_matches_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint
     Crediting runs per micro-batch with the batch operator, so any key-list size works.
     """
     def credit(batch: DataFrame, batch_id: int) -> None:
-        credited = (reconcile.credit_lines(spread_rows(batch), keys)
+        credited = (reconcile.credit_lines(spread_rows(batch, row_id="_row_id"), keys, row_id="_row_id")
                     .select("order_id", "log_file", "byte_offset", "line"))
         batch_writer(out)(credited, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", credit)
@@ -86,7 +86,8 @@ def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint:
     partials, so a later line that arrives in any batch replaces the earlier one.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = reconcile.last_line_per_key(reconcile.credit_lines(spread_rows(batch), keys))
+        spread = spread_rows(batch, row_id="_row_id")
+        partial = reconcile.last_line_per_key(reconcile.credit_lines(spread, keys, row_id="_row_id"))
         batch_writer(out)(partial, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", merge)
 
