@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators import records as ops
 from millrace.sinks.documents import export_documents
-from millrace.sources.files import read_text_lines
+from millrace.sources.files import numbered_lines
 from millrace.sources.tables import read_table
 
 _KEEP = ("source_file", "byte_offset")
@@ -78,15 +77,15 @@ def document_export_job(spark: SparkSession, input_path: str, resource: str,
 
     Malformed lines go to ``quarantine`` (Parquet).  Without ``upsert`` every record becomes a
     new document; with it the record id is the document id and only each id's latest record
-    (greatest file, then line order within the file) is loaded, so reruns and restarted tasks
+    (greatest file, then greatest line number within it) is loaded, so reruns and restarted tasks
     replace documents instead of duplicating them.
     """
-    lines = read_text_lines(spark, input_path).withColumn("pos", F.monotonically_increasing_id())
+    lines = numbered_lines(spark, input_path)
     if quarantine:
-        ops.malformed_records(lines, keep=("file_path", "pos")).write.mode(mode).parquet(quarantine)
-    records = ops.well_formed_records(lines, keep=("file_path", "pos"))
+        ops.malformed_records(lines, keep=("source_file", "line_no")).write.mode(mode).parquet(quarantine)
+    records = ops.well_formed_records(lines, keep=("source_file", "line_no"))
     if upsert:
-        docs = ops.latest_by_key(records, "id", ["file_path", "pos"], ["name", "age", "remark"])
+        docs = ops.latest_by_key(records, "id", ["source_file", "line_no"], ["name", "age", "remark"])
         docs = docs.select(*ops.RECORD_FIELDS)
         export_documents(docs, resource, nodes=nodes, bulk_path=bulk_path, id_col="id", mode=mode)
     else:
