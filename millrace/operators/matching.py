@@ -38,9 +38,12 @@ _CAND = "_match_candidate"
 def distinct_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
                       payload: Sequence[str] = ()) -> DataFrame:
     """One row per distinct non-empty pattern text, carrying its smallest priority."""
+    usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
+    if not payload:
+        # A plain minimum keeps the aggregate in the hash-based, generated-code path.
+        return usable.groupBy(pattern_col).agg(F.min(priority_col).alias(priority_col))
     best = F.min_by(F.struct(F.col(priority_col), *[F.col(c) for c in payload]), F.col(priority_col))
-    return (patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
-            .groupBy(pattern_col).agg(best.alias("_best"))
+    return (usable.groupBy(pattern_col).agg(best.alias("_best"))
             .select(pattern_col, *[F.col("_best")[c].alias(c) for c in (priority_col, *payload)]))
 
 

@@ -67,3 +67,19 @@ def yearly_quantiles(readings: DataFrame, accuracy: int = 20_000) -> DataFrame:
     return (readings.groupBy("year").agg(q.alias("q"))
             .select("year", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p90")))
+
+
+def station_coverage(lines: DataFrame, line_col: str = "line",
+                     layout: WeatherLayout = WeatherLayout()) -> DataFrame:
+    """Per station (characters 4 to 9, as cut even from a short line): lines, years with a valid
+    reading, and lines rejected by each cause, in one grouped aggregate."""
+    parsed = parse_readings(lines, line_col, (), layout)
+
+    def with_cause(cause: str):
+        return F.count_if(F.col("cause") == F.lit(cause)).alias(f"n_{cause}")
+
+    return (parsed.groupBy("station")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_distinct(F.when(F.col("valid"), F.col("year"))).alias("n_valid_years"),
+                 with_cause("short"), with_cause("bad_temperature"), with_cause("missing"),
+                 with_cause("bad_quality")))

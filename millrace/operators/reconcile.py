@@ -12,7 +12,7 @@ shuffle and never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.charsets import decode_text
@@ -134,3 +134,32 @@ def arrival_lag(credited: DataFrame, event_time_col: str = "event_time") -> Data
                  F.min("_lag").alias("min_lag_s"),
                  F.percentile_approx("_lag", 0.5, 10_000).alias("p50_lag_s"),
                  F.max("_lag").alias("max_lag_s")))
+
+
+def key_list_audit(keys: DataFrame) -> DataFrame:
+    """Per list entry (``key_pos, order_id``, empty entries included): whether it is empty, has
+    white space or a carriage return at either end, repeats an earlier entry exactly, or
+    differs from some earlier entry only by case.
+
+    Entries are grouped by their lower-cased text; within a group only the first position of
+    each distinct spelling matters, so the groups stay small even when one id is listed many
+    times.
+    """
+    entries = keys.select("key_pos", "order_id", F.lower("order_id").alias("_folded"))
+    spellings = entries.groupBy("_folded", "order_id").agg(F.min("key_pos").alias("_first"))
+    # The two earliest spellings of each folded text decide every entry's case flag.
+    w = Window.partitionBy("_folded").orderBy("_first", "order_id")
+    ranked = spellings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
+    firsts = (ranked.groupBy("_folded")
+              .agg(F.min_by(F.struct("order_id", "_first"), F.col("_rank")).alias("_a"),
+                   F.max_by(F.struct("order_id", "_first"), F.col("_rank")).alias("_b")))
+    own_first = spellings.select("_folded", "order_id", "_first")
+    joined = entries.join(own_first, ["_folded", "order_id"]).join(firsts, "_folded")
+    other_first = F.when(F.col("_a.order_id") != F.col("order_id"), F.col("_a._first")) \
+        .when(F.col("_b.order_id") != F.col("order_id"), F.col("_b._first"))
+    return joined.select(
+        "key_pos", "order_id",
+        (F.length("order_id") == 0).alias("is_empty"),
+        F.col("order_id").rlike("^[ \\t\\r\\n]|[ \\t\\r\\n]$").alias("has_padding"),
+        (F.col("_first") < F.col("key_pos")).alias("repeats_earlier"),
+        F.coalesce(other_first < F.col("key_pos"), F.lit(False)).alias("case_variant_of_earlier"))

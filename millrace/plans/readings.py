@@ -50,6 +50,11 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.yearly_quantiles(readings)
 
 
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: lines, years with a valid reading, and rejected lines by cause."""
+    return ops.station_coverage(_records(spark, tables_dir, "line"))
+
+
 def max_temperature_job(spark: SparkSession, inputs: str | list[str], output: str,
                         quarantine: str, mode: str = "overwrite") -> None:
     """The max-temperature job over text folders.
@@ -117,3 +122,19 @@ SELECT year,
        avg(temperature) FILTER (WHERE valid) AS mean_temperature
 FROM parsed WHERE well_formed GROUP BY year
 """
+
+STATION_COVERAGE_SQL = _PARSED_SQL + """,
+caused AS (
+  SELECT *, CASE WHEN NOT long_enough THEN 'short'
+                 WHEN NOT well_formed THEN 'bad_temperature'
+                 WHEN is_missing THEN 'missing'
+                 WHEN NOT valid THEN 'bad_quality' END AS cause
+  FROM parsed)
+SELECT station, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(DISTINCT CASE WHEN valid THEN year END) AS BIGINT) AS n_valid_years,
+       CAST(count(*) FILTER (WHERE cause = 'short') AS BIGINT) AS n_short,
+       CAST(count(*) FILTER (WHERE cause = 'bad_temperature') AS BIGINT) AS n_bad_temperature,
+       CAST(count(*) FILTER (WHERE cause = 'missing') AS BIGINT) AS n_missing,
+       CAST(count(*) FILTER (WHERE cause = 'bad_quality') AS BIGINT) AS n_bad_quality
+FROM caused GROUP BY station
+"""

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.charsets import decode_text
 from millrace.functions.logtime import event_time
 from millrace.operators import reconcile as ops
 from millrace.operators.templates import template_of
@@ -126,6 +127,13 @@ def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             carry=["received_at", "event_time"], row_id=_ROW_ID))
 
 
+def key_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wanted-list entry, the irregularities that make it match differently than meant."""
+    raw = read_table(spark, tables_dir, "wanted_orders")
+    decoded = raw.select("key_pos", decode_text(spark, "raw_key").alias("order_id"))
+    return ops.key_list_audit(decoded)
+
+
 def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataFrame:
     """``key_pos, order_id`` from a key file with one id per line in ``charset``.
 

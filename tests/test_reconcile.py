@@ -191,3 +191,28 @@ def test_arrival_lag_small_fixture(spark):
     lag = ops.arrival_lag(ops.credit_lines(logs.withColumn("event_time", event_time("line")), keys))
     got = {r.order_id: (r.n_lines, r.min_lag_s, r.max_lag_s) for r in lag.collect()}
     assert got == {"OD1": (2, 10.0, 3600.0), "OD2": (1, 0.0, 0.0)}
+
+
+def key_audit_brute_force(entries):
+    out = []
+    for pos, text in entries:
+        earlier = [(p, t) for p, t in entries if p < pos]
+        out.append((pos, text, text == "", text != text.strip(" \t\r\n"),
+                    any(t == text for _, t in earlier),
+                    any(t != text and t.lower() == text.lower() for _, t in earlier)))
+    return Counter(out)
+
+
+def test_key_list_audit_small(spark):
+    # Made-up key list with repeats, case variants, padding and an empty entry.
+    entries = [(0, "OD1"), (1, "od1"), (2, "OD1"), (3, ""), (4, "OD2 "), (5, "Od1"), (6, "OD3\r"), (7, "")]
+    df = spark.createDataFrame(entries, "key_pos bigint, order_id string")
+    assert rows(ops.key_list_audit(df)) == key_audit_brute_force(entries)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_list_audit_tables(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    keys = pd.read_parquet(os.path.join(tables, "wanted_orders.parquet"))
+    entries = [(p, bytes(b).decode("gbk", errors="replace")) for p, b in zip(keys.key_pos, keys.raw_key)]
+    assert rows(plans.key_list_audit(spark, tables)) == key_audit_brute_force(entries)
