@@ -120,6 +120,14 @@ def lost_order_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("order_id", template_of("line").alias("template"), "log_file", "byte_offset")
 
 
+def template_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message template, how many credited wanted ids have their latest line in it, and the
+    smallest such id: the log statements that most often close a lost order's trail."""
+    per_order = lost_order_templates(spark, tables_dir)
+    return (per_order.groupBy("template")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.min("order_id").alias("example_order")))
+
+
 def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credited wanted id, how long after their event time its lines arrived."""
     lines = _logs(spark, tables_dir, "line", "received_at").withColumn("event_time", event_time("line"))

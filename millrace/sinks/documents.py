@@ -23,6 +23,11 @@ def _doc_json(docs: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
+def speculation_enabled(spark) -> bool:
+    """Whether the application runs speculative task copies (a fixed, start-up setting)."""
+    return spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true"
+
+
 def render_bulk_actions(docs: DataFrame, index: str, id_col: str | None = None) -> DataFrame:
     """One ``value`` row per document: the action line, a line feed, then the document."""
     action = {"_index": F.lit(index)}
@@ -44,7 +49,7 @@ def export_documents(docs: DataFrame, resource: str, nodes: str | None = None,
     """
     spark = docs.sparkSession
     if nodes:
-        if spark.conf.get("spark.speculation", "false").lower() == "true":
+        if speculation_enabled(spark):
             raise RuntimeError("turn off spark.speculation: speculative copies load documents twice")
         writer = (docs.write.format("org.elasticsearch.spark.sql")
                   .option("es.nodes", nodes)

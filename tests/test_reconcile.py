@@ -216,3 +216,9 @@ def test_key_list_audit_tables(spark, data_root, scale):
     keys = pd.read_parquet(os.path.join(tables, "wanted_orders.parquet"))
     entries = [(p, bytes(b).decode("gbk", errors="replace")) for p, b in zip(keys.key_pos, keys.raw_key)]
     assert rows(plans.key_list_audit(spark, tables)) == key_audit_brute_force(entries)
+
+
+def test_template_failure_counts_sum_to_credited_ids(spark, sf_small):
+    per_template = plans.template_failure_counts(spark, sf_small).collect()
+    assert sum(r.n_orders for r in per_template) == plans.lost_orders(spark, sf_small).count()
+    assert len({r.template for r in per_template}) == len(per_template)
