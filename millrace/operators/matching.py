@@ -57,7 +57,8 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
                     max_anchor_chars: int = 256, carry: Sequence[str] | None = None,
                     row_id: str | None = None) -> DataFrame:
     """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
-    ``payload`` of the matching pattern with the smallest priority.
+    ``payload`` of the matching pattern with the smallest priority (the smallest text among
+    patterns of equal priority).
 
     Rows without a match are dropped, or kept with nulls when ``keep_unmatched``.  Empty and null
     patterns never match.  Repeated text rows give repeated output rows.  Naming only the
@@ -79,7 +80,7 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
         # the limit has at most that many distinct patterns, which are then fetched.
         small = usable.limit(inline_limit + 1).count() <= inline_limit
         if small:
-            head = pats.orderBy(priority_col).collect()
+            head = pats.orderBy(priority_col, pattern_col).collect()
             types = {f.name: f.dataType for f in pats.schema.fields}
             return _inline(texts, text_col, head, pattern_col, priority_col, payload,
                            keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
@@ -136,8 +137,9 @@ def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, p
     exploded = base.select("*", explode(cands).alias(_CAND))
     matched = exploded.join(pats, exploded[_CAND] == pats[pattern_col],
                             "left" if keep_unmatched else "inner").drop(_CAND)
-    # Matches sort first by priority; a row without any match keeps one all-null match.
-    order = F.struct(F.col(priority_col).isNull(), F.col(priority_col))
+    # Matches sort by priority, then text for equal priorities; a row without any match keeps
+    # one all-null match.
+    order = F.struct(F.col(priority_col).isNull(), F.col(priority_col), F.col(pattern_col))
     best = F.min_by(F.struct(*[F.col(c) for c in result_cols]), order)
     return (matched.groupBy(_ROW_ID).agg(best.alias("_b"))
             .select(*[F.col("_b")[c].alias(c) for c in result_cols]))

@@ -37,3 +37,11 @@ def test_strategies_match_brute_force(spark, texts, patterns):
         got = first_contained(t_df, "t", p_df, "p", "pos", keep_unmatched=True, strategy=strategy,
                               inline_limit=100)
         assert Counter(tuple(r) for r in got.select("t", "p", "pos").collect()) == want, strategy
+
+
+def test_equal_priorities_pick_smallest_text(spark):
+    texts = spark.createDataFrame([("xaby",)], "t string")
+    pats = spark.createDataFrame([(1, "b"), (1, "a"), (2, "ab")], "pos bigint, p string")
+    for strategy in ("inline", "join"):
+        got = first_contained(texts, "t", pats, "p", "pos", strategy=strategy).first()
+        assert (got.p, got.pos) == ("a", 1), strategy
