@@ -347,4 +347,7 @@ def page_rank(edge_df: DataFrame, node_df: DataFrame, damping: float = 0.85,
         ranks = new
         if change < tol:
             break
-    return ranks.select("person", "rank")
+    # The result is written to the checkpoint folder so the cached iterate can be released.
+    result = ranks.select("person", "rank").checkpoint()
+    ranks.unpersist()
+    return result
