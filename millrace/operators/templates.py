@@ -1,7 +1,7 @@
 """Message templates learnt from raw log lines.
 
 A template is the message with its variable parts masked: the leading event time, level and
-thread are cut off, and every token that holds a digit (ids, amounts, counters, trace ids, order
+thread are cut off, and every run that holds a digit (ids, amounts, counters, trace ids, order
 ids) becomes ``<*>``.  Lines sharing a template are instances of one log statement, so failures
 can be grouped by template instead of by hand-written phrases.  Everything runs as generated
 column expressions and one partially aggregated group-by.
@@ -20,20 +20,21 @@ HEADER_PATTERN = (
     "(\\[[^\\]]*\\][ \\t]*)?"
 )
 PLACEHOLDER = "<*>"
-
-
-def _mask_token(token: Column) -> Column:
-    """``<*>`` for a token with a digit; a ``name=`` prefix is kept, as in ``order=<*>``."""
-    name = F.regexp_extract(token, "^([A-Za-z_][A-Za-z0-9_.]*=)", 1)
-    return F.when(token.rlike("[0-9]"), F.concat(name, F.lit(PLACEHOLDER))).otherwise(token)
+# A variable part: an optional run of ASCII letters followed by a digit and then any letters,
+# digits or id punctuation, as in ``OD0000000346``, ``21e2415e``, ``25428.42`` or ``E007``.
+VARIABLE_PATTERN = "[A-Za-z]*[0-9][A-Za-z0-9._:-]*"
 
 
 def template_of(line: Column | str) -> Column:
-    """The template of one line: header removed, digit-bearing tokens masked, single spaces."""
+    """The template of one line: header removed, variable parts masked, single spaces.
+
+    Masking works inside tokens, so ``order=OD12`` becomes ``order=<*>`` and a message glued to
+    an id, such as ``订单OD12状态异常``, keeps its words: ``订单<*>状态异常``.
+    """
     col = F.col(line) if isinstance(line, str) else line
     message = F.regexp_replace(col, HEADER_PATTERN, "")
-    masked = F.transform(tokens(message), _mask_token)
-    return F.array_join(masked, " ")
+    masked = F.regexp_replace(message, VARIABLE_PATTERN, PLACEHOLDER)
+    return F.array_join(tokens(masked), " ")
 
 
 def line_templates(lines: DataFrame, line_col: str = "line", file_col: str = "log_file") -> DataFrame:

@@ -101,3 +101,11 @@ def test_word_count_job_writes_sorted_text_and_guards_inputs(spark, tmp_dir):
     write_kv_text(counts, "word", "n", out, mode="overwrite")
     with pytest.raises(Exception):
         write_kv_text(counts, "word", "n", out)
+
+
+def test_templates_keep_words_around_ids(spark):
+    # Made-up log lines mixing Chinese text with ids.
+    df = spark.createDataFrame([("2026-03-20 00:41:54.473 WARN  [api-2] 订单OD0000000346状态异常，等待重试",),
+                                ("\tat c.ex.order.OrderService.handle(OrderService.java:391)",)], "line string")
+    got = [r[0] for r in df.select(template_of("line")).collect()]
+    assert got == ["订单<*>状态异常，等待重试", "at c.ex.order.OrderService.handle(OrderService.java:<*>)"]
