@@ -102,18 +102,18 @@ def _pair_job(result: DataFrame, output: str, mode: str, inputs: Sequence[str])
 
 
 def common_friends_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
-                       mode: str = "overwrite") -> None:
-    """Writes ``a&b<TAB>[c, d]`` lines ascending by pair; clears ``output`` unless it holds an
-    input."""
+                       mode: str = "errorifexists") -> None:
+    """Writes ``a&b<TAB>[c, d]`` lines ascending by pair; ``mode="overwrite"`` replaces an existing
+    ``output`` unless it holds an input."""
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     _pair_job(ops.common_friends(ops.edges(ops.parse_lines(read_text_lines(spark, paths)))),
               output, mode, paths)
 
 
 def common_listers_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
-                       mode: str = "overwrite") -> None:
-    """Writes ``a&b<TAB>[owners]`` lines ascending by pair; clears ``output`` unless it holds an
-    input."""
+                       mode: str = "errorifexists") -> None:
+    """Writes ``a&b<TAB>[owners]`` lines ascending by pair; ``mode="overwrite"`` replaces an
+    existing ``output`` unless it holds an input."""
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     _pair_job(ops.common_listers(ops.parse_lines(read_text_lines(spark, paths))), output, mode, paths)
 

@@ -56,7 +56,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def max_temperature_job(spark: SparkSession, inputs: str | list[str], output: str,
-                        quarantine: str, mode: str = "overwrite") -> None:
+                        quarantine: str, mode: str = "errorifexists") -> None:
     """The max-temperature job over text folders.
 
     Writes ``year<TAB>max_temperature`` lines ascending by year to ``output``, and every line

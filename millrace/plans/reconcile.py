@@ -155,13 +155,14 @@ def read_key_file(spark: SparkSession, path: str, charset: str = "GBK") -> DataF
 
 def lost_orders_job(spark: SparkSession, log_paths: str | Sequence[str], key_file: str,
                     output: str, missing_output: str | None = None,
-                    counts_output: str | None = None, mode: str = "overwrite") -> None:
+                    counts_output: str | None = None, mode: str = "errorifexists") -> None:
     """The lost-order job over log folders.
 
     Reads every log folder as one bag of lines and the GBK key file, writes
     ``order_id<TAB>line`` ascending by id for each credited id's last line (the greatest file,
     then line position), and writes the missing list entries and the found/missing counts as
-    Parquet when paths are given.  ``output`` is cleared first unless it holds an input.
+    Parquet when paths are given.  ``mode="overwrite"`` lets Spark replace existing outputs;
+    an output that holds or lies inside an input is always refused.
     """
     paths = [log_paths] if isinstance(log_paths, str) else list(log_paths)
     keys = read_key_file(spark, key_file)

@@ -58,9 +58,10 @@ def log_line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """The word-count job over text folders: reads every input as one bag of lines and writes
-    ``word<TAB>n`` lines ascending by word, clearing ``output`` first unless it holds an input."""
+    ``word<TAB>n`` lines ascending by word.  ``mode="overwrite"`` lets Spark replace an existing
+    ``output``; an output that holds or lies inside an input is always refused."""
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     counts = ops.word_count(read_text_lines(spark, paths))
     write_kv_text(counts, "word", F.col("n"), output, mode=mode, inputs=paths)

@@ -49,14 +49,16 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    Raises when the setting is absent: executors on different machines can only share state
-    through a folder the cluster names, never through a machine-local temporary folder.
+    Raises when neither is set: executors on different machines can only share state through a
+    folder the cluster names, never through a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")

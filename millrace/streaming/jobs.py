@@ -12,6 +12,8 @@ reason), never by the number of input rows.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,12 +130,26 @@ def lost_orders_incremental_run(spark: SparkSession, logs_root: str, schema: Str
     """One run of the incremental lost-order job.
 
     Reads only log files not read by earlier runs (the checkpoint's file log), merges their
-    rows into the stored result as in ``lost_orders_stream``, then rewrites the missing list
-    entries from the stored result.
+    rows into the stored result as in ``lost_orders_stream``, then writes the missing list
+    entries as of this run to a new ``run=`` folder of ``missing_out`` (see
+    ``latest_missing_report``); earlier reports are kept.
     """
     lost_orders_stream(stream_files(spark, logs_root, schema), keys, out, checkpoint)
     result = merged_lost_orders(spark, out)
-    reconcile.missing_entries(keys, result).write.mode("overwrite").parquet(missing_out)
+    run = f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    reconcile.missing_entries(keys, result).write.mode("errorifexists").parquet(f"{missing_out}/run={run}")
+
+
+def latest_missing_report(spark: SparkSession, missing_out: str) -> DataFrame:
+    """The missing list entries written by the latest run of the incremental job.
+
+    The latest run is found from the folder names (a run may have found nothing missing and
+    written no rows); only file paths are listed, never contents.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(missing_out)
+               .select(F.regexp_extract("path", "/run=([^/]+)/", 1).alias("run")))
+    last = listing.agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{missing_out}/run={last}")
 
 
 def merged_lost_orders(spark: SparkSession, out: str) -> DataFrame:

@@ -133,3 +133,33 @@ def test_streaming_queries_equal_batch(spark, sf_small):
     assert got == Counter(tuple(r) for r in reconcile.lost_orders(spark, sf_small).collect())
     got = Counter(tuple(r) for r in streams.streaming_order_matches(spark, sf_small).collect())
     assert got == Counter(tuple(r) for r in reconcile.order_log_matches(spark, sf_small).collect())
+
+
+def test_replayed_batches_are_read_once(spark, tmp_dir):
+    from millrace.streaming.changelog import appended_rows, batch_writer
+    out = os.path.join(tmp_dir, "changes")
+    write = batch_writer(out)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint")
+    write(rows, 0)
+    write(rows, 0)  # the same batch again, as after a restart
+    write(spark.createDataFrame([("a", 3)], "word string, n bigint"), 1)
+    schema = StructType().add("word", StringType()).add("n", LongType())
+    changes = read_changes(spark, out, schema)
+    assert sorted(tuple(r) for r in appended_rows(changes).collect()) == [("a", 1), ("a", 3), ("b", 2)]
+    assert sorted(tuple(r) for r in latest_rows(changes, ["word"], ["n"]).collect()) == [("a", 3), ("b", 2)]
+
+
+def test_incremental_lost_orders_keeps_each_missing_report(spark, tmp_dir):
+    logs_root, out, missing, ck = (os.path.join(tmp_dir, p) for p in ("logs", "out", "missing", "ck"))
+    schema = "log_file string, byte_offset bigint, line string"
+    keys = spark.createDataFrame([(0, "OD1"), (1, "OD2")], "key_pos bigint, order_id string")
+    # Made-up log rows arriving in two folders.
+    spark.createDataFrame([("f1", 0, "x OD1")], schema).write.parquet(os.path.join(logs_root, "day1"))
+    jobs.lost_orders_incremental_run(spark, logs_root, spark.createDataFrame([], schema).schema, keys,
+                                     out, missing, ck)
+    assert [tuple(r) for r in jobs.latest_missing_report(spark, missing).collect()] == [(1, "OD2")]
+    spark.createDataFrame([("f2", 0, "y OD2")], schema).write.parquet(os.path.join(logs_root, "day2"))
+    jobs.lost_orders_incremental_run(spark, logs_root, spark.createDataFrame([], schema).schema, keys,
+                                     out, missing, ck)
+    assert jobs.latest_missing_report(spark, missing).count() == 0
+    assert sorted(r.order_id for r in jobs.merged_lost_orders(spark, out).collect()) == ["OD1", "OD2"]
