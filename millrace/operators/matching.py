@@ -27,10 +27,13 @@ log lines and 470 ids, ``join`` took 3.3 s and ``inline`` 18 s; with 8 rules ``i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 _ROW_ID = "_match_row_id"
 _CAND = "_match_candidate"
 
@@ -47,6 +50,53 @@ def distinct_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
             .select(pattern_col, *[F.col("_best")[c].alias(c) for c in (priority_col, *payload)]))
 
 
+@dataclass(frozen=True)
+class PreparedPatterns:
+    """A pattern list made ready once for many matches (for example one per micro-batch).
+
+    ``inline_rows`` holds the sorted patterns when the list is short; otherwise ``table`` is the
+    de-duplicated pattern table (checkpointed by ``prepare_patterns``) with its distinct
+    ``lengths`` and first characters.
+    """
+
+    table: DataFrame
+    pattern_col: str
+    priority_col: str
+    payload: tuple[str, ...]
+    inline_rows: list | None
+    lengths: list[int]
+    firsts: list[str]
+
+
+def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
+                     payload: Sequence[str] = (), strategy: str = "auto",
+                     inline_limit: int = 64) -> PreparedPatterns:
+    """Decide the strategy and gather everything the match needs, once.
+
+    For the join strategy the de-duplicated table is checkpointed to the shared checkpoint
+    folder, so later matches read it instead of re-deriving it.
+    """
+    if strategy not in ("auto", "inline", "join"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
+    pats = distinct_patterns(usable, pattern_col, priority_col, payload)
+    if strategy in ("auto", "inline"):
+        # Size check on the raw list, stopping after inline_limit + 1 rows: a raw list within
+        # the limit has at most that many distinct patterns, which are then fetched.
+        if usable.limit(inline_limit + 1).count() <= inline_limit:
+            rows = pats.orderBy(priority_col, pattern_col).collect()
+            return PreparedPatterns(pats, pattern_col, priority_col, tuple(payload), rows, [], [])
+        if strategy == "inline":
+            raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
+    # Pattern lengths and first characters are small metadata, bounded by the longest pattern
+    # and by the alphabet rather than by the number of patterns; one aggregate fetches both.
+    meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
+                      F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
+    checkpoint_root(patterns.sparkSession)
+    return PreparedPatterns(pats.checkpoint(), pattern_col, priority_col, tuple(payload), None,
+                            sorted(meta["lengths"]), sorted(meta["firsts"]))
+
+
 def _char_class(chars: list[str]) -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
 
@@ -55,7 +105,8 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
                     priority_col: str, payload: Sequence[str] = (), keep_unmatched: bool = False,
                     strategy: str = "auto", inline_limit: int = 64,
                     max_anchor_chars: int = 256, carry: Sequence[str] | None = None,
-                    row_id: str | None = None) -> DataFrame:
+                    row_id: str | None = None,
+                    prepared: PreparedPatterns | None = None) -> DataFrame:
     """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
     ``payload`` of the matching pattern with the smallest priority (the smallest text among
     patterns of equal priority).
@@ -68,26 +119,19 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
     unique id column; without one, ids are numbered here, which is only repeatable when
     ``texts`` comes straight from a file scan.  Input that was shuffled (for example spread over
     more partitions) must bring ids numbered before the shuffle, so a recomputed task gives every
-    row the same id again.
+    row the same id again.  ``prepared`` (from ``prepare_patterns``) reuses work done once for
+    many calls; ``patterns`` is then ignored.
     """
     carry = [c for c in texts.columns if c != row_id] if carry is None else list(carry)
-    if strategy not in ("auto", "inline", "join"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    usable = patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
-    pats = distinct_patterns(usable, pattern_col, priority_col, payload)
-    if strategy in ("auto", "inline"):
-        # Size check on the raw list, stopping after inline_limit + 1 rows: a raw list within
-        # the limit has at most that many distinct patterns, which are then fetched.
-        small = usable.limit(inline_limit + 1).count() <= inline_limit
-        if small:
-            head = pats.orderBy(priority_col, pattern_col).collect()
-            types = {f.name: f.dataType for f in pats.schema.fields}
-            return _inline(texts, text_col, head, pattern_col, priority_col, payload,
-                           keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
-        if strategy == "inline":
-            raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
-    return _join(texts, text_col, usable, pats, pattern_col, priority_col, payload, keep_unmatched,
-                 max_anchor_chars, carry, row_id)
+    prepared = prepared or prepare_patterns(patterns, pattern_col, priority_col, payload,
+                                            strategy, inline_limit)
+    pattern_col, priority_col = prepared.pattern_col, prepared.priority_col
+    payload = prepared.payload
+    if prepared.inline_rows is not None:
+        types = {f.name: f.dataType for f in prepared.table.schema.fields}
+        return _inline(texts, text_col, prepared.inline_rows, pattern_col, priority_col, payload,
+                       keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
+    return _join(texts, text_col, prepared, keep_unmatched, max_anchor_chars, carry, row_id)
 
 
 def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, priority_col: str,
@@ -108,16 +152,11 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
     return out if keep_unmatched else out.where(F.col(pattern_col).isNotNull())
 
 
-def _join(texts: DataFrame, text_col: str, usable: DataFrame, pats: DataFrame, pattern_col: str,
-          priority_col: str, payload: Sequence[str], keep_unmatched: bool,
+def _join(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unmatched: bool,
           max_anchor_chars: int, carry: list[str], row_id: str | None) -> DataFrame:
-    # Pattern lengths and first characters are small metadata, bounded by the longest pattern
-    # and by the alphabet rather than by the number of patterns; one aggregate over the raw
-    # list fetches both.
-    meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
-                      F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
-    lengths, firsts = list(meta["lengths"]), list(meta["firsts"])
-    anchor = _char_class(sorted(firsts)) if len(firsts) <= max_anchor_chars else "."
+    pats, lengths, firsts = prepared.table, prepared.lengths, prepared.firsts
+    pattern_col, priority_col, payload = prepared.pattern_col, prepared.priority_col, prepared.payload
+    anchor = _char_class(firsts) if len(firsts) <= max_anchor_chars else "."
     ids = F.col(row_id) if row_id else F.monotonically_increasing_id()
     base = texts.withColumn(_ROW_ID, ids)
     out_cols = carry

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.charsets import decode_text
-from millrace.operators.matching import distinct_patterns, first_contained
+from millrace.operators.matching import (PreparedPatterns, distinct_patterns, first_contained,
+                                         prepare_patterns)
 
 UNKNOWN_REASON = "unknown"
 
@@ -31,13 +32,21 @@ def wanted_keys(spark: SparkSession, raw_keys: DataFrame, charset: str = "GBK",
 
 def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = False,
                  strategy: str = "auto", inline_limit: int = 64,
-                 carry: list[str] | None = None, row_id: str | None = None) -> DataFrame:
+                 carry: list[str] | None = None, row_id: str | None = None,
+                 prepared: PreparedPatterns | None = None) -> DataFrame:
     """``carry`` columns of ``lines`` (all but ``row_id`` by default) plus ``order_id`` and
     ``key_pos`` of the key each row is credited to.  ``row_id`` names a unique id column
-    numbered before any shuffle of ``lines`` (see ``first_contained``)."""
+    numbered before any shuffle of ``lines`` (see ``first_contained``); ``prepared`` comes from
+    ``prepare_keys`` when many batches are credited against the same list."""
     return first_contained(lines, "line", keys, "order_id", "key_pos",
                            keep_unmatched=keep_uncredited, strategy=strategy,
-                           inline_limit=inline_limit, carry=carry, row_id=row_id)
+                           inline_limit=inline_limit, carry=carry, row_id=row_id,
+                           prepared=prepared)
+
+
+def prepare_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 64) -> PreparedPatterns:
+    """The wanted-id list made ready once for crediting many batches of lines."""
+    return prepare_patterns(keys, "order_id", "key_pos", (), strategy, inline_limit)
 
 
 def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto") -> DataFrame:

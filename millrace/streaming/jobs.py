@@ -70,10 +70,14 @@ def max_temperature_stream(lines: DataFrame, out: str, quarantine: str, checkpoi
 def order_matches_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint: str) -> None:
     """Credit each arriving log row to its wanted id; every batch appends its credited rows.
 
-    Crediting runs per micro-batch with the batch operator, so any key-list size works.
+    Crediting runs per micro-batch with the batch operator, so any key-list size works; the
+    key list is prepared once per run, not once per batch.
     """
+    prepared = reconcile.prepare_keys(keys)
+
     def credit(batch: DataFrame, batch_id: int) -> None:
-        credited = (reconcile.credit_lines(spread_rows(batch, row_id="_row_id"), keys, row_id="_row_id")
+        spread = spread_rows(batch, row_id="_row_id")
+        credited = (reconcile.credit_lines(spread, keys, row_id="_row_id", prepared=prepared)
                     .select("order_id", "log_file", "byte_offset", "line"))
         batch_writer(out)(credited, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", credit)
@@ -85,11 +89,15 @@ def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint:
     Each micro-batch credits its rows with the batch operator (any key-list size) and writes,
     per id, its latest line within the batch.  The state is this table of per-batch partial
     maxima: the current row of an id is the greatest (log_file, byte_offset) among its
-    partials, so a later line that arrives in any batch replaces the earlier one.
+    partials, so a later line that arrives in any batch replaces the earlier one.  The key list
+    is prepared once per run, not once per batch.
     """
+    prepared = reconcile.prepare_keys(keys)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spread = spread_rows(batch, row_id="_row_id")
-        partial = reconcile.last_line_per_key(reconcile.credit_lines(spread, keys, row_id="_row_id"))
+        partial = reconcile.last_line_per_key(
+            reconcile.credit_lines(spread, keys, row_id="_row_id", prepared=prepared))
         batch_writer(out)(partial, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", merge)
 
