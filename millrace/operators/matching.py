@@ -70,11 +70,12 @@ class PreparedPatterns:
 
 def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
                      payload: Sequence[str] = (), strategy: str = "auto",
-                     inline_limit: int = 64) -> PreparedPatterns:
+                     inline_limit: int = 64, materialize: bool = False) -> PreparedPatterns:
     """Decide the strategy and gather everything the match needs, once.
 
-    For the join strategy the de-duplicated table is checkpointed to the shared checkpoint
-    folder, so later matches read it instead of re-deriving it.
+    With ``materialize`` the join strategy's de-duplicated table is checkpointed to the shared
+    checkpoint folder, so repeated matches (one per micro-batch) read it instead of
+    re-deriving it; a single match leaves it to the plan.
     """
     if strategy not in ("auto", "inline", "join"):
         raise ValueError(f"unknown strategy {strategy!r}")
@@ -92,8 +93,10 @@ def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
     # and by the alphabet rather than by the number of patterns; one aggregate fetches both.
     meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
                       F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
-    checkpoint_root(patterns.sparkSession)
-    return PreparedPatterns(pats.checkpoint(), pattern_col, priority_col, tuple(payload), None,
+    if materialize:
+        checkpoint_root(patterns.sparkSession)
+        pats = pats.checkpoint()
+    return PreparedPatterns(pats, pattern_col, priority_col, tuple(payload), None,
                             sorted(meta["lengths"]), sorted(meta["firsts"]))
 
 

@@ -45,8 +45,8 @@ def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = Fals
 
 
 def prepare_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 64) -> PreparedPatterns:
-    """The wanted-id list made ready once for crediting many batches of lines."""
-    return prepare_patterns(keys, "order_id", "key_pos", (), strategy, inline_limit)
+    """The wanted-id list made ready once, and materialised, for crediting many batches."""
+    return prepare_patterns(keys, "order_id", "key_pos", (), strategy, inline_limit, materialize=True)
 
 
 def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto") -> DataFrame:
