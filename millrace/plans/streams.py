@@ -7,6 +7,8 @@ result table as it stands after the last batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
@@ -17,13 +19,21 @@ from millrace.streaming import jobs
 from millrace.streaming.changelog import appended_rows, latest_rows, read_changes
 
 
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in local and os.path.isfile(local)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of table ``name``'s rows, whether the table is one file or a folder."""
+    """A stream of table ``name``'s rows, whether the table is one file or a folder of files.
+
+    A single local file is streamed from its folder with a name filter; any other path is
+    streamed as a folder, so no file list is gathered on the driver.
+    """
     path = table_path(tables_dir, name)
     schema = read_table(spark, tables_dir, name).schema
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
+    if _is_local_file(path):
         return jobs.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet",
                                  max_files_per_trigger=max_files_per_trigger)
     return jobs.stream_files(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
