@@ -24,13 +24,15 @@ def write_kv_text(df: DataFrame, key: Column | str, value: Column | str, path: s
                   mode: str = "errorifexists", inputs: Iterable[str] = ()) -> None:
     """Write ``key<TAB>value`` lines to the folder ``path``, ascending by key.
 
-    A ``path`` that holds or lies inside one of ``inputs`` or of the DataFrame's own input
-    files is refused.  The default fails if the folder exists; ``mode="overwrite"`` is the
-    caller's request to have Spark replace it.
+    A ``path`` that holds or lies inside one of ``inputs`` is refused; without ``inputs`` the
+    DataFrame's own input files are checked (a list the driver has to hold, so jobs pass their
+    input folders instead).  The default fails if the folder exists; ``mode="overwrite"`` is
+    the caller's request to have Spark replace it.
     """
     if mode not in ("overwrite", "errorifexists"):
         raise ValueError(f"unsupported mode {mode!r}")
-    refuse_input_overlap(path, [*inputs, *df.inputFiles()])
+    inputs = list(inputs)
+    refuse_input_overlap(path, inputs if inputs else df.inputFiles())
     key_col = F.col(key) if isinstance(key, str) else key
     value_col = F.col(value) if isinstance(value, str) else value
     out = df.select(key_col.cast("string").alias("_k"), value_col.cast("string").alias("_v"))
