@@ -222,3 +222,28 @@ def test_template_failure_counts_sum_to_credited_ids(spark, sf_small):
     per_template = plans.template_failure_counts(spark, sf_small).collect()
     assert sum(r.n_orders for r in per_template) == plans.lost_orders(spark, sf_small).count()
     assert len({r.template for r in per_template}) == len(per_template)
+
+
+def test_lost_orders_job_end_to_end(spark, tmp_dir):
+    # Made-up log folders and a GBK key file; OD12 is listed after its prefix OD1.
+    logs = os.path.join(tmp_dir, "logs")
+    os.makedirs(os.path.join(logs, "d1"))
+    os.makedirs(os.path.join(logs, "d2"))
+    with open(os.path.join(logs, "d1", "a.log"), "w") as f:
+        f.write("start OD1\nretry OD12\n订单OD7 failed\r\n")
+    with open(os.path.join(logs, "d2", "b.log"), "w") as f:
+        f.write("done OD7\nnothing here\n")
+    keys = os.path.join(tmp_dir, "keys")
+    os.makedirs(keys)
+    with open(os.path.join(keys, "wanted.csv"), "wb") as f:
+        f.write("OD1\nOD12\n订单OD7\nOD7\nOD9\n".encode("gbk"))
+    out, missing, counts = (os.path.join(tmp_dir, p) for p in ("out", "missing", "counts"))
+    plans.lost_orders_job(spark, [os.path.join(logs, "d1"), os.path.join(logs, "d2")], keys, out,
+                          missing_output=missing, counts_output=counts)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
+    assert text.splitlines() == ["OD1\tretry OD12", "OD7\tdone OD7", "订单OD7\t订单OD7 failed"]
+    assert sorted(tuple(r) for r in spark.read.parquet(missing).collect()) == [(2, "OD12"), (5, "OD9")]
+    assert tuple(spark.read.parquet(counts).first()) == (5, 3, 2)
+    with pytest.raises(Exception):
+        plans.lost_orders_job(spark, os.path.join(logs, "d1"), keys, out)
