@@ -142,6 +142,10 @@ def test_pair_jobs_write_text(spark, tmp_dir):
     plans.common_friends_job(spark, src, out)
     text = "".join(open(os.path.join(out, p)).read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
     assert text.splitlines()[0] == "A&B\t[C, D, E]" and len(text.splitlines()) == 14
+    cl = os.path.join(tmp_dir, "cl")
+    plans.common_listers_job(spark, src, cl)
+    listers = "".join(open(os.path.join(cl, p)).read() for p in sorted(os.listdir(cl)) if p.startswith("part-"))
+    assert listers.splitlines() == text.splitlines()
     mf = os.path.join(tmp_dir, "mf")
     plans.mutual_friends_job(spark, src, mf)
     with pytest.raises(Exception):
