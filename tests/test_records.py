@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from millrace.functions.numbers import float_rule, int_rule, long_rule
 from millrace.operators import records as ops
@@ -89,3 +93,32 @@ def test_export_job_bulk_files(spark, tmp_dir):
     assert spark.read.parquet(bad).count() == 1
     with pytest.raises(ValueError):
         plans.document_export_job(spark, src, "users/doc")
+
+
+def int_rule_in_python(text, bits):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return 0
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else 0
+
+
+def float_rule_in_python(text):
+    if text is None:
+        return 0.0
+    body = text.strip("".join(chr(c) for c in range(0x21)))
+    if body == "NaN" or re.fullmatch(r"[+-]?Infinity", body):
+        return float(body.replace("Infinity", "inf"))
+    if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?", body):
+        return float(np.float32(float(body.rstrip("fFdD"))))
+    return 0.0
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eEfdNaInity \t", max_size=8), min_size=1, max_size=30))
+def test_number_rules_match_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    got = df.select("raw", int_rule("raw"), long_rule("raw"), float_rule("raw")).collect()
+    for raw, as_int, as_long, as_float in got:
+        assert as_int == int_rule_in_python(raw, 32) and as_long == int_rule_in_python(raw, 64), raw
+        want = float_rule_in_python(raw)
+        assert (math.isnan(as_float) and math.isnan(want)) or as_float == pytest.approx(want, rel=1e-6), raw
