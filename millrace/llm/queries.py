@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.llm.corpus_bpe import decode_ids, encode_corpus
 from millrace.llm.token_counts import count_tokens
 from millrace.llm.token_files import read_checksums, write_token_files
 from millrace.session import scratch_path
@@ -31,3 +33,10 @@ def token_files(spark: SparkSession, tables: str, tokenizers: str | None = None)
 def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """The number of tokens of every document, and whether it exceeds a context of 512."""
     return count_tokens(read_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
+
+
+def corpus_bpe(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes and decodes all documents: the number of ids, and digests of the ids and of the decoded bytes."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
+    return (decode_ids(encode_corpus(read_table(spark, tables, "documents"), ranks), ranks)
+            .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
