@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from millrace.llm.corpus_bpe import decode_ids, encode_corpus
 from millrace.llm.token_counts import count_tokens
 from millrace.llm.token_files import read_checksums, write_token_files
+from millrace.llm.quality_ranking import GOOD_SCORE, held_out, score_quality, train_quality
+from millrace.llm.source_mix import mix_sources
+from millrace.llm.line_rules import judge_documents
+from millrace.llm.simhash import group_near_copies
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -40,3 +44,32 @@ def corpus_bpe(spark: SparkSession, tables: str, tokenizers: str | None = None)
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
     return (decode_ids(encode_corpus(read_table(spark, tables, "documents"), ranks), ranks)
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+from pyspark.sql import DataFrame, SparkSession
+
+
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores every document by a model learnt from the labels that aren't held out."""
+    docs = read_table(spark, tables, "documents")
+    model = train_quality(docs, read_table(spark, tables, "labels"))
+    return (score_quality(docs.select("doc_id", "text"), model, score_col="score")
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Mixes all documents so that their sources share the words 5 to 2 to 1, and says how much is taken of each."""
+    mixed = mix_sources(read_table(spark, tables, "documents"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """The measures and verdict of the document and line rules on every document, with sources as hosts."""
+    return judge_documents(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_frequent_words")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies."""
+    return group_near_copies(read_table(spark, tables, "documents"), shingle=3, max_bits=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
