@@ -18,6 +18,7 @@ from millrace.llm.quality_ranking import GOOD_SCORE, held_out, score_quality, tr
 from millrace.llm.source_mix import mix_sources
 from millrace.llm.line_rules import judge_documents
 from millrace.llm.simhash import group_near_copies
+from millrace.llm.fuzzy_lines import drop_repeated_lines
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -73,3 +74,9 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of near copies."""
     return group_near_copies(read_table(spark, tables, "documents"), shingle=3, max_bits=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    deduped = drop_repeated_lines(read_table(spark, tables, "documents"))
+    return deduped.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"), "removed_lines", "text")
