@@ -19,6 +19,7 @@ from millrace.llm.source_mix import mix_sources
 from millrace.llm.line_rules import judge_documents
 from millrace.llm.simhash import group_near_copies
 from millrace.llm.fuzzy_lines import drop_repeated_lines
+from millrace.llm.vector_search import nearest_vectors
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
     deduped = drop_repeated_lines(read_table(spark, tables, "documents"))
     return deduped.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"), "removed_lines", "text")
+
+
+def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 nearest vectors by cosine to every fiftieth one."""
+    return nearest_vectors(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
