@@ -20,6 +20,7 @@ from millrace.llm.line_rules import judge_documents
 from millrace.llm.simhash import group_near_copies
 from millrace.llm.fuzzy_lines import drop_repeated_lines
 from millrace.llm.vector_search import nearest_vectors
+from millrace.llm.repeated_text import drop_repeated_text
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -86,3 +87,9 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The 5 nearest vectors by cosine to every fiftieth one."""
     return nearest_vectors(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that also stand elsewhere."""
+    return drop_repeated_text(read_table(spark, tables, "documents"), length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
