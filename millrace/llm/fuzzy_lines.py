@@ -5,9 +5,9 @@ each character.  MinHash signatures bring lines together that share a band of va
 such lines are compared exactly; lines that are similar enough are linked, and of each connected group only the
 first line stays.
 
-Crowded bands stay cheap: every line of a band is first compared with the band's most frequent line only.
-Lines that this already joins need no further comparison.  Only where a band still holds lines of different
-groups are those compared with each other, so no link is lost.
+Every line of a band is first compared with the band's most frequent line only, and lines that this already joins need no
+further comparison.  Where a band still holds lines of different groups, those are compared with each other
+inside a join that lets only similar ones through, so no link is lost and a crowded band emits few pairs.
 """
 
 from __future__ import annotations
@@ -25,79 +25,83 @@ BAND_ROWS, BANDS = 3, 8
 
 def normal_text(line: Column) -> Column:
     """Lower case, with one space for each run of white space and none at the ends."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t\x0B\f\r]", " "))
 
 
 def line_shingles(line: Column, length: int = 12) -> Column:
-    """Distinct hashes of the shingles of a normalised line: ``length`` characters from every word start on, or from every
-    character on where words are over 20 characters long on average."""
+    """The shingles of a normalised line: ``length`` characters from every word start on, or from every character on
+    where words are over 20 characters long on average."""
     by_word = F.regexp_extract_all(line, F.lit(rf"(?:^| )(?=(.{{1,{length}}}))"), F.lit(1))
     by_character = F.regexp_extract_all(line, F.lit(rf"(?=(.{{{length}}}))."), F.lit(1))
-    found = let(by_word, lambda own: F.when(F.size(own) * 20 >= F.length(line), own).otherwise(F.concat(own, by_character)))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    return let(by_word, lambda own: F.when(F.size(own) * 20 >= F.length(line), own).otherwise(F.concat(own, by_character)))
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, text_hash, place, text`` for each line with a word, normalised."""
+def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, text_hash, place, line, text`` for each line with a word; ``text`` is normalised and ``line`` its hash."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("place", "text"))
-            .where(F.col("text").rlike(WORD)).withColumn("text", normal_text(F.col("text"))))
+            .where(F.col("text").rlike(WORD)).withColumn("text", normal_text(F.col("text"))).withColumn("line", F.xxhash64("text")))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float, few: int = 4_000_000) -> DataFrame:
-    """Those of the checkpointed ``pairs`` ``u, v`` of line hashes whose shingle sets have at least this Jaccard similarity."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct().checkpoint()
-    if wanted.count() <= few:  # hashes that fit every task keep the other lines out of the shuffle
-        wanted = F.broadcast(wanted)
-    sets = (lines.select(F.xxhash64("text").alias("line"), "text").join(wanted, "line", "left_semi")
-            .groupBy("line").agg(F.min("text").alias("text")).select("line", line_shingles(F.col("text")).alias("shingles")).checkpoint())
-    both = (pairs.join(sets.select(F.col("line").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(sets.select(F.col("line").alias("v"), F.col("shingles").alias("b")), "v"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(let(shared, lambda n: n >= similarity * (F.size("a") + F.size("b") - n))).select("u", "v")
-
-
-def similar_line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``u, v``: links between the hashes of similar lines, from a table with the normalised lines in ``text``.
-
-    The links connect the same lines as the links of all similar pairs that share a band would.
-    """
-    hashed = lines.select(F.xxhash64("text").alias("line"), F.explode(line_shingles(F.col("text"))).alias("shingle"))
+def banded_lines(lines: DataFrame) -> DataFrame:
+    """``band, line, first, crowd``: the lines that share a band with others, the band's most frequent line and its size."""
+    shingles = lines.select("line", F.explode(line_shingles(F.col("text"))).alias("shingle")).select("line", F.xxhash64("shingle").alias("shingle"))
     # Each minimum is over the shingles in an order of its own.  32 bits of it tell lines apart well enough.
     seeds = [(k * 0x9E3779B97F4A7C15) % (1 << 63) for k in range(1, BANDS * BAND_ROWS + 1)]
     least = [F.shiftright(F.min(F.col("shingle").bitwiseXOR(F.lit(s))), 32).cast("int").alias(f"m{k}") for k, s in enumerate(seeds)]
-    signed = hashed.groupBy("line").agg(F.count("*").alias("n"), *least)
+    signed = shingles.groupBy("line").agg(F.count("*").alias("n"), *least)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
     by_band = Window.partitionBy("band")
-    banded = (signed.select("line", "n", F.explode(F.array(*bands)).alias("band"))
-              .withColumn("first", F.max(F.struct("n", "line")).over(by_band)["line"])
-              .withColumn("crowd", F.count("*").over(by_band)).where("crowd > 1").select("band", "line", "first", "crowd").checkpoint())
+    return (signed.select("line", "n", F.explode(F.array(*bands)).alias("band"))
+            .withColumn("first", F.max(F.struct("n", "line")).over(by_band)["line"])
+            .withColumn("crowd", F.count("*").over(by_band)).where("crowd > 1").select("band", "line", "first", "crowd"))
 
-    pairs = banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct().checkpoint()
-    links = _similar(pairs, lines, similarity).checkpoint()
-    roots = component_roots(links)
+
+def _alike(similarity: float) -> Column:
+    """Whether the shingle sets ``a`` and ``b`` have at least this Jaccard similarity; sets of unlike size aren't compared."""
+    sizes = F.least(F.size("a"), F.size("b")) >= similarity * F.greatest(F.size("a"), F.size("b"))
+    return F.when(sizes, let(F.size(F.array_intersect("a", "b")), lambda n: n >= similarity * (F.size("a") + F.size("b") - n))).otherwise(False)
+
+
+def similar_line_roots(banded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, root``: the groups of similar lines, from checkpointed ``banded_lines`` and the lines' ``line, shingles``."""
+    a = sets.select(F.col("line").alias("u"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("line").alias("v"), F.col("shingles").alias("b"))
+    pairs = banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
+    links = pairs.join(a, "u").join(b, "v").where(_alike(similarity)).select("u", "v").checkpoint()
+    roots = component_roots(links).checkpoint()
     grouped = (banded.where("crowd > 2").join(roots, F.col("line") == F.col("node"), "left")
                .select("band", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    apart = grouped.join(apart, "band").checkpoint()
-    rest = (apart.alias("a").join(apart.alias("b"), "band").where("a.root < b.root")
-            .select(F.col("a.line").alias("u"), F.col("b.line").alias("v")).distinct()
-            .join(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))), ["u", "v"], "left_anti").checkpoint())
-    return links if rest.isEmpty() else links.unionByName(_similar(rest, lines, similarity))
+    apart = grouped.join(apart, "band").join(sets, "line").checkpoint()
+    left = apart.select("band", F.col("line").alias("u"), F.col("root").alias("root_u"), F.col("shingles").alias("a"))
+    right = apart.select("band", F.col("line").alias("v"), F.col("root").alias("root_v"), F.col("shingles").alias("b"))
+    # Only similar lines leave the join, so it never emits the pairs of a crowded band.
+    rest = left.join(right, (left["band"] == right["band"]) & (F.col("root_u") < F.col("root_v")) & _alike(similarity)).select("u", "v").distinct().checkpoint()
+    return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
+                        few: int = 4_000_000) -> DataFrame:
     """``docs`` with repeated and near-repeated lines taken out of the text, and a column ``removed_lines`` with the
     places of those lines in the old text, counted from 0 (null where nothing was removed).
 
     Of each group of similar lines the first stays: that of the smallest id, then of the smallest place.  Lines without a
     word are never removed.  A null text stays null.  Rows that agree in id and text count as one document and come out
-    alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.
+    alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.  Up to ``few`` line hashes are
+    broadcast to spare a shuffle of the lines; the result is the same without.
     """
     checkpoint_root(docs.sparkSession)
-    lines = _lines(docs, id_col, text_col)
-    roots = component_roots(similar_line_links(lines, similarity))
-    held = lines.select("id", "text_hash", "place", F.xxhash64("text").alias("line")).checkpoint()
+    lines = corpus_lines(docs, id_col, text_col)
+    banded = banded_lines(lines).checkpoint()
+    wanted = banded.select("line").distinct().withColumn("banded", F.lit(True)).checkpoint()
+    if wanted.count() <= few:  # hashes that fit every task
+        wanted = F.broadcast(wanted)
+    hashes = F.when(F.col("banded"), F.array_distinct(F.transform(line_shingles(F.col("text")), lambda x: F.xxhash64(x))))
+    held = lines.join(wanted, "line", "left").select("id", "text_hash", "place", "line", hashes.alias("shingles")).checkpoint()
+    sets = held.where("shingles is not null").groupBy("line").agg(F.min("shingles").alias("shingles")).checkpoint()
+    roots = similar_line_roots(banded, sets, similarity)
+    held = held.drop("shingles")
     grouped = held.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     spot = F.struct("id", "text_hash", "place")
     firsts = grouped.groupBy("root").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
