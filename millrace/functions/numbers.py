@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+# ``\\z`` is the very end; ``$`` would also match before a final line end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 FLOAT_PATTERN = (
-    "^(NaN|[+-]?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+    "^(NaN|[+-]?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\\z"
 )
 # Characters U+0000 to U+0020 at either end, as removed by a Java-style trim.
 _EDGE_CONTROLS = "^[\\x{0}-\\x{20}]+|[\\x{0}-\\x{20}]+$"

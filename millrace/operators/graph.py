@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
+from millrace.operators.components import component_roots
 from millrace.session import checkpoint_root
 
 
@@ -269,42 +270,11 @@ def undirected_links(parsed: DataFrame) -> DataFrame:
     return e.select(F.least("person", "friend").alias("u"), F.greatest("person", "friend").alias("v")).distinct()
 
 
-def _same_edges(new: DataFrame, old: DataFrame) -> bool:
-    diff = (new.withColumn("_n", F.lit(1)).join(old.withColumn("_o", F.lit(1)), ["u", "v"], "full_outer")
-            .agg(F.count_if(F.col("_n").isNull() | F.col("_o").isNull())).first()[0])
-    return diff == 0
-
-
-def connected_components(links: DataFrame, node_df: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``person, circle``: the smallest id connected to each person by a chain of links.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component into
-    a star around its smallest member in O(log^2 n) rounds; each round is two grouped minima and
-    two joins, and its edge table is checkpointed to the shared checkpoint folder.
-    """
-    checkpoint_root(links.sparkSession)
-    cur = links.select("u", "v").checkpoint()
-    for _ in range(max_rounds):
-        # Large star: every neighbour above u points to the smallest id around u.
-        both = cur.select("u", "v").unionByName(cur.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        large = (both.where(F.col("v") > F.col("u")).join(m, "u")
-                 .select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v"))
-                 .where(F.col("u") != F.col("v")).distinct())
-        # Small star: every node and its smaller neighbours point to the smallest of them.
-        down = large.select(F.col("v").alias("node"), F.col("u").alias("nb"))
-        m2 = down.groupBy("node").agg(F.least(F.col("node"), F.min("nb")).alias("m"))
-        small = (down.join(m2, "node").select(F.col("nb").alias("x"), "m")
-                 .unionByName(m2.select(F.col("node").alias("x"), "m"))
-                 .select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v"))
-                 .where(F.col("u") != F.col("v")).distinct()).checkpoint()
-        if _same_edges(small, cur):
-            cur = small
-            break
-        cur = small
-    label = cur.groupBy(F.col("v").alias("person")).agg(F.min("u").alias("root"))
-    return (node_df.join(label, "person", "left")
-            .select("person", F.coalesce(F.least("person", "root"), F.col("person")).alias("circle")))
+def connected_components(links: DataFrame, node_df: DataFrame) -> DataFrame:
+    """``person, circle``: the smallest id connected to each person by a chain of links ``u, v``."""
+    roots = component_roots(links)
+    return (node_df.join(roots, F.col("person") == F.col("node"), "left")
+            .select("person", F.coalesce("root", "person").alias("circle")))
 
 
 def page_rank(edge_df: DataFrame, node_df: DataFrame, damping: float = 0.85,
@@ -323,6 +293,8 @@ def page_rank(edge_df: DataFrame, node_df: DataFrame, damping: float = 0.85,
     # The edges are read once per iteration, so they are materialised once, up front.
     edge_df = edge_df.select("person", "friend").checkpoint()
     n = node_df.count()
+    if not n:
+        return node_df.select("person", F.lit(0.0).alias("rank"))
     out_deg = edge_df.groupBy("person").agg(F.count(F.lit(1)).alias("deg"))
     base = (node_df.join(out_deg, "person", "left")
             .select("person", F.coalesce("deg", F.lit(0)).alias("deg")).checkpoint())
@@ -347,6 +319,8 @@ def page_rank(edge_df: DataFrame, node_df: DataFrame, damping: float = 0.85,
         ranks = new
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks didn't settle in {max_iter} iterations")
     # The result is written to the checkpoint folder so the cached iterate can be released.
     result = ranks.select("person", "rank").checkpoint()
     ranks.unpersist()

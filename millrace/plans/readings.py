@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import readings as ops
+from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks.text import write_kv_text
 from millrace.sources.files import read_text_lines
 from millrace.sources.tables import read_table
@@ -64,6 +65,7 @@ def max_temperature_job(spark: SparkSession, inputs: str | list[str], output: st
     (Parquet) instead of dropping it silently.
     """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
+    refuse_overlaps([output, quarantine], paths)
     lines = read_text_lines(spark, paths)
     parsed = ops.parse_readings(lines, keep=("file_path",))
     (parsed.where(~F.col("well_formed")).select("file_path", "line", "cause")

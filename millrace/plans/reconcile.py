@@ -13,6 +13,7 @@ from millrace.functions.logtime import event_time
 from millrace.operators import reconcile as ops
 from millrace.operators.templates import template_of
 from millrace.operators.text import ranked_top
+from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks.text import write_kv_text
 from millrace.sources.files import numbered_lines
 from millrace.sources.tables import read_table, spread_rows
@@ -165,6 +166,7 @@ def lost_orders_job(spark: SparkSession, log_paths: str | Sequence[str], key_fil
     an output that holds or lies inside an input is always refused.
     """
     paths = [log_paths] if isinstance(log_paths, str) else list(log_paths)
+    refuse_overlaps([output, missing_output, counts_output], [*paths, key_file])
     keys = read_key_file(spark, key_file)
     numbered = [numbered_lines(spark, p).withColumn("root", F.lit(p)) for p in paths]
     logs = numbered[0]
@@ -173,13 +175,13 @@ def lost_orders_job(spark: SparkSession, log_paths: str | Sequence[str], key_fil
     # A path given twice is read twice; line order within a file stands in for byte offsets.
     logs = logs.select(F.concat_ws("/", "root", "source_file").alias("log_file"),
                        F.col("line_no").alias("byte_offset"), "line")
-    credited = ops.credit_lines(logs, keys)
-    last = ops.last_line_per_key(credited)
+    # One row per order; all outputs derive from it, so the logs are credited once.
+    last = ops.last_line_per_key(ops.credit_lines(logs, keys)).checkpoint()
     write_kv_text(last, "order_id", "line", output, mode=mode, inputs=[*paths, key_file])
     if missing_output:
-        ops.missing_entries(keys, credited).write.mode(mode).parquet(missing_output)
+        ops.missing_entries(keys, last).write.mode(mode).parquet(missing_output)
     if counts_output:
-        ops.reconcile_counts(keys, credited).write.mode(mode).parquet(counts_output)
+        ops.reconcile_counts(keys, last).write.mode(mode).parquet(counts_output)
 
 
 LOG_FAILURE_REASONS_SQL = """

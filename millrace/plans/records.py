@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import records as ops
+from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks.documents import export_documents
 from millrace.sources.files import numbered_lines
 from millrace.sources.tables import read_table
@@ -80,6 +81,7 @@ def document_export_job(spark: SparkSession, input_path: str, resource: str,
     (greatest file, then greatest line number within it) is loaded, so reruns and restarted tasks
     replace documents instead of duplicating them.
     """
+    refuse_overlaps([bulk_path, quarantine], [input_path])
     lines = numbered_lines(spark, input_path)
     if quarantine:
         ops.malformed_records(lines, keep=("source_file", "line_no")).write.mode(mode).parquet(quarantine)

@@ -28,6 +28,11 @@ from millrace.sources.tables import spread_rows
 from millrace.streaming.changelog import batch_writer, read_changes
 
 
+# File streams ignore files much older than the newest one seen, after 7 days by default.  Logs may arrive
+# later than that, so no file is ever too old.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
                         batch_fn: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``batch_fn`` and stop."""
@@ -42,7 +47,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
 def stream_files(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
                  glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files arriving at any depth below ``folder``."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).schema(schema).options(recursiveFileLookup="true", **ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -126,7 +131,7 @@ def land_files_incrementally(spark: SparkSession, source_root: str, dest: str, c
     batch's own partition of ``dest``, so a restarted run neither loses nor repeats lines.
     """
     stream = scan_with_positions(spark.readStream.format("text")
-                                 .option("recursiveFileLookup", "true").load(source_root))
+                                 .options(recursiveFileLookup="true", **ANY_AGE).load(source_root))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch_writer(dest)(number_lines(batch, source_root), batch_id)

@@ -15,7 +15,8 @@ from millrace.operators import graph as ops
 from millrace.plans import graph as plans
 from tests.oracle import assert_same
 
-SYMMETRIC = ["A B C D E F", "B A C D E", "C A B E", "D A B E", "E A B C D", "F A"]
+# Five people; every listing is returned.
+SYMMETRIC = ["p q r s", "q p r t", "r p q s t", "s p r", "t q r"]
 
 
 def parsed_of(spark, lines, partitions=None):
@@ -33,14 +34,16 @@ def test_symmetric_fixture(spark):
     p = parsed_of(spark, SYMMETRIC)
     e = ops.edges(p)
     cf = pairs(ops.common_friends(e))
-    assert cf[("A", "B")] == ["C", "D", "E"] and cf[("E", "F")] == ["A"] and ("A", "F") not in cf
-    assert len(cf) == 14 and pairs(ops.common_listers(p)) == cf
+    assert cf == {("p", "q"): ["r"], ("p", "r"): ["q", "s"], ("p", "s"): ["r"], ("p", "t"): ["q", "r"], ("q", "r"): ["p", "t"],
+                  ("q", "s"): ["p", "r"], ("q", "t"): ["r"], ("r", "s"): ["p"], ("r", "t"): ["q"], ("s", "t"): ["r"]}
+    assert pairs(ops.common_listers(p)) == cf
+    # s and t list too few others.
     mf = pairs(ops.mutual_friends(e, ops.adjacency(p)))
-    assert len(mf) == 9 and mf[("A", "B")] == ["C", "D", "E"] and ("C", "D") not in mf
+    assert mf == {("p", "q"): ["r"], ("p", "r"): ["q", "s"], ("q", "r"): ["p", "t"]}
 
 
 @pytest.mark.parametrize("lines,j3,j4,j5", [
-    (["A B C D E F", "B A C D E"], {("A", "B"): ["C", "D", "E"]}, 13, {("A", "B"): ["C", "D", "E"]}),
+    (["k m n o", "m k o s"], {("k", "m"): ["o"]}, 6, {("k", "m"): ["o"]}),
     (["A B C", "B A C", "C A B"], {("A", "B"): ["C"], ("A", "C"): ["B"], ("B", "C"): ["A"]}, 3, {}),
     (["A B C D", "B A E F"], {}, 6, {("A", "B"): []}),
     (["A B", "A C", "D B C"], {("A", "D"): ["B", "C"]}, 1, {}),
@@ -58,7 +61,7 @@ def test_multi_character_ids_and_partitions(spark):
     one = pairs(ops.mutual_friends(ops.edges(parsed_of(spark, lines)), ops.adjacency(parsed_of(spark, lines))))
     many_p = parsed_of(spark, lines, partitions=6)
     many = pairs(ops.mutual_friends(ops.edges(many_p), ops.adjacency(many_p)))
-    assert one == many and len(one) == 9
+    assert one == many and len(one) == 3
 
 
 graphs = st.dictionaries(st.sampled_from("abcdefg"), st.sets(st.sampled_from("abcdefg"), max_size=6),
@@ -141,7 +144,7 @@ def test_pair_jobs_write_text(spark, tmp_dir):
     out = os.path.join(tmp_dir, "cf")
     plans.common_friends_job(spark, src, out)
     text = "".join(open(os.path.join(out, p)).read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
-    assert text.splitlines()[0] == "A&B\t[C, D, E]" and len(text.splitlines()) == 14
+    assert text.splitlines()[:2] == ["p&q\t[r]", "p&r\t[q, s]"] and len(text.splitlines()) == 10
     cl = os.path.join(tmp_dir, "cl")
     plans.common_listers_job(spark, src, cl)
     listers = "".join(open(os.path.join(cl, p)).read() for p in sorted(os.listdir(cl)) if p.startswith("part-"))
@@ -150,3 +153,8 @@ def test_pair_jobs_write_text(spark, tmp_dir):
     plans.mutual_friends_job(spark, src, mf)
     with pytest.raises(Exception):
         plans.mutual_friends_job(spark, src, mf)
+
+
+def test_rank_of_nobody_is_empty(spark):
+    p = parsed_of(spark, [""])
+    assert ops.page_rank(ops.edges(p), ops.nodes(p)).count() == 0

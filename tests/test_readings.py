@@ -23,14 +23,11 @@ def df_of(spark, lines):
                                  "source_file string, byte_offset bigint, line string")
 
 
-def test_sample_years(spark):
-    lines = [weather_line("1901", "+0012", "1"), weather_line("1901", "+0112", "2"),
-             weather_line("1901", "+0042", "9"), weather_line("1902", "+0212", "0"),
-             weather_line("1902", "+0112", "4"), weather_line("1903", "+0412", "1"),
-             weather_line("1903", "+0082", "1"), weather_line("1904", "+0032", "1"),
-             weather_line("1905", "+0102", "1")]
+def test_maximum_of_each_year(spark):
+    lines = [weather_line("1931", "-0150", "1"), weather_line("1931", "-0027", "5"), weather_line("1931", "+0300", "3"),
+             weather_line("1944", "+0256", "0"), weather_line("1944", "+0256", "4"), weather_line("1978", "+0001", "9")]
     got = sorted(tuple(r) for r in ops.max_by_group(ops.valid_readings(df_of(spark, lines)), ["year"]).collect())
-    assert got == [("1901", 42), ("1902", 212), ("1903", 412), ("1904", 32), ("1905", 102)]
+    assert got == [("1931", -27), ("1944", 256), ("1978", 1)]
 
 
 def test_causes_and_sentinels(spark):

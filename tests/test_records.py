@@ -122,3 +122,8 @@ def test_number_rules_match_plain_python(spark, texts):
         assert as_int == int_rule_in_python(raw, 32) and as_long == int_rule_in_python(raw, 64), raw
         want = float_rule_in_python(raw)
         assert (math.isnan(as_float) and math.isnan(want)) or as_float == pytest.approx(want, rel=1e-6), raw
+
+
+def test_a_line_end_is_no_part_of_a_number(spark):
+    df = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "x string")
+    assert [r[0] for r in df.select(int_rule("x")).collect()] == [0, 0, 12]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks import documents
 from millrace.sinks.documents import export_documents
 from millrace.sinks.text import write_kv_text
@@ -40,3 +41,11 @@ def test_bulk_files_without_ids_repeat_documents(spark, tmp_dir):
     export_documents(docs, "users", bulk_path=out)
     text = "".join(open(os.path.join(out, p)).read() for p in os.listdir(out) if p.startswith("part-"))
     assert text.count('{"index":{"_index":"users"}}') == 2
+
+
+def test_outputs_may_not_overlap_inputs_or_each_other(spark):
+    with pytest.raises(ValueError, match="input"):
+        refuse_overlaps(["/made/up/in"], ["/made/up/in/part"])
+    with pytest.raises(ValueError, match="another output"):
+        refuse_overlaps(["/made/up/out", "/made/up/out/side"], ["/made/up/in"])
+    refuse_overlaps(["/made/up/out", None, "/made/up/side"], ["/made/up/in"])

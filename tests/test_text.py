@@ -18,9 +18,9 @@ def lines_df(spark, lines):
 
 
 def test_word_count_golden(spark):
-    df = lines_df(spark, ["Hello World", "Hello Java", "Hello Hadoop"])
+    df = lines_df(spark, ["red kite", "Kite red red", "owl"])
     got = sorted(tuple(r) for r in ops.word_count(df).collect())
-    assert got == [("Hadoop", 1), ("Hello", 3), ("Java", 1), ("World", 1)]
+    assert got == [("Kite", 1), ("kite", 1), ("owl", 1), ("red", 3)]
 
 
 def test_tokeniser_separators_and_kept_characters(spark):
