@@ -145,5 +145,7 @@ def read_checksums(index: DataFrame, id_col: str = "doc_id") -> DataFrame:
                                              ["id", "start", "n_tokens", "ids_crc32"])
 
     id_type = index.schema[id_col].dataType.simpleString()
-    return (index.withColumnRenamed(id_col, "id").repartition("path").sortWithinPartitions("path", "place")
+    # The index is small but what it names is not, so its partitions are not to be merged.
+    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.withColumnRenamed(id_col, "id").repartition(n_tasks, "path").sortWithinPartitions("path", "place")
             .mapInArrow(read, f"id {id_type}, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col))
