@@ -41,6 +41,16 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _pack_words(words: list[str]) -> dict[str, bytes]:
+    spelled = [w.encode() for w in words]
+    return {"sizes": _pack(np.array([len(w) for w in spelled])), "words": zstandard.compress(b"".join(spelled), 3)}
+
+
+def _unpack_words(row: dict) -> list[str]:
+    spelled, ends = zstandard.decompress(row["words"]), np.cumsum(_unpack(row["sizes"])).tolist()
+    return [spelled[a:b].decode() for a, b in zip([0, *ends], ends, strict=False)]
+
+
 class _Block:
     """Texts as numbers of their distinct words."""
 
@@ -65,7 +75,7 @@ class _Block:
         texts = {"block": block, "part": block % parts, "doc_ids": self.ids, "sizes": _pack(np.array([len(t) for t in self.texts])),
                  "numbers": _pack(np.concatenate(self.texts)), "words": None}
         return pa.RecordBatch.from_pylist([texts] + [
-            {"block": block, "part": int(p), "doc_ids": None, "sizes": None, "numbers": _pack(own), "words": words[own].tolist()}
+            {"block": block, "part": int(p), "doc_ids": None, "numbers": _pack(own)} | _pack_words(words[own].tolist())
             for p, own in zip(found, of_part, strict=True)], schema)
 
 
@@ -87,7 +97,7 @@ def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("partition"))
     id_type = rows.schema["id"].dataType.simpleString()
-    exploded_type = f"block long, part int, doc_ids array<{id_type}>, sizes binary, numbers binary, words array<string>"
+    exploded_type = f"block long, part int, doc_ids array<{id_type}>, sizes binary, numbers binary, words binary"
     exploded_schema = _arrow_schema(spark, exploded_type)
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +123,14 @@ def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_
             for row in batch.to_pylist():
                 if row["part"] != part:
                     part, ids = row["part"], {}
-                words = row.pop("words")
-                if words is not None:
+                if row["words"] is not None:
+                    words = _unpack_words(row)
                     for word in words:
                         if word not in ids:
                             ids[word] = encoder.encode_ordinary(word)
                     own = [ids[w] for w in words]
                     row |= {"sizes": _pack(np.array([len(x) for x in own])), "word_ids": _pack(np.array([i for x in own for i in x]))}
-                del row["part"]
+                del row["part"], row["words"]
                 yield pa.RecordBatch.from_pylist([row], encoded_schema)
 
     def reassembled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
