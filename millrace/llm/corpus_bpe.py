@@ -67,13 +67,18 @@ class _Block:
 
     def rows(self, block: int, parts: int, schema: pa.Schema) -> pa.RecordBatch:
         """A row with the texts, and one for each part with its words and their numbers."""
-        words = np.array(list(self.numbers), object)
+        # Frequent words get small numbers, which compress better.
+        numbers = np.concatenate(self.texts).astype(np.int64)
+        by_use = np.argsort(-np.bincount(numbers, minlength=len(self.numbers)), kind="stable")
+        rank = np.empty_like(by_use)
+        rank[by_use] = np.arange(len(by_use))
+        words = np.array(list(self.numbers), object)[by_use]
         part_of = np.fromiter((hash_word(w) % parts for w in words), np.int64, len(words))
         order = np.argsort(part_of, kind="stable")
         found, starts = np.unique(part_of[order], return_index=True)
         of_part = np.split(order, starts[1:]) if len(found) else []
         texts = {"block": block, "part": block % parts, "doc_ids": self.ids, "sizes": _pack(np.array([len(t) for t in self.texts])),
-                 "numbers": _pack(np.concatenate(self.texts)), "words": None}
+                 "numbers": _pack(rank[numbers]), "words": None}
         return pa.RecordBatch.from_pylist([texts] + [
             {"block": block, "part": int(p), "doc_ids": None, "numbers": _pack(own)} | _pack_words(words[own].tolist())
             for p, own in zip(found, of_part, strict=True)], schema)
