@@ -14,19 +14,19 @@ the same rows:
 ``join``
     For any number of patterns.  Every pattern occurring in a text starts at some position and
     has one of the patterns' lengths, so each row's candidate substrings are generated, one
-    regular-expression pass per distinct pattern length, starting only where a pattern's first
-    character occurs.  Candidates are equi-joined to the patterns (Spark broadcasts the pattern
+    regular-expression pass per distinct pattern length, starting only where a pattern's first two
+    characters occur.  Candidates are equi-joined to the patterns (Spark broadcasts the pattern
     side when it is small and otherwise shuffles both sides, splitting skewed keys adaptively),
     and the matches of each row are reduced to the one with the smallest priority.  Only the
     rows with a match travel through that final shuffle.
 
-``auto`` picks ``inline`` when the size check passes and ``join`` otherwise.  Measured on 131k
-log lines and 470 ids, ``join`` took 3.3 s and ``inline`` 18 s; with 8 rules ``inline`` wins.
+``auto`` picks ``inline`` when the size check passes and ``join`` otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,7 @@ class PreparedPatterns:
 
     ``inline_rows`` holds the sorted patterns when the list is short; otherwise ``table`` is the
     de-duplicated pattern table (checkpointed by ``prepare_patterns``) with its distinct
-    ``lengths`` and first characters.
+    ``lengths`` and the one or two characters that patterns start with.
     """
 
     table: DataFrame
@@ -65,7 +65,7 @@ class PreparedPatterns:
     payload: tuple[str, ...]
     inline_rows: list | None
     lengths: list[int]
-    firsts: list[str]
+    starts: list[str]
 
 
 def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
@@ -89,25 +89,41 @@ def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
             return PreparedPatterns(pats, pattern_col, priority_col, tuple(payload), rows, [], [])
         if strategy == "inline":
             raise ValueError(f"more than {inline_limit} patterns; use strategy='join'")
-    # Pattern lengths and first characters are small metadata, bounded by the longest pattern
-    # and by the alphabet rather than by the number of patterns; one aggregate fetches both.
+    # Pattern lengths and starts are small metadata, bounded by the longest pattern and by the
+    # pairs of characters in use rather than by the number of patterns; one aggregate fetches both.
     meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
-                      F.collect_set(F.substring(pattern_col, 1, 1)).alias("firsts")).first()
+                      F.collect_set(F.substring(pattern_col, 1, 2)).alias("starts")).first()
     if materialize:
         checkpoint_root(patterns.sparkSession)
         pats = pats.checkpoint()
     return PreparedPatterns(pats, pattern_col, priority_col, tuple(payload), None,
-                            sorted(meta["lengths"]), sorted(meta["firsts"]))
+                            sorted(meta["lengths"]), sorted(meta["starts"]))
 
 
-def _char_class(chars: list[str]) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
+def _char_class(chars: Iterable[str]) -> str:
+    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in sorted(chars)) + "]"
+
+
+def _candidate_regex(starts: list[str], length: int) -> str:
+    """Finds, at every place, the substring of ``length`` characters if it begins with one of ``starts``."""
+    if length == 1:
+        return f"(?s)({_char_class({s for s in starts if len(s) == 1})})"
+    seconds = defaultdict(set)
+    for start in starts:
+        if len(start) == 2:
+            seconds[start[0]].add(start[1])
+    # First characters that the same ones follow share a class, so ids of digits need only one.
+    firsts = defaultdict(set)
+    for first, following in seconds.items():
+        firsts[frozenset(following)].add(first)
+    pairs = "|".join(sorted(_char_class(group) + _char_class(following) for following, group in firsts.items()))
+    return f"(?s)(?=((?:{pairs}).{{{length - 2}}}))"
 
 
 def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
                     priority_col: str, payload: Sequence[str] = (), keep_unmatched: bool = False,
                     strategy: str = "auto", inline_limit: int = 64,
-                    max_anchor_chars: int = 256, carry: Sequence[str] | None = None,
+                    carry: Sequence[str] | None = None,
                     row_id: str | None = None,
                     prepared: PreparedPatterns | None = None) -> DataFrame:
     """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
@@ -134,7 +150,7 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
         types = {f.name: f.dataType for f in prepared.table.schema.fields}
         return _inline(texts, text_col, prepared.inline_rows, pattern_col, priority_col, payload,
                        keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
-    return _join(texts, text_col, prepared, keep_unmatched, max_anchor_chars, carry, row_id)
+    return _join(texts, text_col, prepared, keep_unmatched, carry, row_id)
 
 
 def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, priority_col: str,
@@ -156,10 +172,9 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
 
 
 def _join(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unmatched: bool,
-          max_anchor_chars: int, carry: list[str], row_id: str | None) -> DataFrame:
-    pats, lengths, firsts = prepared.table, prepared.lengths, prepared.firsts
+          carry: list[str], row_id: str | None) -> DataFrame:
+    pats, lengths = prepared.table, prepared.lengths
     pattern_col, priority_col, payload = prepared.pattern_col, prepared.priority_col, prepared.payload
-    anchor = _char_class(firsts) if len(firsts) <= max_anchor_chars else "."
     ids = F.col(row_id) if row_id else F.monotonically_increasing_id()
     base = texts.withColumn(_ROW_ID, ids)
     out_cols = carry
@@ -169,7 +184,7 @@ def _join(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unma
                              F.lit(None).cast("bigint").alias(priority_col),
                              *[F.lit(None).cast("string").alias(c) for c in payload])
         return empty if keep_unmatched else empty.where(F.lit(False))
-    per_length = [F.regexp_extract_all(F.col(text_col), F.lit(f"(?s)(?=({anchor}.{{{n - 1}}}))"), 1)
+    per_length = [F.regexp_extract_all(F.col(text_col), F.lit(_candidate_regex(prepared.starts, n)), 1)
                   for n in sorted(lengths)]
     cands = F.array_distinct(F.concat(*per_length)) if len(per_length) > 1 else F.array_distinct(per_length[0])
     # Each row is evaluated once: with keep_unmatched, rows without candidates survive the

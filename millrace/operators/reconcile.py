@@ -49,11 +49,19 @@ def prepare_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 64
     return prepare_patterns(keys, "order_id", "key_pos", (), strategy, inline_limit, materialize=True)
 
 
-def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto") -> DataFrame:
+def prepare_rules(rules: DataFrame) -> PreparedPatterns:
+    """The reason rules made ready once for labelling many batches."""
+    return prepare_patterns(rules, "phrase", "rule_pos", ("label",), materialize=True)
+
+
+def label_reasons(lines: DataFrame, rules: DataFrame, strategy: str = "auto", row_id: str | None = None,
+                  prepared: PreparedPatterns | None = None) -> DataFrame:
     """``lines`` plus ``reason``: the label of the rule with the smallest ``rule_pos`` whose
-    phrase occurs in the line, else ``unknown``."""
+    phrase occurs in the line, else ``unknown``.  ``row_id`` names a unique id column numbered before
+    any shuffle of ``lines``; it is kept."""
     labelled = first_contained(lines, "line", rules, "phrase", "rule_pos", payload=("label",),
-                               keep_unmatched=True, strategy=strategy)
+                               keep_unmatched=True, strategy=strategy, carry=lines.columns, row_id=row_id,
+                               prepared=prepared)
     return (labelled.withColumn("reason", F.coalesce(F.col("label"), F.lit(UNKNOWN_REASON)))
             .drop("phrase", "rule_pos", "label"))
 
@@ -67,6 +75,17 @@ def last_line_per_key(credited: DataFrame) -> DataFrame:
             .select("order_id", "_b.log_file", "_b.byte_offset", "_b.line"))
 
 
+def last_credited_lines(lines: DataFrame, keys: DataFrame, row_id: str | None = None,
+                        prepared: PreparedPatterns | None = None) -> DataFrame:
+    """``last_line_per_key`` of the credited ``lines``, where a file and offset always stand for the same line.
+
+    Only places in files are credited; the lines themselves are fetched last, one per id."""
+    credited = credit_lines(lines, keys, carry=["log_file", "byte_offset"], row_id=row_id, prepared=prepared)
+    last = credited.groupBy("order_id").agg(F.max(F.struct("log_file", "byte_offset")).alias("_at"))
+    places = last.select("order_id", "_at.log_file", "_at.byte_offset")
+    return last_line_per_key(lines.select("log_file", "byte_offset", "line").join(places, ["log_file", "byte_offset"]))
+
+
 def credited_ids(credited: DataFrame) -> DataFrame:
     """Distinct ids credited with at least one row."""
     return credited.select("order_id").distinct()

@@ -55,7 +55,7 @@ def order_log_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every credited wanted id, its last log line."""
-    return ops.last_line_per_key(_credited(spark, tables_dir, *_LINE_COLS))
+    return ops.last_credited_lines(_logs(spark, tables_dir, *_LINE_COLS), _keys(spark, tables_dir), _ROW_ID)
 
 
 def missing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def log_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_order_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each credited id, the failure reason of its latest line that names one."""
-    labelled = ops.label_reasons(_logs(spark, tables_dir, *_LINE_COLS), _rules(spark, tables_dir))
+    labelled = ops.label_reasons(_logs(spark, tables_dir, *_LINE_COLS), _rules(spark, tables_dir), row_id=_ROW_ID)
     credited = ops.credit_lines(labelled, _keys(spark, tables_dir),
                                 carry=["log_file", "byte_offset", "reason"], row_id=_ROW_ID)
     return ops.latest_reason_per_key(credited)
@@ -109,7 +109,7 @@ def hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per failure reason: log rows with it and distinct wanted ids they are credited to."""
-    labelled = ops.label_reasons(_logs(spark, tables_dir, "line"), _rules(spark, tables_dir))
+    labelled = ops.label_reasons(_logs(spark, tables_dir, "line"), _rules(spark, tables_dir), row_id=_ROW_ID)
     credited = ops.credit_lines(labelled, _keys(spark, tables_dir), carry=["reason"], row_id=_ROW_ID)
     return ops.reason_counts(labelled, credited)
 
@@ -117,7 +117,7 @@ def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_order_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each credited wanted id, the message template of its latest line, so lost orders
     can be grouped by the log statement that last mentioned them."""
-    latest = ops.last_line_per_key(_credited(spark, tables_dir, *_LINE_COLS))
+    latest = lost_orders(spark, tables_dir)
     return latest.select("order_id", template_of("line").alias("template"), "log_file", "byte_offset")
 
 
@@ -176,7 +176,9 @@ def lost_orders_job(spark: SparkSession, log_paths: str | Sequence[str], key_fil
     logs = logs.select(F.concat_ws("/", "root", "source_file").alias("log_file"),
                        F.col("line_no").alias("byte_offset"), "line")
     # One row per order; all outputs derive from it, so the logs are credited once.
-    last = ops.last_line_per_key(ops.credit_lines(logs, keys)).checkpoint()
+    # A line's place identifies it, whichever task reads it.
+    logs = logs.withColumn(_ROW_ID, F.struct("log_file", "byte_offset"))
+    last = ops.last_credited_lines(logs, keys, _ROW_ID).checkpoint()
     write_kv_text(last, "order_id", "line", output, mode=mode, inputs=[*paths, key_file])
     if missing_output:
         ops.missing_entries(keys, last).write.mode(mode).parquet(missing_output)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from millrace.operators import reconcile
 from millrace.session import scratch_path
@@ -80,15 +80,12 @@ def streaming_lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_reason_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log rows per failure reason in hourly windows, late rows dropped."""
+    """Log rows per failure reason in hourly windows, closed or not, late rows dropped."""
     work = scratch_path(spark, "streaming-reason-counts")
     rules = read_table(spark, tables_dir, "reason_rules").select("rule_pos", "phrase", "label")
     jobs.reason_counts_hourly_stream(stream_table(spark, tables_dir, "log_lines"), rules,
                                      f"{work}/counts", f"{work}/checkpoint")
-    schema = (StructType().add("window_start", TimestampNTZType()).add("reason", StringType())
-              .add("n_lines", LongType()))
-    return latest_rows(read_changes(spark, f"{work}/counts", schema), ["window_start", "reason"],
-                       ["n_lines"])
+    return jobs.reason_counts_so_far(spark, f"{work}/counts")
 
 
 STREAMING_REASON_COUNTS_HOURLY_SQL = """

@@ -18,14 +18,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from millrace.functions.logtime import event_hour
 from millrace.operators import readings, reconcile
 from millrace.operators.text import explode_tokens
 from millrace.sources.files import number_lines, scan_with_positions
 from millrace.sources.tables import spread_rows
-from millrace.streaming.changelog import batch_writer, read_changes
+from millrace.streaming.changelog import (BATCH_COL, MERGE_EVERY, batch_writer, is_recorded, keep_latest, latest_rows,
+                                          read_changes)
 
 
 # File streams ignore files much older than the newest one seen, after 7 days by default.  Logs may arrive
@@ -55,10 +56,10 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, fmt: str
     return reader.load(folder)
 
 
-def word_count_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+def word_count_stream(lines: DataFrame, out: str, checkpoint: str, merge_every: int = MERGE_EVERY) -> None:
     """Running token counts: each batch writes the words whose count changed."""
     counts = explode_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    run_until_caught_up(counts, checkpoint, "update", batch_writer(out))
+    run_until_caught_up(counts, checkpoint, "update", batch_writer(out, keep_latest(["word"], ["n"]), merge_every))
 
 
 def max_temperature_stream(lines: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
@@ -67,7 +68,8 @@ def max_temperature_stream(lines: DataFrame, out: str, quarantine: str, checkpoi
     parsed = readings.parse_readings(lines, keep=("source_file", "byte_offset"))
     maxima = (parsed.where("valid").groupBy("year")
               .agg(F.max("temperature").alias("max_temperature")))
-    run_until_caught_up(maxima, f"{checkpoint}/maxima", "update", batch_writer(out))
+    run_until_caught_up(maxima, f"{checkpoint}/maxima", "update",
+                        batch_writer(out, keep_latest(["year"], ["max_temperature"])))
     malformed = parsed.where(~F.col("well_formed")).select("source_file", "byte_offset", "line", "cause")
     run_until_caught_up(malformed, f"{checkpoint}/quarantine", "append", batch_writer(quarantine))
 
@@ -88,40 +90,82 @@ def order_matches_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", credit)
 
 
-def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint: str) -> None:
+def lost_orders_stream(lines: DataFrame, keys: DataFrame, out: str, checkpoint: str,
+                       merge_every: int = MERGE_EVERY) -> None:
     """Keep each wanted id's latest line current as log rows stream in.
 
     Each micro-batch credits its rows with the batch operator (any key-list size) and writes,
     per id, its latest line within the batch.  The state is this table of per-batch partial
     maxima: the current row of an id is the greatest (log_file, byte_offset) among its
-    partials, so a later line that arrives in any batch replaces the earlier one.  The key list
-    is prepared once per run, not once per batch.
+    partials, so a later line that arrives in any batch replaces the earlier one.  The partials are merged to one row
+    per id from time to time.  The key list is prepared once per run, not once per batch.
     """
     prepared = reconcile.prepare_keys(keys)
 
+    def fold(changes: DataFrame) -> DataFrame:
+        return reconcile.last_line_per_key(changes).withColumn(BATCH_COL, F.lit(0).cast("bigint"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spread = spread_rows(batch, row_id="_row_id")
-        partial = reconcile.last_line_per_key(
-            reconcile.credit_lines(spread, keys, row_id="_row_id", prepared=prepared))
-        batch_writer(out)(partial, batch_id)
+        partial = reconcile.last_credited_lines(spread_rows(batch, row_id="_row_id"), keys, "_row_id", prepared)
+        batch_writer(out, fold, merge_every)(partial, batch_id)
     run_until_caught_up(lines.select("log_file", "byte_offset", "line"), checkpoint, "append", merge)
 
 
+_HOUR_PARTS = (StructType().add("window_start", TimestampNTZType()).add("reason", StringType())
+               .add("n_lines", LongType()).add("seen", TimestampNTZType()))
+_HOUR_COUNTS = StructType(_HOUR_PARTS.fields[:3])
+
+
 def reason_counts_hourly_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str,
-                                allowed_lateness_hours: int = 2) -> None:
+                                allowed_lateness_hours: int = 2, merge_every: int = MERGE_EVERY) -> None:
     """Log rows per failure reason in hourly event-time windows.
 
     A row counts only when it was received at most ``allowed_lateness_hours`` after its window
     ends; later rows are dropped.  That rule depends on each row alone, so the counts do not
-    depend on the order in which rows arrive.  State holds one row per window and reason.
+    depend on the order in which rows arrive.
+
+    A window closes once the greatest arrival time read so far passes that limit.  The batch that closes it emits
+    its counts (see ``closed_reason_counts``); rows on time that are read later emit corrected ones.  Each batch
+    stores its own counts, and totals are sums over batches, merged from time to time (see ``reason_counts_so_far``).
     """
-    timed = lines.select("line", "received_at", event_hour("line").alias("window_start"))
-    windowed = timed.where(F.col("window_start").isNotNull())
-    deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
-    on_time = windowed.where(F.col("received_at") <= deadline)
-    labelled = reconcile.label_reasons(on_time, rules, strategy="inline")
-    counts = labelled.groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
-    run_until_caught_up(counts, checkpoint, "update", batch_writer(out))
+    prepared = reconcile.prepare_rules(rules)
+    limit = F.col("window_start") + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
+
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("window_start", "reason").agg(
+            F.sum("n_lines").alias("n_lines"), F.max("seen").alias("seen"), F.max(BATCH_COL).alias(BATCH_COL))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if is_recorded(spark, f"{out}/closed", batch_id):
+            return  # finished before a stop
+        timed = batch.select("line", "received_at", event_hour("line").alias("window_start"))
+        # Rows without a window or too late for it count nowhere, but their arrival still closes windows.
+        timed = timed.withColumn("window_start", F.when(F.col("received_at") <= limit, F.col("window_start")))
+        labelled = reconcile.label_reasons(timed, rules, prepared=prepared)
+        reason = F.when(F.col("window_start").isNotNull(), F.col("reason")).alias("reason")
+        batch_writer(f"{out}/parts", fold, merge_every)(
+            labelled.groupBy("window_start", reason).agg(F.count(F.lit(1)).alias("n_lines"), F.max("received_at").alias("seen")), batch_id)
+        parts = read_changes(spark, f"{out}/parts", _HOUR_PARTS)
+        # As text, since a time without a zone would come back from a literal with one.
+        seen = parts.agg(F.max(F.when(F.col(BATCH_COL) < batch_id, F.col("seen"))).cast("string").alias("before"),
+                         F.max("seen").cast("string").alias("now")).first()
+        before, now = (F.lit(t).cast("timestamp_ntz") for t in seen)
+        closing = (now > limit) & ((F.col(BATCH_COL) == batch_id) | ~F.coalesce(before > limit, F.lit(False)))
+        emitted = fold(parts).where(closing).select(_HOUR_COUNTS.fieldNames())
+        batch_writer(f"{out}/closed", keep_latest(["window_start", "reason"], ["n_lines"]), merge_every)(emitted, batch_id)
+    run_until_caught_up(lines.select("line", "received_at"), checkpoint, "append", count)
+
+
+def closed_reason_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``window_start, reason, n_lines`` as last emitted for the windows that have closed."""
+    return latest_rows(read_changes(spark, f"{out}/closed", _HOUR_COUNTS), ["window_start", "reason"], ["n_lines"])
+
+
+def reason_counts_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """``window_start, reason, n_lines`` of every window, closed or not."""
+    parts = read_changes(spark, f"{out}/parts", _HOUR_PARTS).where("window_start is not null")
+    return parts.groupBy("window_start", "reason").agg(F.sum("n_lines").alias("n_lines"))
 
 
 def land_files_incrementally(spark: SparkSession, source_root: str, dest: str, checkpoint: str) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from millrace.plans import folders
-from millrace.streaming.changelog import batch_writer, read_changes
+from millrace.streaming import jobs
+from millrace.streaming.changelog import batch_writer, keep_latest, latest_rows, read_changes
 
 
 def test_part_of_an_attempt_is_not_read(spark, tmp_dir):
@@ -29,3 +30,31 @@ def test_old_files_with_odd_names_are_landed(spark, tmp_dir):
         folders.land_folder_incrementally(spark, root, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
     landed = {r.source_file for r in folders.landed_table(spark, f"{tmp_dir}/out").collect()}
     assert landed == set(names) == {r.path for r in folders.list_files(spark, root).collect()}
+
+
+def test_merged_batches_read_as_before(spark, tmp_dir):
+    out = f"{tmp_dir}/out"
+    write = batch_writer(out, keep_latest(["word"], ["n"]), merge_every=3)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]
+    for k, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "word string, n bigint")
+        write(df, k)
+        write(df, k)  # replayed after a stop
+    # What a stop leaves while merging: a snapshot that was never recorded.
+    df.write.parquet(f"{out}/_merged/a0")
+    changes = read_changes(spark, out, df.schema)
+    assert changes.count() == 4  # three merged rows and one later change
+    assert {tuple(r) for r in latest_rows(changes, ["word"], ["n"]).collect()} == {("a", 2), ("b", 5), ("c", 1)}
+
+
+def test_lost_orders_merge_across_batches_in_any_order(spark, tmp_dir):
+    keys = spark.createDataFrame([(1, "OD1"), (2, "OD2")], "key_pos bigint, order_id string")
+    schema = "log_file string, byte_offset bigint, line string"
+    # Made-up log rows; the latest line of OD1 arrives first.
+    for k, rows in enumerate([[("f2", 9, "OD1 late")], [("f1", 0, "OD1"), ("f1", 5, "OD2")], [("f2", 0, "OD1"), ("f3", 0, "OD2")]]):
+        logs = spark.createDataFrame(rows, schema)
+        logs.write.parquet(f"{tmp_dir}/in/{k}")
+        jobs.lost_orders_stream(jobs.stream_files(spark, f"{tmp_dir}/in", logs.schema), keys, f"{tmp_dir}/out",
+                                f"{tmp_dir}/checkpoint", merge_every=2)
+    got = {tuple(r) for r in jobs.merged_lost_orders(spark, f"{tmp_dir}/out").collect()}
+    assert got == {("OD1", "f2", 9, "OD1 late"), ("OD2", "f3", 0, "OD2")}
