@@ -86,15 +86,29 @@ def _pair_cols(a: Column, b: Column) -> list[Column]:
     return [a.alias("person_a"), b.alias("person_b")]
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int = 1_000) -> DataFrame:
+    """``left.join(right, key)`` for keys whose pairs outgrow a task.
+
+    The pairs of a key grow with the product of its rows while adaptive execution looks at input sizes only.  So the left
+    rows of a crowded key are dealt to blocks of about ``block_rows``, and its right rows are copied to each block.
+    """
+    blocks = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("_blocks"))
+    crowded = blocks.where("_blocks > 1")
+    n_blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = left.join(crowded, key, "left").withColumn("_block", F.pmod(F.xxhash64(*left.columns), n_blocks).cast("int"))
+    copied = right.join(crowded, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return dealt.drop("_blocks").join(copied.drop("_blocks"), [key, "_block"]).drop("_block")
+
+
 def shared_friend_pairs(edge_df: DataFrame) -> DataFrame:
     """``person_a, person_b, friend`` for owners a < b that both list ``friend``.
 
-    A self equi-join on the friend: each listed person pairs up its listers.  A person listed by
-    many owners is a skewed join key, which adaptive execution splits across tasks.
+    A self equi-join on the friend: each listed person pairs up its listers, those of a famous one
+    in many tasks.
     """
     e1 = edge_df.select(F.col("person").alias("a"), "friend")
     e2 = edge_df.select(F.col("person").alias("b"), "friend")
-    return (e1.join(e2, "friend").where(F.col("a") < F.col("b"))
+    return (join_in_blocks(e1, e2, "friend").where(F.col("a") < F.col("b"))
             .select(*_pair_cols(F.col("a"), F.col("b")), "friend"))
 
 
@@ -136,15 +150,25 @@ def mutual_edges(edge_df: DataFrame) -> DataFrame:
 def mutual_friends(edge_df: DataFrame, adj: DataFrame, min_others: int = 2,
                    keep_empty: bool = True) -> DataFrame:
     """``person_a, person_b, common`` for mutual pairs whose other friends number at least
-    ``min_others`` on each side: common = (F(a) - {b}) intersected with (F(b) - {a})."""
-    m = mutual_edges(edge_df)
-    fa = adj.select(F.col("person").alias("person_a"), F.col("friends").alias("fa"))
-    fb = adj.select(F.col("person").alias("person_b"), F.col("friends").alias("fb"))
-    joined = m.join(fa, "person_a").join(fb, "person_b")
-    ra = F.array_remove("fa", F.col("person_b"))
-    rb = F.array_remove("fb", F.col("person_a"))
-    out = (joined.where((F.size(ra) >= min_others) & (F.size(rb) >= min_others))
-           .select("person_a", "person_b", F.array_sort(F.array_intersect(ra, rb)).alias("common")))
+    ``min_others`` on each side: common = (F(a) - {b}) intersected with (F(b) - {a}).
+
+    Only the shorter list of each pair is expanded, and its members are looked up among the other's
+    listings, so a famous account's long list is never copied to its many pairs."""
+    sizes = adj.select("person", F.size("friends").alias("n"))
+    pairs = (mutual_edges(edge_df)
+             .join(sizes.select(F.col("person").alias("person_a"), F.col("n").alias("na")), "person_a")
+             .join(sizes.select(F.col("person").alias("person_b"), F.col("n").alias("nb")), "person_b")
+             # Both list each other, so each has one friend more than it has others.
+             .where(F.least("na", "nb") > min_others))
+    a_shorter = F.col("na") <= F.col("nb")
+    pairs = pairs.select("person_a", "person_b", F.when(a_shorter, F.col("person_a")).otherwise(F.col("person_b")).alias("short"),
+                         F.when(a_shorter, F.col("person_b")).otherwise(F.col("person_a")).alias("long"))
+    members = (pairs.join(adj.select(F.col("person").alias("short"), "friends"), "short")
+               .select("person_a", "person_b", "long", F.explode("friends").alias("friend")))
+    listed = edge_df.select(F.col("person").alias("long"), "friend", F.lit(True).alias("both"))
+    found = members.join(listed, ["long", "friend"], "left")
+    out = (found.groupBy("person_a", "person_b")
+           .agg(F.array_sort(F.collect_list(F.when(F.col("both"), F.col("friend")))).alias("common")))
     return out if keep_empty else out.where(F.size("common") > 0)
 
 
@@ -212,12 +236,12 @@ def friend_suggestions(edge_df: DataFrame, k: int = 10) -> DataFrame:
     """``person, rank, candidate, n_common``: per owner, the ``k`` people it does not list who
     are listed by most of its friends (ties by candidate).
 
-    Friends-of-friends come from one equi-join through the friend; counts are partially
+    Friends-of-friends come from one equi-join through the friend, in blocks of its listers; counts are partially
     aggregated; the top-k uses a ranked window that Spark limits per group before the shuffle.
     """
     first = edge_df.select("person", F.col("friend").alias("via"))
     second = edge_df.select(F.col("person").alias("via"), F.col("friend").alias("candidate"))
-    counts = (first.join(second, "via").where(F.col("candidate") != F.col("person"))
+    counts = (join_in_blocks(first, second, "via").where(F.col("candidate") != F.col("person"))
               .groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_common")))
     known = edge_df.select("person", F.col("friend").alias("candidate"))
     fresh = counts.join(known, ["person", "candidate"], "left_anti")

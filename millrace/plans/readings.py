@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import readings as ops
 from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks.text import write_kv_text
-from millrace.sources.files import read_text_lines
+from millrace.sources.files import read_text_lines, scan_with_positions, with_line_numbers
 from millrace.sources.tables import read_table
 
 _KEEP = ("source_file", "byte_offset")
@@ -61,15 +61,15 @@ def max_temperature_job(spark: SparkSession, inputs: str | list[str], output: st
     """The max-temperature job over text folders.
 
     Writes ``year<TAB>max_temperature`` lines ascending by year to ``output``, and every line
-    that gives no reading because it is malformed, with its file and cause, to ``quarantine``
-    (Parquet) instead of dropping it silently.
+    that gives no reading because it is malformed, with its file, line number and cause, to
+    ``quarantine`` (Parquet) instead of dropping it silently.  An input given twice is quarantined once.
     """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     refuse_overlaps([output, quarantine], paths)
-    lines = read_text_lines(spark, paths)
-    parsed = ops.parse_readings(lines, keep=("file_path",))
-    (parsed.where(~F.col("well_formed")).select("file_path", "line", "cause")
-        .write.mode(mode).parquet(quarantine))
+    numbered = with_line_numbers(scan_with_positions(spark.read.text(sorted(set(paths)))))
+    (ops.parse_readings(numbered, keep=("file_path", "line_no")).where(~F.col("well_formed"))
+        .select("file_path", "line_no", "line", "cause").write.mode(mode).parquet(quarantine))
+    parsed = ops.parse_readings(read_text_lines(spark, paths), keep=("file_path",))
     result = ops.max_by_group(parsed.where("valid"), ["year"])
     write_kv_text(result, "year", "max_temperature", output, mode=mode, inputs=paths)
 

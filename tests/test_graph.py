@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.operators import graph as ops
 from millrace.plans import graph as plans
@@ -158,3 +159,18 @@ def test_pair_jobs_write_text(spark, tmp_dir):
 def test_rank_of_nobody_is_empty(spark):
     p = parsed_of(spark, [""])
     assert ops.page_rank(ops.edges(p), ops.nodes(p)).count() == 0
+
+
+def test_pairs_of_a_famous_person_are_spread(spark):
+    """One made-up account that 3,000 owners list: its pairs come from several tasks, and none is lost."""
+    edges = spark.range(3000).select(F.format_string("p%04d", "id").alias("person"), F.lit("star").alias("friend"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shared = ops.shared_friend_pairs(edges)
+        by_task = [r["count"] for r in shared.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(by_task) == 3000 * 2999 // 2
+    assert len(by_task) > 1

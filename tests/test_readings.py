@@ -85,4 +85,4 @@ def test_job_writes_years_in_order_and_quarantines(spark, tmp_dir):
     plans.max_temperature_job(spark, src, out, bad)
     text = "".join(open(os.path.join(out, p)).read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
     assert text == "1901\t-20\n1902\t10\n"
-    assert [r.cause for r in spark.read.parquet(bad).collect()] == ["short"]
+    assert [(r.line_no, r.cause) for r in spark.read.parquet(bad).collect()] == [(3, "short")]
