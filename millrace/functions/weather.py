@@ -21,6 +21,7 @@ class WeatherLayout:
     station: tuple[int, int] = (4, 10)
     wban: tuple[int, int] = (10, 15)
     year: tuple[int, int] = (15, 19)
+    month: tuple[int, int] = (19, 21)
     temperature: tuple[int, int] = (87, 92)
     quality: tuple[int, int] = (92, 93)
     missing: int = 9999
@@ -60,6 +61,7 @@ def weather_fields(line: Column | str, layout: WeatherLayout = WeatherLayout())
         "station": _cut(col, layout.station),
         "wban": _cut(col, layout.wban),
         "year": _cut(col, layout.year),
+        "month": _cut(col, layout.month),
         "temperature": temperature,
         "quality": quality,
         "well_formed": well_formed,

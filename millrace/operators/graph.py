@@ -1,5 +1,5 @@
 """Friend-list graphs: adjacency, inverted index, shared and mutual friends, degrees,
-triangles, suggestions, similarity, circles and rank.
+triangles, suggestions, similarity, circles, communities, distances and rank.
 
 Input lines are ``owner friend friend ...`` separated by runs of space, tab, carriage return,
 line feed or form feed; blank lines are skipped.  ``F(x)`` is the set of distinct people listed
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
 from millrace.operators.components import component_roots
-from millrace.session import checkpoint_root
+from millrace.session import checkpoint_root, scratch_path
 
 
 # --------------------------------------------------------------------------- parsing
@@ -214,8 +214,20 @@ def mutual_triangles(edge_df: DataFrame) -> DataFrame:
     credits its three corners.
     """
     m = mutual_edges(edge_df)
+    deg = _mutual_degrees(m)
+    corners = _triangles(m, deg).select(F.explode(F.array("src", "x", "y")).alias("person"))
+    tri = corners.groupBy("person").agg(F.count(F.lit(1)).alias("n_triangles"))
+    return (deg.join(tri, "person", "left")
+            .select("person", "n_mutual", F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
+
+
+def _mutual_degrees(m: DataFrame) -> DataFrame:
     ends = m.select(F.col("person_a").alias("person")).unionAll(m.select(F.col("person_b").alias("person")))
-    deg = ends.groupBy("person").agg(F.count(F.lit(1)).alias("n_mutual"))
+    return ends.groupBy("person").agg(F.count(F.lit(1)).alias("n_mutual"))
+
+
+def _triangles(m: DataFrame, deg: DataFrame) -> DataFrame:
+    """``src, x, y`` with x < y: each triangle of mutual edges once."""
     da = deg.select(F.col("person").alias("person_a"), F.col("n_mutual").alias("da"))
     db = deg.select(F.col("person").alias("person_b"), F.col("n_mutual").alias("db"))
     ranked = m.join(da, "person_a").join(db, "person_b")
@@ -225,11 +237,7 @@ def mutual_triangles(edge_df: DataFrame) -> DataFrame:
     w1 = oriented.select("src", F.col("dst").alias("x"))
     w2 = oriented.select("src", F.col("dst").alias("y"))
     wedges = w1.join(w2, "src").where(F.col("x") < F.col("y"))
-    closed = wedges.join(m, (F.col("x") == F.col("person_a")) & (F.col("y") == F.col("person_b")), "left_semi")
-    corners = closed.select(F.explode(F.array("src", "x", "y")).alias("person"))
-    tri = corners.groupBy("person").agg(F.count(F.lit(1)).alias("n_triangles"))
-    return (deg.join(tri, "person", "left")
-            .select("person", "n_mutual", F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
+    return wedges.join(m, (F.col("x") == F.col("person_a")) & (F.col("y") == F.col("person_b")), "left_semi")
 
 
 def friend_suggestions(edge_df: DataFrame, k: int = 10) -> DataFrame:
@@ -301,6 +309,76 @@ def connected_components(links: DataFrame, node_df: DataFrame) -> DataFrame:
             .select("person", F.coalesce("root", "person").alias("circle")))
 
 
+def most_listed(edge_df: DataFrame) -> DataFrame:
+    """``person``: the one person listed by most owners, the smallest id of several; no row without listings."""
+    listers = edge_df.groupBy(F.col("friend").alias("person")).agg(F.count(F.lit(1)).alias("n"))
+    return listers.orderBy(F.col("n").desc(), "person").limit(1).select("person")
+
+
+def hops_from(start: DataFrame, links: DataFrame) -> DataFrame:
+    """``person, hops``: everyone that chains of links ``u, v`` join to the people in ``start``, with the length of the
+    shortest chain.
+
+    Each round joins the people reached last with their links.  Their neighbours lie at most one step nearer to the
+    start, so only the last two layers are needed to tell who is new.  Layers are written to the shared
+    folder, one partition for each distance, and read together at the end.
+    """
+    spark = links.sparkSession
+    path = scratch_path(spark, "hops")
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).checkpoint()
+
+    def layer(people: DataFrame, hops: int) -> DataFrame:
+        people.write.parquet(f"{path}/hops={hops}")
+        return spark.read.schema("person string").parquet(f"{path}/hops={hops}")
+
+    last = layer(start.select("person").distinct(), 0)
+    known, hops = last, 0
+    while not last.isEmpty():
+        near = both.join(last.withColumnRenamed("person", "u"), "u").select(F.col("v").alias("person")).distinct()
+        hops += 1
+        before, last = last, layer(near.join(known, "person", "left_anti"), hops)
+        known = before.unionByName(last)
+    return spark.read.schema("person string, hops int").parquet(path)
+
+
+def communities(edge_df: DataFrame, node_df: DataFrame, max_rounds: int = 30) -> DataFrame:
+    """``person, community, n_members``: close-knit groups, named by their smallest id.
+
+    Two people who list each other are tied, as strongly as the number of mutual friends they share; a tie without any
+    is left out, so chance listings and famous accounts don't hold groups together.  Labels then spread over the
+    ties: everyone takes the label with the greatest total strength around them, the smallest of several.
+    People take turns in two halves, picked anew in each round by a hash, as neighbours that switch at the same time could
+    swap labels for ever.  It ends when neither half changes anything, or after ``max_rounds``: labels then still
+    moving belong to people between groups.  People without ties form groups of their own.
+    """
+    checkpoint_root(edge_df.sparkSession)
+    mutual = mutual_edges(edge_df).checkpoint()
+    sides = _triangles(mutual, _mutual_degrees(mutual)).select(F.explode(F.array(
+        F.struct(F.col("src").alias("p"), F.col("x").alias("q")), F.struct(F.col("src").alias("p"), F.col("y").alias("q")),
+        F.struct(F.col("x").alias("p"), F.col("y").alias("q")))).alias("side"))
+    ties = (sides.groupBy(F.least("side.p", "side.q").alias("u"), F.greatest("side.p", "side.q").alias("v"))
+            .agg(F.count(F.lit(1)).alias("strength")))
+    ties = ties.unionByName(ties.select(F.col("v").alias("u"), F.col("u").alias("v"), "strength")).checkpoint()
+    labels = ties.select(F.col("u").alias("person"), F.col("u").alias("label")).distinct().checkpoint()
+    quiet = 0
+    for step in range(2 * max_rounds):
+        around = (ties.join(labels.withColumnRenamed("person", "v"), "v").groupBy(F.col("u").alias("person"), "label")
+                  .agg(F.sum("strength").alias("total")))
+        best = around.groupBy("person").agg(F.min_by("label", F.struct(-F.col("total"), F.col("label"))).alias("best"))
+        turn = F.pmod(F.xxhash64("person", F.lit(step // 2)), F.lit(2)) == step % 2
+        moved = (labels.join(best, "person")
+                 .select("person", F.when(turn, F.col("best")).otherwise(F.col("label")).alias("label"),
+                         (turn & (F.col("best") != F.col("label"))).alias("changed")).checkpoint())
+        quiet = 0 if moved.where("changed").limit(1).count() else quiet + 1
+        labels = moved.drop("changed")
+        if quiet == 2:
+            break
+    named = labels.groupBy("label").agg(F.min("person").alias("community"), F.count(F.lit(1)).alias("n_members"))
+    return (node_df.join(labels.join(named, "label"), "person", "left")
+            .select("person", F.coalesce("community", "person").alias("community"),
+                    F.coalesce("n_members", F.lit(1)).alias("n_members")))
+
+
 def page_rank(edge_df: DataFrame, node_df: DataFrame, damping: float = 0.85,
               tol: float = 5e-5, max_iter: int = 500, checkpoint_every: int = 3) -> DataFrame:
     """``person, rank``: PageRank with uniform teleport; people who list nobody spread their

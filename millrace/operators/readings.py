@@ -83,3 +83,19 @@ def station_coverage(lines: DataFrame, line_col: str = "line",
                  F.count_distinct(F.when(F.col("valid"), F.col("year"))).alias("n_valid_years"),
                  with_cause("short"), with_cause("bad_temperature"), with_cause("missing"),
                  with_cause("bad_quality")))
+
+
+def yearly_against_normal(lines: DataFrame, line_col: str = "line", row_key: tuple[str, ...] = ("source_file", "byte_offset"),
+                          layout: WeatherLayout = WeatherLayout()) -> DataFrame:
+    """``year, n_readings, mean_temperature, normal_temperature``: each year's mean beside the mean of what the same
+    stations give in the same months over all years, so that new stations don't look like a trend.
+
+    Rows equal in ``row_key`` count once.  Readings are added up per station, year and month first; everything after
+    works on those sums.
+    """
+    readings = (parse_readings(lines, line_col, row_key, layout).where("valid").dropDuplicates(list(row_key))
+                .groupBy("station", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")))
+    normals = readings.groupBy("station", "month").agg((F.sum("total") / F.sum("n")).alias("normal"))
+    return (readings.join(normals, ["station", "month"]).groupBy("year")
+            .agg(F.sum("n").alias("n_readings"), (F.sum("total") / F.sum("n")).alias("mean_temperature"),
+                 (F.sum(F.col("n") * F.col("normal")) / F.sum("n")).alias("normal_temperature")))

@@ -12,7 +12,7 @@ shuffle and never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.charsets import decode_text
@@ -191,3 +191,50 @@ def key_list_audit(keys: DataFrame) -> DataFrame:
         F.col("order_id").rlike("^[ \\t\\r\\n]|[ \\t\\r\\n]$").alias("has_padding"),
         (F.col("_first") < F.col("key_pos")).alias("repeats_earlier"),
         F.coalesce(other_first < F.col("key_pos"), F.lit(False)).alias("case_variant_of_earlier"))
+
+
+TRAIL_END = "(end)"
+
+
+def service_of(log_file: str = "log_file") -> Column:
+    """The service that writes a log file: its name up to the first dot."""
+    return F.substring_index(F.substring_index(log_file, "/", -1), ".", 1)
+
+
+def service_moves(credited: DataFrame) -> DataFrame:
+    """``from_service, to_service, n_moves, n_orders``: how often the trail of an order passes from one service to another.
+
+    A trail is an order's credited rows (``order_id, event_time, log_file, byte_offset``) by time, file and offset;
+    its last service moves to ``(end)``.  Repeated rows lie next to each other and make no move.
+
+    A stuck order's trail can hold a large share of all rows, so trails are cut by the hour.  Moves within
+    an hour are found there, those between hours from each hour's first and last service.
+    """
+    rows = credited.select("order_id", F.date_trunc("hour", "event_time").alias("hour"), service_of().alias("service"),
+                           F.struct("event_time", "log_file", "byte_offset").alias("at"))
+    following = F.lead("service").over(Window.partitionBy("order_id", "hour").orderBy("at"))
+    within = (rows.withColumn("to_service", following).where(F.col("to_service") != F.col("service"))
+              .select("order_id", F.col("service").alias("from_service"), "to_service"))
+    hours = rows.groupBy("order_id", "hour").agg(F.min_by("service", "at").alias("first"), F.max_by("service", "at").alias("last"))
+    following = F.lead("first", 1, TRAIL_END).over(Window.partitionBy("order_id").orderBy("hour"))
+    between = (hours.select("order_id", F.col("last").alias("from_service"), following.alias("to_service"))
+               .where(F.col("to_service") != F.col("from_service")))
+    per_order = within.unionByName(between).groupBy("from_service", "to_service", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_order.groupBy("from_service", "to_service")
+            .agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_orders")))
+
+
+# "OD", ten digits and maybe the number of a sub-order.  Possessive, so that an id is never cut short to make it fit.
+ORDER_ID_PATTERN = "(?<![A-Za-z0-9])OD[0-9]{10}(?:-[0-9]++)?+(?![A-Za-z0-9])"
+
+
+def unlisted_orders(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """``order_id, n_lines, last_received`` of each order id that ``lines`` name and no wanted key occurs in.
+
+    Rows are counted per id first, so only distinct ids are compared with the list."""
+    named = F.array_distinct(F.regexp_extract_all("line", F.lit(ORDER_ID_PATTERN), 0))
+    ids = (lines.select(F.explode(named).alias("named_id"), "received_at").groupBy("named_id")
+           .agg(F.count(F.lit(1)).alias("n_lines"), F.max("received_at").alias("last_received")))
+    compared = first_contained(ids, "named_id", keys, "order_id", "key_pos", keep_unmatched=True,
+                               carry=["named_id", "n_lines", "last_received"], row_id="named_id")
+    return compared.where(F.col("order_id").isNull()).select(F.col("named_id").alias("order_id"), "n_lines", "last_received")

@@ -7,7 +7,7 @@ merge), so an id repeated across a large share of the rows is combined inside ea
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.delimited import field, split_fields
@@ -52,6 +52,24 @@ def latest_by_key(records: DataFrame, key: str, order: list[str], value_cols: li
             .select(key, *[F.col("_w")[c].alias(c) for c in [*value_cols, *order]]))
 
 
+def version_history(records: DataFrame, key: str, order: list[str], value_cols: list[str]) -> DataFrame:
+    """Every version of each ``key``: ``version`` from 1, the values, the ``order`` columns of the record that starts it,
+    which values ``changed`` against the version before, and whether it ``is_current``.
+
+    A record starts a version unless all its values equal those of the key's record just before it.  One shuffle by key
+    and one sort serve all steps, which read a key's records one after the other and spill when there are many.
+    """
+    in_order = Window.partitionBy(key).orderBy(*order)
+    before = F.lag(F.struct(*value_cols)).over(in_order)
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in value_cols]))
+    first = F.col("_before").isNull()
+    starts = (records.withColumn("_before", before)
+              .withColumn("changed", F.when(first, F.array().cast("array<string>")).otherwise(changed))
+              .where(first | (F.size("changed") > 0)))
+    return starts.select(key, F.row_number().over(in_order).alias("version"), *value_cols, *order, "changed",
+                         F.lead(F.lit(False), 1, True).over(in_order).alias("is_current"))
+
+
 def conflicting_keys(records: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """``key, n_versions, n_rows`` for keys seen with at least two distinct value tuples.
 
@@ -71,13 +89,18 @@ def coerce_columns(df: DataFrame, rules: dict[str, tuple[str, str]]) -> DataFram
     return df.withColumns({out: makers[t](F.col(src)) for out, (src, t) in rules.items()})
 
 
-def flatten_map(df: DataFrame, map_col: str, spec: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_map(df: DataFrame, map_col: str, spec: dict[str, str], keep: tuple[str | Column, ...] = (),
+                paths: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Typed columns from a MAP<STRING, STRING>: ``{key: type}`` with type ``string``, ``int``,
     ``bigint`` or ``float``.  Keys are looked up exactly; an absent key or null value gives null
-    for strings and 0 for numbers."""
+    for strings and 0 for numbers.
+
+    For maps within maps, ``paths`` gives the keys that lead to a column's value, outermost first."""
     makers = {"int": int_rule, "bigint": long_rule, "float": float_rule}
     cols = []
     for key, type_name in spec.items():
-        value = F.try_element_at(F.col(map_col), F.lit(key))
+        value = F.col(map_col)
+        for part in (paths or {}).get(key, (key,)):
+            value = F.try_element_at(value, F.lit(part))
         cols.append((value if type_name == "string" else makers[type_name](value)).alias(key))
     return df.select(*keep, *cols)

@@ -90,6 +90,18 @@ def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.connected_components(ops.undirected_links(parsed), ops.nodes(parsed))
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone in close-knit communities of people who list each other and share mutual friends."""
+    edges = _edges(spark, tables_dir)
+    return ops.communities(edges, ops.nodes(_parsed(spark, tables_dir)))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many steps of acquaintance separate each person from the most-listed one."""
+    parsed = _parsed(spark, tables_dir)
+    return ops.hops_from(ops.most_listed(ops.edges(parsed)), ops.undirected_links(parsed))
+
+
 def friend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the directed listing graph with damping 0.85."""
     parsed = _parsed(spark, tables_dir)
@@ -250,3 +262,15 @@ lab AS (SELECT person, min(circle) AS circle FROM (
   SELECT * FROM r) x GROUP BY person)
 SELECT person, circle FROM lab
 """
+
+# People further than 30 steps away would be missing.
+DEGREES_OF_SEPARATION_SQL = _PARSE_SQL + """,
+links AS (SELECT person AS u, friend AS v FROM e UNION SELECT friend, person FROM e),
+top AS (SELECT friend AS person FROM e GROUP BY friend ORDER BY count(*) DESC, friend LIMIT 1)
+SELECT person, min(hops) AS hops FROM (
+  WITH RECURSIVE r(person, hops) AS (
+    SELECT person, 0 FROM top
+    UNION
+    SELECT l.v, r.hops + 1 FROM r JOIN links l ON l.u = r.person WHERE r.hops < 30)
+  SELECT * FROM r) x GROUP BY person
+"""

@@ -56,6 +56,11 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_coverage(_records(spark, tables_dir, "line"))
 
 
+def yearly_temperature_vs_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's mean temperature beside what its stations and months normally give."""
+    return ops.yearly_against_normal(_records(spark, tables_dir, *_KEEP, "line"))
+
+
 def max_temperature_job(spark: SparkSession, inputs: str | list[str], output: str,
                         quarantine: str, mode: str = "errorifexists") -> None:
     """The max-temperature job over text folders.
@@ -140,3 +145,12 @@ SELECT station, CAST(count(*) AS BIGINT) AS n_lines,
        CAST(count(*) FILTER (WHERE cause = 'bad_quality') AS BIGINT) AS n_bad_quality
 FROM caused GROUP BY station
 """
+
+YEARLY_TEMPERATURE_VS_NORMAL_SQL = _PARSED_SQL + """,
+once AS (SELECT DISTINCT source_file, byte_offset, station, year, substr(line, 20, 2) AS month, temperature
+         FROM parsed WHERE valid),
+beside AS (SELECT *, avg(temperature) OVER (PARTITION BY station, month) AS normal FROM once)
+SELECT year, CAST(count(*) AS BIGINT) AS n_readings, avg(temperature) AS mean_temperature,
+       avg(normal) AS normal_temperature
+FROM beside GROUP BY year
+"""

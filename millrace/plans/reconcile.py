@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.charsets import decode_text
 from millrace.functions.logtime import event_time
+from millrace.operators import events
 from millrace.operators import reconcile as ops
 from millrace.operators.templates import template_of
 from millrace.operators.text import ranked_top
@@ -136,6 +137,23 @@ def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             carry=["received_at", "event_time"], row_id=_ROW_ID))
 
 
+def order_service_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How wanted orders move between services, and in which service their trail ends."""
+    lines = _logs(spark, tables_dir, *_LINE_COLS).withColumn("event_time", event_time("line")).where("event_time IS NOT NULL")
+    return ops.service_moves(ops.credit_lines(lines, _keys(spark, tables_dir), carry=["log_file", "byte_offset", "event_time"],
+                                              row_id=_ROW_ID))
+
+
+def unlisted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that the logs name but no entry of the wanted list covers."""
+    return ops.unlisted_orders(read_table(spark, tables_dir, "log_lines").select("line", "received_at"), _keys(spark, tables_dir))
+
+
+def log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-line log events put back together, so that a stack trace stays with its log line."""
+    return events.join_events(read_table(spark, tables_dir, "log_lines").select(*_LINE_COLS))
+
+
 def key_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wanted-list entry, the irregularities that make it match differently than meant."""
     raw = read_table(spark, tables_dir, "wanted_orders")
@@ -192,3 +210,13 @@ SELECT l.log_file, l.byte_offset, l.line,
                  WHERE contains(l.line, r.phrase)), 'unknown') AS reason
 FROM log_lines l
 """
+
+LOG_EVENTS_SQL = """
+WITH d AS (SELECT log_file, byte_offset, any_value(line) AS line FROM log_lines GROUP BY log_file, byte_offset),
+t AS (SELECT *, CASE WHEN regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
+                     THEN TRY_CAST(substr(line, 1, 23) AS TIMESTAMP) END AS event_time FROM d),
+g AS (SELECT *, count(event_time) OVER (PARTITION BY log_file ORDER BY byte_offset) AS event FROM t)
+SELECT log_file, min(byte_offset) AS byte_offset, max(event_time) AS event_time, CAST(count(*) AS BIGINT) AS n_lines,
+       string_agg(line, chr(10) ORDER BY byte_offset) AS text
+FROM g GROUP BY log_file, event
+"""

@@ -50,6 +50,12 @@ def conflicting_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.conflicting_keys(records, "id", ["name", "age", "remark"])
 
 
+def user_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user record, what changed in it, and which one is current."""
+    records = ops.well_formed_records(_lines(spark, tables_dir, *_KEEP, "line"), keep=_KEEP)
+    return ops.version_history(records, "id", list(_KEEP), ["name", "age", "remark"])
+
+
 def user_field_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric id and age of each well-formed record, 0 where the text does not parse."""
     records = ops.well_formed_records(_lines(spark, tables_dir, *_KEEP, "line"), keep=_KEEP)
@@ -118,6 +124,18 @@ SELECT id, name, age, remark FROM ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, byte_offset DESC) = 1
 """
 
+USER_RECORD_HISTORY_SQL = _SPLIT_SQL + """,
+b AS (SELECT *, lag(id) OVER w IS NULL AS is_first, lag(name) OVER w AS name0, lag(age) OVER w AS age0,
+             lag(remark) OVER w AS remark0
+      FROM ok WINDOW w AS (PARTITION BY id ORDER BY source_file, byte_offset)),
+v AS (SELECT * FROM b WHERE is_first OR (name, age, remark) <> (name0, age0, remark0))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, age, remark, source_file, byte_offset,
+       list_filter([CASE WHEN name <> name0 THEN 'name' END, CASE WHEN age <> age0 THEN 'age' END,
+                    CASE WHEN remark <> remark0 THEN 'remark' END], lambda x: x IS NOT NULL) AS changed,
+       lead(id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY source_file, byte_offset)
+"""
+
 CONFLICTING_USER_IDS_SQL = _SPLIT_SQL + """
 SELECT id, CAST(count(DISTINCT (name, age, remark)) AS BIGINT) AS n_versions,
        CAST(count(*) AS BIGINT) AS n_rows

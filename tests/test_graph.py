@@ -130,7 +130,7 @@ def test_page_rank_matches_power_iteration(spark, sf_small):
                                   "common_friend_counts", "common_listers", "mutual_friends",
                                   "one_way_listings", "person_degrees", "mutual_triangles",
                                   "friend_suggestions", "friend_list_audit", "similar_friend_lists",
-                                  "friend_circles"])
+                                  "friend_circles", "degrees_of_separation"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_duckdb(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
@@ -174,3 +174,25 @@ def test_pairs_of_a_famous_person_are_spread(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(by_task) == 3000 * 2999 // 2
     assert len(by_task) > 1
+
+
+def test_distances_on_a_ring(spark):
+    # b is listed most; x and y belong to nobody's chain.
+    p = parsed_of(spark, ["a b", "c b d", "d e", "e a", "x y"])
+    start = ops.most_listed(ops.edges(p))
+    assert [r.person for r in start.collect()] == ["b"]
+    got = {r.person: r.hops for r in ops.hops_from(start, ops.undirected_links(p)).collect()}
+    assert got == {"b": 0, "a": 1, "c": 1, "d": 2, "e": 2}
+    nobody = parsed_of(spark, ["a a", "b"])
+    assert ops.hops_from(ops.most_listed(ops.edges(nobody)), ops.undirected_links(nobody)).count() == 0
+
+
+def test_communities_split_at_a_bridge(spark):
+    def clique(names):
+        return [" ".join([a, *(b for b in names if b != a)]) for a in names]
+
+    # Two groups joined by one returned listing, and a famous account that everyone lists.
+    lines = clique("abcde") + clique("vwxyz") + ["e v", "v e", "solo"] + [f"{p} star" for p in "abcdevwxyz"]
+    p = parsed_of(spark, lines)
+    got = {r.person: (r.community, r.n_members) for r in ops.communities(ops.edges(p), ops.nodes(p)).collect()}
+    assert got == {**{x: ("a", 5) for x in "abcde"}, **{x: ("v", 5) for x in "vwxyz"}, "solo": ("solo", 1), "star": ("star", 1)}

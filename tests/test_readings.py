@@ -68,7 +68,8 @@ def test_quantiles_within_rank_error(spark, sf_small):
 
 
 @pytest.mark.parametrize("name", ["max_temperature", "station_year_max", "valid_readings",
-                                  "rejected_weather_lines", "yearly_reading_summary", "station_coverage"])
+                                  "rejected_weather_lines", "yearly_reading_summary", "station_coverage",
+                                  "yearly_temperature_vs_normal"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_duckdb(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)

@@ -4,12 +4,14 @@ brute-force scan of every key for every line."""
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pandas as pd
 import pytest
 
 from millrace.operators import reconcile as ops
+from millrace.operators.events import join_events
 from millrace.operators.matching import first_contained
 from millrace.plans import reconcile as plans
 from tests.oracle import assert_same
@@ -247,3 +249,60 @@ def test_lost_orders_job_end_to_end(spark, tmp_dir):
     assert tuple(spark.read.parquet(counts).first()) == (5, 3, 2)
     with pytest.raises(Exception):
         plans.lost_orders_job(spark, os.path.join(logs, "d1"), keys, out)
+
+
+def moves_brute_force(credited):
+    """Follows each order's rows one by one."""
+    trails = {}
+    for order, *place in sorted(set(credited)):
+        trails.setdefault(order, []).append(place[1].split("/")[-1].split(".")[0])
+    moves = [(a, b, order) for order, trail in trails.items() for a, b in zip(trail, [*trail[1:], "(end)"]) if a != b]
+    per_pair = Counter((a, b) for a, b, _ in moves)
+    return {pair: (n, len({o for a, b, o in moves if (a, b) == pair})) for pair, n in per_pair.items()}
+
+
+def test_order_service_flow(spark, case):
+    tables, logs, _, _, credit, _ = case
+    at = pd.to_datetime(logs.line.str[:23].where(logs.line.str.match(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[.]\d{3}")), errors="coerce")
+    rows_ = [(c, t, f, o) for c, t, f, o in zip(credit, at, logs.log_file, logs.byte_offset) if c and not pd.isna(t)]
+    got = {(r.from_service, r.to_service): (r.n_moves, r.n_orders) for r in plans.order_service_flow(spark, tables).collect()}
+    assert got == moves_brute_force(rows_)
+
+
+def test_unlisted_orders(spark, case):
+    tables, logs, keys, _, _, _ = case
+    wanted, found = set(keys.order_id), {}
+    for line, received in zip(logs.line, logs.received_at):
+        for m in set(re.findall(r"(?<![A-Za-z0-9])OD[0-9]{10}(?:-[0-9]++)?+(?![A-Za-z0-9])", line)):
+            n, last = found.get(m, (0, received))
+            found[m] = n + 1, max(last, received)
+    want = {k: v for k, v in found.items() if not any(w in k for w in wanted)}
+    assert {r.order_id: (r.n_lines, r.last_received) for r in plans.unlisted_orders(spark, tables).collect()} == want
+
+
+def test_order_ids_are_never_cut_short(spark):
+    # Made-up lines.
+    lines = ["OD0000000001-2x", "OD00000000011", "xOD0000000001", "(OD0000000001-23),OD0000000002-", "OD0000000001-23 OD0000000001-23"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("line", "timestamp_ntz'2026-01-01' AS received_at")
+    keys = spark.createDataFrame([(1, "OD0000000009")], "key_pos bigint, order_id string")
+    assert {r.order_id: r.n_lines for r in ops.unlisted_orders(df, keys).collect()} == {"OD0000000001-23": 2, "OD0000000002": 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_log_events_against_duckdb(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    assert_same(plans.log_events(spark, tables), tables, plans.LOG_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 40, 1 << 20])
+def test_events_cross_blocks(spark, block_bytes):
+    start = "2026-03-20 04:33:48.815 ERROR boom"
+    lines = ["lost head", "", start, "  at a", "2026-13-20 04:33:48.815 no such month", "  at b\r", start, "  at c"]
+    rows_, offset = [], 0
+    for line in lines:
+        rows_ += [("f", offset, line)] * 2
+        offset += len(line) + 1
+    df = spark.createDataFrame(rows_, "log_file string, byte_offset bigint, line string").repartition(3)
+    got = join_events(df, block_bytes).orderBy("byte_offset").collect()
+    assert [r.text.split("\n") for r in got] == [lines[:2], lines[2:6], lines[6:]]
+    assert [(r.n_lines, r.event_time is None) for r in got] == [(2, True), (4, False), (2, False)]

@@ -71,7 +71,8 @@ def test_latest_and_conflicts(spark):
 
 @pytest.mark.parametrize("name", ["document_export", "document_bulk_lines", "malformed_user_records",
                                   "latest_user_records", "document_export_upsert",
-                                  "conflicting_user_ids", "user_field_coercion", "doc_field_flatten"])
+                                  "conflicting_user_ids", "user_field_coercion", "doc_field_flatten",
+                                  "user_record_history"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_duckdb(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
@@ -127,3 +128,20 @@ def test_number_rules_match_plain_python(spark, texts):
 def test_a_line_end_is_no_part_of_a_number(spark):
     df = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "x string")
     assert [r[0] for r in df.select(int_rule("x")).collect()] == [0, 0, 12]
+
+
+def test_history_returns_to_earlier_content(spark):
+    rows = [("b0", 0, "1#a#1#x"), ("b0", 9, "1#a#1#x"), ("b0", 20, "1#b#1#y"), ("b0", 20, "1#b#1#y"), ("b1", 0, "1#a#1#x")]
+    df = spark.createDataFrame(rows, "source_file string, byte_offset bigint, line string")
+    recs = ops.well_formed_records(df, keep=("source_file", "byte_offset"))
+    got = ops.version_history(recs, "id", ["source_file", "byte_offset"], ["name", "age", "remark"]).orderBy("version").collect()
+    assert [(r.version, r.name, r.byte_offset, r.changed, r.is_current) for r in got] == [
+        (1, "a", 0, [], False), (2, "b", 20, ["name", "remark"], False), (3, "a", 0, ["name", "remark"], True)]
+
+
+def test_flatten_maps_within_maps(spark):
+    df = spark.createDataFrame([("d1", {"stats": {"visits": "7"}, "profile": {"name": None}}), ("d2", {}), ("d3", None)],
+                               "doc_key string, doc map<string, map<string, string>>")
+    flat = ops.flatten_map(df, "doc", {"name": "string", "visits": "bigint"}, ("doc_key",),
+                           {"name": ("profile", "name"), "visits": ("stats", "visits")})
+    assert [tuple(r) for r in flat.orderBy("doc_key").collect()] == [("d1", None, 7), ("d2", None, 0), ("d3", None, 0)]

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
+from millrace.plans import folders
 from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks import documents
 from millrace.sinks.documents import export_documents
 from millrace.sinks.text import write_kv_text
+from tests.oracle import assert_same
 
 
 def test_kv_text_is_sorted_across_part_files(spark, tmp_dir):
@@ -49,3 +51,13 @@ def test_outputs_may_not_overlap_inputs_or_each_other(spark):
     with pytest.raises(ValueError, match="another output"):
         refuse_overlaps(["/made/up/out", "/made/up/out/side"], ["/made/up/in"])
     refuse_overlaps(["/made/up/out", None, "/made/up/side"], ["/made/up/in"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_log_tree_export(spark, data_root, scale, tmp_dir):
+    tables, dest = os.path.join(data_root, scale), os.path.join(tmp_dir, "new", "tree")
+    assert_same(folders.log_tree_export(spark, tables, dest), tables, folders.LOG_TREE_EXPORT_SQL)
+    assert os.listdir(dest) == ["data"]
+    with pytest.raises(FileExistsError):
+        folders.log_tree_export(spark, tables, dest)
+    assert os.listdir(dest) == ["data"]
