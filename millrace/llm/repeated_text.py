@@ -51,9 +51,9 @@ def _meets_anchor_twice(hashes: np.ndarray, anchors: np.ndarray, starts: np.ndar
     return in_first + np.add.reduceat(at_end, starts, dtype=np.int64) - at_end[starts] > 1
 
 
-def _contexts(docs: DataFrame, length: int, piece: int = 1 << 21, most_windows: int = 4_096) -> DataFrame:
+def _contexts(docs: DataFrame, length: int, look_twice: bool, piece: int = 1 << 21, most_windows: int = 4_096) -> DataFrame:
     """``doc, anchor, context, start, n_windows, twice`` for each run of windows with one anchor.  ``context`` is a hash of its
-    bytes; ``twice`` tells whether the run may repeat itself.
+    bytes; ``twice`` tells whether the run may repeat itself, and is false throughout unless ``look_twice``.
 
     Texts are read ``piece`` bytes at a time, and runs are cut at ``most_windows``, which bounds what a task holds.
     """
@@ -69,7 +69,7 @@ def _contexts(docs: DataFrame, length: int, piece: int = 1 << 21, most_windows:
                     hashes, anchors = window_anchors(own, length)
                     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
                     sizes = np.diff(starts, append=len(anchors))
-                    twice = _meets_anchor_twice(hashes, anchors, starts, length - _GRAM + 1)
+                    twice = _meets_anchor_twice(hashes, anchors, starts, length - _GRAM + 1) if look_twice else np.zeros(len(starts), bool)
                     if sizes.max() > most_windows:
                         parts = -(-sizes // most_windows)
                         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -149,10 +149,10 @@ def drop_repeated_text(docs: DataFrame, length: int = 200, id_col: str = "doc_id
     checkpoint_root(spark)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("doc"), text.alias("text"))
-    runs = _contexts(texts.select("doc", "text"), length)
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), ((F.min("context") != F.max("context")) | F.bool_or("twice")).alias("differs"))
+    # The texts are read twice, which is cheaper than keeping all their runs.
+    anchors = (_contexts(texts.select("doc", "text"), length, True).groupBy("anchor").agg(F.count("*").alias("n"), ((F.min("context") != F.max("context")) | F.bool_or("twice")).alias("differs"))
                .where("n > 1 or differs").drop("n"))
-    runs.drop("twice").join(anchors, "anchor").write.parquet(path := scratch_path(spark, "repeated-text"))
+    _contexts(texts.select("doc", "text"), length, False).drop("twice").join(anchors, "anchor").write.parquet(path := scratch_path(spark, "repeated-text"))
     runs = spark.read.parquet(path)
 
     contexts = runs.groupBy("context").agg(F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("differs").alias("differs"),
