@@ -1,13 +1,13 @@
 """Removing lines that repeat, or nearly repeat, lines seen before anywhere in a corpus.
 
-Lines are compared by their character shingles.  A shingle starts at each word and, in text that hardly uses spaces, at
-each character.  MinHash signatures bring lines together that share a band of values; the shingle sets of
-such lines are compared exactly; lines that are similar enough are linked, and of each connected group only the
-first line stays.
+Lines are compared by their character shingles, one from every character on.  MinHash signatures bring lines together
+that share a band of values; the shingle sets of such lines are compared exactly; lines that are similar enough are
+linked, and of each connected group only the first line stays.
 
 Every line of a band is first compared with the band's most frequent line only, and lines that this already joins need no
-further comparison.  Where a band still holds lines of different groups, those are compared with each other
-inside a join that lets only similar ones through, so no link is lost and a crowded band emits few pairs.
+further comparison.  Where a band still holds lines of different groups, those are compared with each other.  A line's
+outline, a bitmap of its shingles, rules out most pairs before their texts are fetched: each bit in which two outlines
+differ stands for a shingle that only one of the lines has, so no similar pair is lost and a crowded band emits few pairs.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from millrace.llm.text_sql import WORD, let
 from millrace.operators.components import component_roots
-from millrace.session import checkpoint_root
+from millrace.session import scratch_path
 
 #: Rows per band and number of bands: lines of similarity 0.8 share a band with probability 0.997, of 0.85 with 0.9996.
 BAND_ROWS, BANDS = 3, 8
+#: An outline has so many times 64 bits.
+OUTLINE = 8
 
 
 def normal_text(line: Column) -> Column:
@@ -28,12 +30,10 @@ def normal_text(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t\x0B\f\r]", " "))
 
 
-def line_shingles(line: Column, length: int = 12) -> Column:
-    """The shingles of a normalised line: ``length`` characters from every word start on, or from every character on
-    where words are over 20 characters long on average."""
-    by_word = F.regexp_extract_all(line, F.lit(rf"(?:^| )(?=(.{{1,{length}}}))"), F.lit(1))
-    by_character = F.regexp_extract_all(line, F.lit(rf"(?=(.{{{length}}}))."), F.lit(1))
-    return let(by_word, lambda own: F.when(F.size(own) * 20 >= F.length(line), own).otherwise(F.concat(own, by_character)))
+def line_shingles(line: Column, length: int = 5) -> Column:
+    """The shingles of a normalised line: ``length`` characters from every character on; a shorter line is one shingle."""
+    own = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))."), F.lit(1))
+    return F.when(F.char_length(line) < length, F.array(line)).otherwise(own)
 
 
 def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,41 +43,72 @@ def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .where(F.col("text").rlike(WORD)).withColumn("text", normal_text(F.col("text"))).withColumn("line", F.xxhash64("text")))
 
 
-def banded_lines(lines: DataFrame) -> DataFrame:
-    """``band, line, first, crowd``: the lines that share a band with others, the band's most frequent line and its size."""
-    shingles = lines.select("line", F.explode(line_shingles(F.col("text"))).alias("shingle")).select("line", F.xxhash64("shingle").alias("shingle"))
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """``line, n, bands, outline`` of each distinct line: how often it occurs, its bands, and the number and bitmap of its shingles."""
+    texts = lines.groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("n"))
+    shingles = (texts.select("line", "n", F.explode(line_shingles(F.col("text"))).alias("shingle"))
+                .select("line", "n", F.xxhash64("shingle").alias("shingle")))
     # Each minimum is over the shingles in an order of its own.  32 bits of it tell lines apart well enough.
     seeds = [(k * 0x9E3779B97F4A7C15) % (1 << 63) for k in range(1, BANDS * BAND_ROWS + 1)]
     least = [F.shiftright(F.min(F.col("shingle").bitwiseXOR(F.lit(s))), 32).cast("int").alias(f"m{k}") for k, s in enumerate(seeds)]
-    signed = shingles.groupBy("line").agg(F.count("*").alias("n"), *least)
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 AS int))")
+    bits = [F.bit_or(F.when(F.shiftright("shingle", 6).bitwiseAND(OUTLINE - 1) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"o{k}") for k in range(OUTLINE)]
+    signed = shingles.groupBy("line").agg(F.max("n").alias("n"), F.count("*").alias("size"), *least, *bits)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
+    return signed.select("line", "n", F.array(*bands).alias("bands"), F.struct("size", *(f"o{k}" for k in range(OUTLINE))).alias("outline"))
+
+
+def banded_lines(signed: DataFrame) -> DataFrame:
+    """``band, line, first, crowd``: the lines that share a band with others, the band's most frequent line and its size."""
     by_band = Window.partitionBy("band")
-    return (signed.select("line", "n", F.explode(F.array(*bands)).alias("band"))
+    return (signed.select("line", "n", F.explode("bands").alias("band"))
             .withColumn("first", F.max(F.struct("n", "line")).over(by_band)["line"])
             .withColumn("crowd", F.count("*").over(by_band)).where("crowd > 1").select("band", "line", "first", "crowd"))
 
 
+def _may_be_alike(similarity: float) -> Column:
+    """False only where the outlines ``a`` and ``b`` prove that their lines are less similar than this."""
+    differ = sum((F.bit_count(F.col(f"a.o{k}").bitwiseXOR(F.col(f"b.o{k}"))) for k in range(OUTLINE)), F.lit(0))
+    return (1 + similarity) * differ <= (1 - similarity) * (F.col("a.size") + F.col("b.size")) + 1e-6
+
+
 def _alike(similarity: float) -> Column:
-    """Whether the shingle sets ``a`` and ``b`` have at least this Jaccard similarity; sets of unlike size aren't compared."""
-    sizes = F.least(F.size("a"), F.size("b")) >= similarity * F.greatest(F.size("a"), F.size("b"))
-    return F.when(sizes, let(F.size(F.array_intersect("a", "b")), lambda n: n >= similarity * (F.size("a") + F.size("b") - n))).otherwise(False)
+    """Whether the shingle sets of the texts ``a`` and ``b`` have at least this Jaccard similarity."""
+    def compared(a: Column, b: Column) -> Column:
+        return let(F.size(F.array_intersect(a, b)), lambda n: n >= similarity * (F.size(a) + F.size(b) - n))
 
+    own, other = (F.array_distinct(line_shingles(F.col(c))) for c in ("a", "b"))
+    return let(own, lambda a: let(other, lambda b: compared(a, b)))
 
-def similar_line_roots(banded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``node, root``: the groups of similar lines, from checkpointed ``banded_lines`` and the lines' ``line, shingles``."""
-    a = sets.select(F.col("line").alias("u"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("line").alias("v"), F.col("shingles").alias("b"))
-    pairs = banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
-    links = pairs.join(a, "u").join(b, "v").where(_alike(similarity)).select("u", "v").checkpoint()
+
+def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float, few: int) -> DataFrame:
+    """Those of the checkpointed ``pairs`` of lines ``u, v`` whose texts are similar."""
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct().checkpoint()
+    if wanted.count() <= few:  # hashes that fit every task
+        wanted = F.broadcast(wanted)
+    texts = lines.select("line", "text").join(wanted, "line").groupBy("line").agg(F.min("text").alias("text"))
+    return (pairs.join(texts.select(F.col("line").alias("u"), F.col("text").alias("a")), "u")
+            .join(texts.select(F.col("line").alias("v"), F.col("text").alias("b")), "v").where(_alike(similarity)).select("u", "v"))
+
+
+def similar_line_roots(lines: DataFrame, similarity: float, few: int) -> DataFrame:
+    """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
+    signed = signed_lines(lines).checkpoint()
+    banded = banded_lines(signed).checkpoint()
+    outlines = signed.select("line", "outline")
+    pairs = (banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
+             .join(outlines.toDF("u", "a"), "u").join(outlines.toDF("v", "b"), "v").where(_may_be_alike(similarity)).select("u", "v").checkpoint())
+    links = similar_pairs(pairs, lines, similarity, few).checkpoint()
     roots = component_roots(links).checkpoint()
     grouped = (banded.where("crowd > 2").join(roots, F.col("line") == F.col("node"), "left")
                .select("band", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    apart = grouped.join(apart, "band").join(sets, "line").checkpoint()
-    left = apart.select("band", F.col("line").alias("u"), F.col("root").alias("root_u"), F.col("shingles").alias("a"))
-    right = apart.select("band", F.col("line").alias("v"), F.col("root").alias("root_v"), F.col("shingles").alias("b"))
-    # Only similar lines leave the join, so it never emits the pairs of a crowded band.
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("root_u") < F.col("root_v")) & _alike(similarity)).select("u", "v").distinct().checkpoint()
+    apart = grouped.join(apart, "band").join(outlines, "line").checkpoint()
+    left = apart.select("band", F.col("line").alias("u"), F.col("root").alias("root_u"), F.col("outline").alias("a"))
+    right = apart.select("band", F.col("line").alias("v"), F.col("root").alias("root_v"), F.col("outline").alias("b"))
+    # Only pairs that may be similar leave the join, so it never emits all pairs of a crowded band.
+    pairs = left.join(right, (left["band"] == right["band"]) & (F.col("root_u") < F.col("root_v")) & _may_be_alike(similarity)).select("u", "v").distinct().checkpoint()
+    rest = similar_pairs(pairs, lines, similarity, few).checkpoint()
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 
@@ -91,17 +122,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.  Up to ``few`` line hashes are
     broadcast to spare a shuffle of the lines; the result is the same without.
     """
-    checkpoint_root(docs.sparkSession)
-    lines = corpus_lines(docs, id_col, text_col)
-    banded = banded_lines(lines).checkpoint()
-    wanted = banded.select("line").distinct().withColumn("banded", F.lit(True)).checkpoint()
-    if wanted.count() <= few:  # hashes that fit every task
-        wanted = F.broadcast(wanted)
-    hashes = F.when(F.col("banded"), F.array_distinct(F.transform(line_shingles(F.col("text")), lambda x: F.xxhash64(x))))
-    held = lines.join(wanted, "line", "left").select("id", "text_hash", "place", "line", hashes.alias("shingles")).checkpoint()
-    sets = held.where("shingles is not null").groupBy("line").agg(F.min("shingles").alias("shingles")).checkpoint()
-    roots = similar_line_roots(banded, sets, similarity)
-    held = held.drop("shingles")
+    found, path = corpus_lines(docs, id_col, text_col), scratch_path(docs.sparkSession, "lines")
+    found.write.parquet(path, compression="zstd")
+    lines = docs.sparkSession.read.schema(found.schema).parquet(path)
+    roots = similar_line_roots(lines, similarity, few)
+    held = lines.select("id", "text_hash", "place", "line")
     grouped = held.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     spot = F.struct("id", "text_hash", "place")
     firsts = grouped.groupBy("root").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")

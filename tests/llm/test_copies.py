@@ -70,6 +70,13 @@ def test_many_variants_of_a_line_are_one_group(spark):
     assert [r.doc_id for r in drop_repeated_lines(table(spark, rows)).where("text != ''").collect()] == [0]
 
 
+def test_long_words_are_compared_to_their_end(spark):
+    links = [f"see https://example.com/{sentence(k, 6).replace(' ', '/')}" for k in range(6)]  # made-up addresses
+    near = links[0][:-1] + "z"
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, list(enumerate([*links, near])))).collect()}
+    assert got == {**dict(enumerate(links)), 6: ""}
+
+
 def test_suffix_order():
     made = np.random.default_rng(1)
     for n in (1, 2, 40, 700):
