@@ -48,12 +48,13 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     texts = lines.groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("n"))
     shingles = (texts.select("line", "n", F.explode(line_shingles(F.col("text"))).alias("shingle"))
                 .select("line", "n", F.xxhash64("shingle").alias("shingle")))
-    # Each minimum is over the shingles in an order of its own.  32 bits of it tell lines apart well enough.
-    seeds = [(k * 0x9E3779B97F4A7C15) % (1 << 63) for k in range(1, BANDS * BAND_ROWS + 1)]
-    least = [F.shiftright(F.min(F.col("shingle").bitwiseXOR(F.lit(s))), 32).cast("int").alias(f"m{k}") for k, s in enumerate(seeds)]
+    # Each minimum is over the shingles in an order of its own: that of the upper or the lower half of a hash of its own.
+    hashes = [F.xxhash64("shingle", F.lit(k)).alias(f"h{k}") for k in range(BANDS * BAND_ROWS // 2)]
+    halves = [half for k in range(len(hashes)) for half in (F.col(f"h{k}"), F.shiftleft(f"h{k}", 32))]
+    least = [F.shiftright(F.min(half), 32).cast("int").alias(f"m{k}") for k, half in enumerate(halves)]
     bit = F.expr("shiftleft(1L, cast(shingle & 63 AS int))")
     bits = [F.bit_or(F.when(F.shiftright("shingle", 6).bitwiseAND(OUTLINE - 1) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"o{k}") for k in range(OUTLINE)]
-    signed = shingles.groupBy("line").agg(F.max("n").alias("n"), F.count("*").alias("size"), *least, *bits)
+    signed = shingles.select("line", "n", "shingle", *hashes).groupBy("line").agg(F.max("n").alias("n"), F.count("*").alias("size"), *least, *bits)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
     return signed.select("line", "n", F.array(*bands).alias("bands"), F.struct("size", *(f"o{k}" for k in range(OUTLINE))).alias("outline"))
 

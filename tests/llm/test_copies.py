@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millrace.llm import simhash
-from millrace.llm.fuzzy_lines import drop_repeated_lines
+from millrace.llm.fuzzy_lines import drop_repeated_lines, signed_lines
 from millrace.llm.repeated_text import drop_repeated_text
 from millrace.llm.suffix_order import suffix_array
 
@@ -77,6 +77,16 @@ def test_long_words_are_compared_to_their_end(spark):
     assert got == {**dict(enumerate(links)), 6: ""}
 
 
+def test_short_similar_lines_share_a_band(spark):
+    made, texts = random.Random(8), []
+    for _ in range(1_500):  # 18 shingles, and the same with 4 more: similarity 0.82
+        text = "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=22))
+        texts += [text, text + "".join(made.choices("0123456789", k=4))]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line bigint, text string")
+    bands = {r.line: set(r.bands) for r in signed_lines(lines).collect()}
+    assert sum(bool(bands[k] & bands[k + 1]) for k in range(0, 3_000, 2)) >= 0.99 * 1_500
+
+
 def test_suffix_order():
     made = np.random.default_rng(1)
     for n in (1, 2, 40, 700):
