@@ -9,8 +9,8 @@ from millrace.session import checkpoint_root
 
 
 def _mark(links: DataFrame) -> tuple:
-    """A count and hash sums that tell two sets of distinct links apart."""
-    return tuple(links.agg(F.count("*"), *(F.sum(F.xxhash64("u", "v", F.lit(seed)).bitwiseAND((1 << 40) - 1)) for seed in (1, 2))).first())
+    """A count and combined hashes that tell two sets of distinct links apart, however many there are."""
+    return tuple(links.agg(F.count("*"), *(F.bit_xor(F.xxhash64("u", "v", F.lit(seed))) for seed in (1, 2))).first())
 
 
 def component_roots(links: DataFrame, max_rounds: int = 200) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.operators import components
 from millrace.operators import graph as ops
 from millrace.plans import graph as plans
 from tests.oracle import assert_same
@@ -196,3 +197,9 @@ def test_communities_split_at_a_bridge(spark):
     p = parsed_of(spark, lines)
     got = {r.person: (r.community, r.n_members) for r in ops.communities(ops.edges(p), ops.nodes(p)).collect()}
     assert got == {**{x: ("a", 5) for x in "abcde"}, **{x: ("v", 5) for x in "vwxyz"}, "solo": ("solo", 1), "star": ("star", 1)}
+
+
+def test_any_number_of_links_can_be_marked(spark):
+    links = spark.range(1 << 25).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+    mark = components._mark(links)
+    assert mark[0] == 1 << 25 and mark != components._mark(links.withColumn("v", F.col("v") + (F.col("u") == 5).cast("int")))
