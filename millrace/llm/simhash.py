@@ -103,11 +103,12 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 3, chunk: int = 1
 
 
 def group_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, text_hash, fingerprint, component_id`` for each row of ``docs``.
+    """``id_col, text_hash, fingerprint, root, component_id`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that a chain of links reaches, the row's own included; ids that are null don't
     count.  A null text has no words, and so links like an empty one.  Repeated rows and ids keep their
-    own rows; other columns are ignored.  ``text_hash`` tells texts under one id apart.
+    own rows; other columns are ignored.  ``text_hash`` tells texts under one id apart, and ``root``, a
+    fingerprint, components that have no id or the same smallest one.
     """
     checkpoint_root(docs.sparkSession)
     rows = (add_fingerprints(docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
@@ -116,14 +117,14 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_c
     roots = component_roots(link_fingerprints(groups, max_bits))
     rooted = groups.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = rooted.join(components, "root").select("fingerprint", "component_id")
-    return rows.join(found, "fingerprint").select(F.col("id").alias(id_col), "text_hash", "fingerprint", "component_id")
+    found = rooted.join(components, "root").select("fingerprint", "root", "component_id")
+    return rows.join(found, "fingerprint").select(F.col("id").alias(id_col), "text_hash", "fingerprint", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` (with ``doc_id, text``) with one document of each group of near copies: that with the smallest id, and
-    of several texts under this id one."""
+    of several texts under this id one.  One without an id stays only where its group has none with an id."""
     kept = (group_near_copies(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("component_id").alias("kept_id")).agg(F.min("text_hash").alias("kept_hash")))
+            .groupBy("root").agg(F.min("component_id").alias("kept_id"), F.min("text_hash").alias("kept_hash")))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("kept_hash"))
     return docs.join(kept, same).dropDuplicates(["kept_id", "kept_hash"]).select(docs["*"])

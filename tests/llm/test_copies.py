@@ -55,6 +55,12 @@ def test_near_copies_keep_one_document(spark):
     assert simhash.drop_near_copies(table(spark, rows).limit(0)).count() == 0
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    rows = [(i, sentence(k, 50)) for k, i in enumerate([None, None, 4, 4])]
+    got = simhash.drop_near_copies(table(spark, [*rows, *rows, (6, rows[0][1])])).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(6, rows[0][1]), *rows[1:]} and len(got) == 4
+
+
 def test_first_of_similar_lines_stays(spark):
     line, other = sentence(1), sentence(2)
     near = line.replace(line.split()[7], "zzz", 1)
