@@ -61,11 +61,11 @@ def normal_line(line: Column) -> Column:
 
 def judge_documents(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = 50, most_repeated: int = 50, line_limit: int = 100, min_left: float = 0.3) -> DataFrame:
-    """``id_col``, the measures of ``text_measures``, ``n_frequent_words``, ``base_failed`` and ``kept`` for each row.
+    """``id_col``, the measures of ``text_measures``, ``n_frequent_words``, ``kept_text``, ``base_failed`` and ``kept`` for each row.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``most_repeated`` percent of them in repeated windows.
     A line is frequent when over ``line_limit`` distinct texts of the same host hold it; ``n_frequent_words`` are the
-    words in such lines.  A document is kept unless it failed the base rules or the rest has fewer than ``min_words``
+    words in such lines, and ``kept_text`` is the text without them.  A document is kept unless it failed the base rules or the rest has fewer than ``min_words``
     words or less than the share ``min_left`` of them.  A null text counts as empty, a null host as a
     host of its own.  Repeated rows and ids keep their own rows; other columns are ignored.
     """
@@ -73,17 +73,20 @@ def judge_documents(docs: DataFrame, host_col: str = "source", id_col: str = "do
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD)),
                         lambda x: F.struct(F.xxhash64(normal_line(x)).alias("line"), word_count(x).alias("words")))
-    measured = docs.select(F.col(id_col).alias("id"), F.struct(F.col(host_col).alias("host")).alias("host"),
-                           F.xxhash64(text).alias("text_hash"), lines.alias("lines"),
-                           F.struct(*(v.alias(k) for k, v in text_measures(text).items())).alias("m")).checkpoint()
-    texts = measured.select("host", "text_hash", "lines").dropDuplicates(["host", "text_hash"])
+    host, text_hash = F.struct(F.col(host_col).alias("host")).alias("host"), F.xxhash64(text).alias("text_hash")
+    texts = docs.select(host, text_hash, lines.alias("lines")).dropDuplicates(["host", "text_hash"]).checkpoint()
+    measured = docs.select(F.col(id_col).alias("id"), host, text_hash, F.col(text_col).alias("text"),
+                           F.struct(*(v.alias(k) for k, v in text_measures(text).items())).alias("m"))
     frequent = (texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
                 .groupBy("host", "line").count().where(F.col("count") > line_limit).drop("count"))
     removed = (texts.select("host", "text_hash", F.explode("lines").alias("x")).select("host", "text_hash", "x.line", "x.words")
-               .join(frequent, ["host", "line"]).groupBy("host", "text_hash").agg(F.sum("words").alias("n_frequent_words")))
+               .join(frequent, ["host", "line"]).groupBy("host", "text_hash")
+               .agg(F.sum("words").alias("n_frequent_words"), F.collect_set("line").alias("frequent")))
+    others = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("frequent", F.xxhash64(normal_line(x))))
     left = F.col("n_words") - F.col("n_frequent_words")
     depleted = (F.col("n_frequent_words") > 0) & ((left < min_words) | (left < min_left * F.col("n_words")))
     return (measured.join(removed, ["host", "text_hash"], "left")
-            .select(F.col("id").alias(id_col), "m.*", F.coalesce("n_frequent_words", F.lit(0)).alias("n_frequent_words"))
+            .select(F.col("id").alias(id_col), "m.*", F.coalesce("n_frequent_words", F.lit(0)).alias("n_frequent_words"),
+                    F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(others, "\n")).alias("kept_text"))
             .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & ~depleted))

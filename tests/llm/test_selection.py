@@ -57,6 +57,7 @@ def test_rules_measure_and_judge(spark):
     got = {r.doc_id: r for r in judge_documents(docs, line_limit=5).collect()}
     assert {i for i, r in got.items() if r.kept} == {*range(6), 11}
     assert (got[10].n_frequent_words, got[10].base_failed, got[10].n_dup_lines) == (16, False, 1)
+    assert [got[i].kept_text for i in (0, 10, 11, 21)] == [prose(0), prose(10, 45), f"{banner}\n{prose(10, 45)}", None]
     assert got[20].n_repeat_words == got[20].n_words == 140 and got[20].base_failed
     assert (got[21].n_words, got[21].word_chars, got[21].base_failed) == (0, 0, True)
     assert (got[22].n_symbols, got[22].n_dup_lines, got[22].word_chars) == (2, 1, 8)
