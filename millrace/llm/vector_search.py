@@ -183,18 +183,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: st
                     continue
                 queries = _matrix(own["vector"])
                 found = [cell.nearest(q, p, n + 1, s) for q, p, s in zip(queries, project(queries), own["score"].to_pylist(), strict=True)]
+                same = [(cell.vectors[f[0]] == q).all(axis=1) for q, f in zip(queries, found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(own["query"].to_numpy(), [len(f[0]) for f in found])),
-                     ids.take(pa.array(np.concatenate([f[0] for f in found]))), pa.array(np.concatenate([f[1] for f in found]))],
-                    ["query", "ids", "score"])
+                     ids.take(pa.array(np.concatenate([f[0] for f in found]))), pa.array(np.concatenate([f[1] for f in found])),
+                     pa.array(np.concatenate(same))], ["query", "ids", "score", "same"])
 
     def search(queries: DataFrame) -> DataFrame:
-        """``query, ids, score`` from ``query, vector, cell, score``, each query in the named cell."""
+        """``query, ids, score, same`` from ``query, vector, cell, score``, each query in the named cell; ``same`` marks the
+        query's own vector."""
         part = F.explode(F.sequence(F.lit(0), n_parts[F.col("cell")] - 1)).alias("part")
         asked = queries.where(F.col("cell").isin(*parts)).select("cell", part, F.lit(True).alias("asked"), "query", "vector", F.lit(None).cast("array<long>").alias("ids"), "score")
         id_lists = index.withColumn("ids", F.col("ids").cast("array<long>"))
         return (id_lists.unionByName(asked).repartition("cell", "part").sortWithinPartitions("cell", "part", "asked")
-                .mapInArrow(searched, "query long, ids array<long>, score double"))
+                .mapInArrow(searched, "query long, ids array<long>, score double, same boolean"))
 
     queries = (rows.where("asked").select("vector").distinct().withColumn("query", F.monotonically_increasing_id())
                .withColumn("cell", cell_of("vector")).withColumn("score", F.lit(-1.0)).checkpoint())
@@ -211,10 +213,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: st
               .withColumn("cell", F.explode(open_cells("vector", "score", "cell"))).select("query", "vector", "cell", "score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
     found = (near.unionByName(search(others)).withColumn("k", F.row_number().over(best)).where(F.col("k") <= n + 1)
-             .groupBy("query").agg(F.collect_list(F.struct("score", "ids")).alias("found")).join(queries.select("query", "vector"), "query"))
-    # Every query of a vector shares its findings, less the query's own row.
-    all_ids = F.flatten(F.transform("found", lambda f: F.transform(f["ids"], lambda i: F.struct((-f["score"]).alias("far"), i.alias("id"), (i == F.col("query_id")).alias("own")))))
-    mine = F.array_position(F.transform("all", lambda x: x["own"] & (x["far"] == F.col("all")[0]["far"])), True)
+             .groupBy("query").agg(F.collect_list(F.struct("score", "ids", "same")).alias("found")).join(queries.select("query", "vector"), "query"))
+    # Every query of a vector shares its findings, less the query's own row.  Multiples of the vector can score higher.
+    all_ids = F.flatten(F.transform("found", lambda f: F.transform(f["ids"], lambda i: F.struct((-f["score"]).alias("far"), i.alias("id"), (f["same"] & (i == F.col("query_id"))).alias("own")))))
+    mine = F.array_position(F.transform("all", lambda x: x["own"]), True)
     return (rows.where("asked").select(F.col("id").alias("query_id"), "vector").join(found, "vector")
             .select("query_id", F.sort_array(all_ids).alias("all")).withColumn("mine", mine)
             .select("query_id", F.posexplode(F.slice(F.filter("all", lambda x, k: k != F.col("mine") - 1), 1, n)).alias("k", "x"))

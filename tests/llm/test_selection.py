@@ -84,3 +84,11 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * 60
     assert [r.vec_id for r in sorted((r for r in found if r.query_id == 100), key=lambda r: r.rank)][:2] == [3, 7]
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_multiples_of_a_vector_are_its_neighbours(spark):
+    made = np.random.default_rng(4).standard_normal((60, 16))
+    df = spark.createDataFrame([(i + 100 * k, (v * (1 + 2 * k)).tolist()) for i, v in enumerate(made) for k in (0, 1)], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(df, F.col("vec_id") < 100).collect()
+    assert len(found) == 300 and all(r.vec_id != r.query_id for r in found)
+    assert all(r.vec_id == r.query_id + 100 for r in found if r.rank == 1)
