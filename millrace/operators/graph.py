@@ -348,8 +348,8 @@ def communities(edge_df: DataFrame, node_df: DataFrame, max_rounds: int = 30) ->
     is left out, so chance listings and famous accounts don't hold groups together.  Labels then spread over the
     ties: everyone takes the label with the greatest total strength around them, the smallest of several.
     People take turns in two halves, picked anew in each round by a hash, as neighbours that switch at the same time could
-    swap labels for ever.  It ends when neither half changes anything, or after ``max_rounds``: labels then still
-    moving belong to people between groups.  People without ties form groups of their own.
+    swap labels for ever.  It ends with a round in which neither half changes anything.  People without ties form groups
+    of their own.  Raises when labels still move after ``max_rounds``.
     """
     checkpoint_root(edge_df.sparkSession)
     mutual = mutual_edges(edge_df).checkpoint()
@@ -360,7 +360,7 @@ def communities(edge_df: DataFrame, node_df: DataFrame, max_rounds: int = 30) ->
             .agg(F.count(F.lit(1)).alias("strength")))
     ties = ties.unionByName(ties.select(F.col("v").alias("u"), F.col("u").alias("v"), "strength")).checkpoint()
     labels = ties.select(F.col("u").alias("person"), F.col("u").alias("label")).distinct().checkpoint()
-    quiet = 0
+    quiet = False
     for step in range(2 * max_rounds):
         around = (ties.join(labels.withColumnRenamed("person", "v"), "v").groupBy(F.col("u").alias("person"), "label")
                   .agg(F.sum("strength").alias("total")))
@@ -369,10 +369,13 @@ def communities(edge_df: DataFrame, node_df: DataFrame, max_rounds: int = 30) ->
         moved = (labels.join(best, "person")
                  .select("person", F.when(turn, F.col("best")).otherwise(F.col("label")).alias("label"),
                          (turn & (F.col("best") != F.col("label"))).alias("changed")).checkpoint())
-        quiet = 0 if moved.where("changed").limit(1).count() else quiet + 1
+        # Each round has halves of its own, so only both of one round cover everyone.
+        quiet = (step % 2 == 0 or quiet) and moved.where("changed").isEmpty()
         labels = moved.drop("changed")
-        if quiet == 2:
+        if quiet and step % 2:
             break
+    else:
+        raise RuntimeError(f"communities didn't settle in {max_rounds} rounds")
     named = labels.groupBy("label").agg(F.min("person").alias("community"), F.count(F.lit(1)).alias("n_members"))
     return (node_df.join(labels.join(named, "label"), "person", "left")
             .select("person", F.coalesce("community", "person").alias("community"),

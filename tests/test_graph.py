@@ -197,6 +197,8 @@ def test_communities_split_at_a_bridge(spark):
     p = parsed_of(spark, lines)
     got = {r.person: (r.community, r.n_members) for r in ops.communities(ops.edges(p), ops.nodes(p)).collect()}
     assert got == {**{x: ("a", 5) for x in "abcde"}, **{x: ("v", 5) for x in "vwxyz"}, "solo": ("solo", 1), "star": ("star", 1)}
+    with pytest.raises(RuntimeError, match="settle"):
+        ops.communities(ops.edges(p), ops.nodes(p), max_rounds=1)
 
 
 def test_any_number_of_links_can_be_marked(spark):
