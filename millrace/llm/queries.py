@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.corpus_bpe import decode_ids, encode_corpus
 from millrace.llm.fuzzy_lines import drop_repeated_lines
+from millrace.llm.language_id import identify_languages, train_languages
 from millrace.llm.line_rules import judge_documents
 from millrace.llm.quality_ranking import GOOD_SCORE, held_out, score_quality, train_quality
 from millrace.llm.repeated_text import drop_repeated_text
@@ -90,3 +91,11 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes that also stand elsewhere."""
     return drop_repeated_text(read_table(spark, tables, "documents"), length=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a filter learnt from the documents that aren't held out."""
+    docs = read_table(spark, tables, "documents")
+    model = train_languages(docs.where(~held_out(F.col("doc_id"))))
+    return identify_languages(docs.select("doc_id", "text"), model, score_col="score").select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
