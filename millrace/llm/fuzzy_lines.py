@@ -4,15 +4,21 @@ Lines are compared by their character shingles, one from every character on.  Mi
 that share a band of values; the shingle sets of such lines are compared exactly; lines that are similar enough are
 linked, and of each connected group only the first line stays.
 
-Every line of a band is first compared with the band's most frequent line only, and lines that this already joins need no
-further comparison.  Where a band still holds lines of different groups, those are compared with each other.  A line's
-outline, a bitmap of its shingles, rules out most pairs before their texts are fetched: each bit in which two outlines
-differ stands for a shingle that only one of the lines has, so no similar pair is lost and a crowded band emits few pairs.
+Every line of a band is first compared with one of the band's lines only, and lines that this already joins need no
+further comparison.  Where a band still holds lines of different groups, those are compared with each other.  Before texts
+are fetched, two lines must agree in half of their signatures' values, which lines of 0.8 similarity or more fail
+about once in 2,000 times, however long they are.  So a crowded band emits few pairs.
+
+Shingles are hashed by numpy in batches of lines.  SQL functions take some ten times as long for every character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.text_sql import WORD, let
@@ -21,8 +27,8 @@ from millrace.session import scratch_path
 
 #: Rows per band and number of bands: lines of similarity 0.8 share a band with probability 0.997, of 0.85 with 0.9996.
 BAND_ROWS, BANDS = 3, 8
-#: An outline has so many times 64 bits.
-OUTLINE = 8
+SHINGLE = 5
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def normal_text(line: Column) -> Column:
@@ -30,104 +36,168 @@ def normal_text(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t\x0B\f\r]", " "))
 
 
-def line_shingles(line: Column, length: int = 5) -> Column:
-    """The shingles of a normalised line: ``length`` characters from every character on; a shorter line is one shingle."""
-    own = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))."), F.lit(1))
-    return F.when(F.char_length(line) < length, F.array(line)).otherwise(own)
-
-
 def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text_hash, place, line, text`` for each line with a word; ``text`` is normalised and ``line`` its hash."""
+    """``id, text_hash, place, line, check, text`` for each line with a word; ``text`` is normalised, ``line`` and ``check`` are its hashes."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("place", "text"))
-            .where(F.col("text").rlike(WORD)).withColumn("text", normal_text(F.col("text"))).withColumn("line", F.xxhash64("text")))
+            .where(F.col("text").rlike(WORD)).withColumn("text", normal_text(F.col("text")))
+            .select("id", "text_hash", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text"))
+
+
+def line_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, line by line, and where each line's start; a line shorter than a shingle is one."""
+    codes = np.frombuffer("".join(text + "\0" * (SHINGLE - 1) for text in texts).encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes = np.array([len(text) for text in texts])
+    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    hashes = np.zeros(max(len(codes) - SHINGLE + 1, len(texts) and 1), np.uint64)
+    for k in range(SHINGLE):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + codes[k:k + len(hashes)]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    starts = np.cumsum(counts) - counts
+    begins = np.cumsum(sizes + SHINGLE - 1) - sizes - SHINGLE + 1
+    return hashes[np.repeat(begins - starts, counts) + np.arange(counts.sum())], starts
+
+
+def signatures(texts: list[str]) -> np.ndarray:
+    """For each line, the least value of its shingles under each of the MinHash orders."""
+    orders = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    found, begin, size = [], 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size > 1 << 16 or end == len(texts):  # as much as fits a processor's cache
+            hashes, starts = line_shingles(texts[begin:end])
+            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) >> np.uint64(32) for order in orders], axis=1).astype("<u4"))
+            begin, size = end, 0
+    return np.concatenate(found) if found else np.zeros((0, len(orders)), "<u4")
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``line, n, bands, outline`` of each distinct line: how often it occurs, its bands, and the number and bitmap of its shingles."""
-    texts = lines.groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("n"))
-    shingles = (texts.select("line", "n", F.explode(line_shingles(F.col("text"))).alias("shingle"))
-                .select("line", "n", F.xxhash64("shingle").alias("shingle")))
-    # Each minimum is over the shingles in an order of its own: that of the upper or the lower half of a hash of its own.
-    hashes = [F.xxhash64("shingle", F.lit(k)).alias(f"h{k}") for k in range(BANDS * BAND_ROWS // 2)]
-    halves = [half for k in range(len(hashes)) for half in (F.col(f"h{k}"), F.shiftleft(f"h{k}", 32))]
-    least = [F.shiftright(F.min(half), 32).cast("int").alias(f"m{k}") for k, half in enumerate(halves)]
-    bit = F.expr("shiftleft(1L, cast(shingle & 63 AS int))")
-    bits = [F.bit_or(F.when(F.shiftright("shingle", 6).bitwiseAND(OUTLINE - 1) == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"o{k}") for k in range(OUTLINE)]
-    signed = shingles.select("line", "n", "shingle", *hashes).groupBy("line").agg(F.max("n").alias("n"), F.count("*").alias("size"), *least, *bits)
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
-    return signed.select("line", "n", F.array(*bands).alias("bands"), F.struct("size", *(f"o{k}" for k in range(OUTLINE))).alias("outline"))
+    """``line, signature, bands`` of each line; equal lines are signed once for each batch of rows."""
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, first = np.unique(batch["line"].to_numpy(), return_index=True)
+            values = signatures(batch["text"].take(pa.array(first)).to_pylist())
+            bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(own), 1))
+            for k in range(BAND_ROWS):
+                bands = ((bands ^ (bands >> np.uint64(31))) * _MIX) + values[:, k::BAND_ROWS]
+            ends = pa.array(np.arange(0, BANDS * len(own) + 1, BANDS), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([row.tobytes() for row in values], pa.binary()),
+                                              pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))], ["line", "signature", "bands"])
+
+    return lines.select("line", "text").mapInArrow(signed, "line long, signature binary, bands array<long>")
 
 
 def banded_lines(signed: DataFrame) -> DataFrame:
-    """``band, line, first, crowd``: the lines that share a band with others, the band's most frequent line and its size."""
-    by_band = Window.partitionBy("band")
-    return (signed.select("line", "n", F.explode("bands").alias("band"))
-            .withColumn("first", F.max(F.struct("n", "line")).over(by_band)["line"])
-            .withColumn("crowd", F.count("*").over(by_band)).where("crowd > 1").select("band", "line", "first", "crowd"))
+    """``band, line, first, crowd``: the lines that share a band with others, one of them, and their number."""
+    banded = signed.select(F.explode("bands").alias("band"), "line").distinct()
+    crowds = banded.groupBy("band").agg(F.min("line").alias("first"), F.count("*").alias("crowd")).where("crowd > 1")
+    return banded.join(crowds, "band")
+
 
+def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return 2 * (a == b).sum(axis=-1) >= BANDS * BAND_ROWS
 
-def _may_be_alike(similarity: float) -> Column:
-    """False only where the outlines ``a`` and ``b`` prove that their lines are less similar than this."""
-    differ = sum((F.bit_count(F.col(f"a.o{k}").bitwiseXOR(F.col(f"b.o{k}"))) for k in range(OUTLINE)), F.lit(0))
-    return (1 + similarity) * differ <= (1 - similarity) * (F.col("a.size") + F.col("b.size")) + 1e-6
 
+def _values(signed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signed.to_pylist()), "<u4").reshape(len(signed), -1)
 
-def _alike(similarity: float) -> Column:
-    """Whether the shingle sets of the texts ``a`` and ``b`` have at least this Jaccard similarity."""
-    def compared(a: Column, b: Column) -> Column:
-        return let(F.size(F.array_intersect(a, b)), lambda n: n >= similarity * (F.size(a) + F.size(b) - n))
 
-    own, other = (F.array_distinct(line_shingles(F.col(c))) for c in ("a", "b"))
-    return let(own, lambda a: let(other, lambda b: compared(a, b)))
+def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Those of the pairs of lines ``u, v`` whose signatures agree in half of their values."""
+    def agreed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
 
+    own = signed.select("line", "signature")
+    return pairs.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v").mapInArrow(agreed, "u long, v long")
 
-def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float, few: int) -> DataFrame:
-    """Those of the checkpointed ``pairs`` of lines ``u, v`` whose texts are similar."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct().checkpoint()
-    if wanted.count() <= few:  # hashes that fit every task
-        wanted = F.broadcast(wanted)
-    texts = lines.select("line", "text").join(wanted, "line").groupBy("line").agg(F.min("text").alias("text"))
-    return (pairs.join(texts.select(F.col("line").alias("u"), F.col("text").alias("a")), "u")
-            .join(texts.select(F.col("line").alias("v"), F.col("text").alias("b")), "v").where(_alike(similarity)).select("u", "v"))
 
+def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> DataFrame:
+    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, signature``.
 
-def similar_line_roots(lines: DataFrame, similarity: float, few: int) -> DataFrame:
+    The lines of a crowded band are dealt to parts, and each two parts are compared by themselves.
+    """
+    parts = F.ceil(F.col("crowd") / part_rows).cast("int")
+    cells = (grouped.withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "signature"))
+
+    def compared(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(rows).combine_chunks()
+        line, root = held["line"].to_numpy(), held["root"].to_numpy()
+        values = _values(held["signature"])
+        for k in range(len(line) - 1):
+            found = np.flatnonzero((root[k + 1:] != root[k]) & _agree(values[k + 1:], values[k])) + k + 1
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(line[found], line[k])), pa.array(np.maximum(line[found], line[k]))], ["u", "v"])
+
+    def within_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, cell = [], None
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)] if len(cells) else []
+            for begin, end in zip(edges, edges[1:], strict=False):
+                if held and cells[begin] != cell:
+                    yield from compared(held)
+                    held = []
+                cell = cells[begin]
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield from compared(held)
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(within_cells, "u long, v long").distinct()
+
+
+def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the checkpointed ``pairs`` of lines ``u, v`` whose shingle sets have at least this Jaccard similarity."""
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
+    texts = lines.select("line", "text").join(wanted, "line", "left_semi").dropDuplicates(["line", "text"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = np.zeros(len(batch), bool)
+            for k, (a, b) in enumerate(zip(batch["a"], batch["b"], strict=True)):
+                own, other = (np.unique(line_shingles([x.as_py()])[0]) for x in (a, b))
+                both = len(own) + len(other) - len(np.unique(np.concatenate([own, other])))
+                alike[k] = both >= similarity * (len(own) + len(other) - both)
+            yield batch.select(["u", "v"]).filter(pa.array(alike))
+
+    return (pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v").select("u", "v", "a", "b")
+            .mapInArrow(compared, "u long, v long").distinct())
+
+
+def similar_line_roots(lines: DataFrame, similarity: float) -> DataFrame:
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
-    signed = signed_lines(lines).checkpoint()
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "line-signatures")
+    signed_lines(lines).distinct().write.parquet(path, compression="zstd")
+    signed = spark.read.parquet(path)
     banded = banded_lines(signed).checkpoint()
-    outlines = signed.select("line", "outline")
-    pairs = (banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
-             .join(outlines.toDF("u", "a"), "u").join(outlines.toDF("v", "b"), "v").where(_may_be_alike(similarity)).select("u", "v").checkpoint())
-    links = similar_pairs(pairs, lines, similarity, few).checkpoint()
+    pairs = banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
+    links = similar_pairs(likely_pairs(pairs, signed).checkpoint(), lines, similarity).checkpoint()
     roots = component_roots(links).checkpoint()
     grouped = (banded.where("crowd > 2").join(roots, F.col("line") == F.col("node"), "left")
-               .select("band", "line", F.coalesce("root", "line").alias("root")))
+               .select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    apart = grouped.join(apart, "band").join(outlines, "line").checkpoint()
-    left = apart.select("band", F.col("line").alias("u"), F.col("root").alias("root_u"), F.col("outline").alias("a"))
-    right = apart.select("band", F.col("line").alias("v"), F.col("root").alias("root_v"), F.col("outline").alias("b"))
-    # Only pairs that may be similar leave the join, so it never emits all pairs of a crowded band.
-    pairs = left.join(right, (left["band"] == right["band"]) & (F.col("root_u") < F.col("root_v")) & _may_be_alike(similarity)).select("u", "v").distinct().checkpoint()
-    rest = similar_pairs(pairs, lines, similarity, few).checkpoint()
+    pairs = likely_pairs_between_groups(grouped.join(apart, "band").join(signed.select("line", "signature"), "line")).checkpoint()
+    rest = similar_pairs(pairs, lines, similarity).checkpoint()
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
-                        few: int = 4_000_000) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated and near-repeated lines taken out of the text, and a column ``removed_lines`` with the
     places of those lines in the old text, counted from 0 (null where nothing was removed).
 
     Of each group of similar lines the first stays: that of the smallest id, then of the smallest place.  Lines without a
     word are never removed.  A null text stays null.  Rows that agree in id and text count as one document and come out
-    alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.  Up to ``few`` line hashes are
-    broadcast to spare a shuffle of the lines; the result is the same without.
+    alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.
     """
     found, path = corpus_lines(docs, id_col, text_col), scratch_path(docs.sparkSession, "lines")
     found.write.parquet(path, compression="zstd")
     lines = docs.sparkSession.read.schema(found.schema).parquet(path)
-    roots = similar_line_roots(lines, similarity, few)
-    held = lines.select("id", "text_hash", "place", "line")
+    roots = similar_line_roots(lines, similarity)
+    # Different lines of one hash, a few in a very large corpus, are told apart by another and stay.
+    unclear = lines.groupBy("line").agg(F.min("check").alias("least"), F.max("check").alias("most")).where("least != most").select("line")
+    held = lines.select("id", "text_hash", "place", "line").join(unclear, "line", "left_anti")
     grouped = held.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     spot = F.struct("id", "text_hash", "place")
     firsts = grouped.groupBy("root").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
