@@ -67,13 +67,16 @@ def signatures(texts: list[str]) -> np.ndarray:
         size += len(text)
         if size > 1 << 16 or end == len(texts):  # as much as fits a processor's cache
             hashes, starts = line_shingles(texts[begin:end])
-            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) >> np.uint64(32) for order in orders], axis=1).astype("<u4"))
+            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) for order in orders], axis=1))
             begin, size = end, 0
-    return np.concatenate(found) if found else np.zeros((0, len(orders)), "<u4")
+    return np.concatenate(found) if found else np.zeros((0, len(orders)), np.uint64)
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``line, signature, bands`` of each line; equal lines are signed once for each batch of rows."""
+    """``line, signature, bands`` of each line; equal lines are signed once for each batch of rows.
+
+    A signature keeps 16 bits of each value, from its middle, where values of long lines differ as much as those of short ones.
+    """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, first = np.unique(batch["line"].to_numpy(), return_index=True)
@@ -82,17 +85,21 @@ def signed_lines(lines: DataFrame) -> DataFrame:
             for k in range(BAND_ROWS):
                 bands = ((bands ^ (bands >> np.uint64(31))) * _MIX) + values[:, k::BAND_ROWS]
             ends = pa.array(np.arange(0, BANDS * len(own) + 1, BANDS), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([row.tobytes() for row in values], pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([row.tobytes() for row in (values >> np.uint64(16)).astype("<u2")], pa.binary()),
                                               pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))], ["line", "signature", "bands"])
 
     return lines.select("line", "text").mapInArrow(signed, "line long, signature binary, bands array<long>")
 
 
-def banded_lines(signed: DataFrame) -> DataFrame:
-    """``band, line, first, crowd``: the lines that share a band with others, one of them, and their number."""
-    banded = signed.select(F.explode("bands").alias("band"), "line").distinct()
-    crowds = banded.groupBy("band").agg(F.min("line").alias("first"), F.count("*").alias("crowd")).where("crowd > 1")
-    return banded.join(crowds, "band")
+def band_crowds(signed: DataFrame) -> DataFrame:
+    """``band, first, last, crowd``: the smallest and largest line of each band with different lines, and how many it has at most."""
+    return (signed.select(F.explode("bands").alias("band"), "line").groupBy("band")
+            .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.count("*").alias("crowd")).where("first != last"))
+
+
+def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
+    """``band, line, first, crowd`` of all lines in the checkpointed ``crowds``; up to ``few`` of them are broadcast."""
+    return signed.select(F.explode("bands").alias("band"), "line").join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
 
 
 def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -100,7 +107,7 @@ def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _values(signed: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signed.to_pylist()), "<u4").reshape(len(signed), -1)
+    return np.frombuffer(b"".join(signed.to_pylist()), "<u2").reshape(len(signed), -1)
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -109,7 +116,8 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
 
-    own = signed.select("line", "signature")
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
+    own = signed.select("line", "signature").join(wanted, "line", "left_semi").distinct()
     return pairs.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v").mapInArrow(agreed, "u long, v long")
 
 
@@ -166,19 +174,22 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> Data
             .mapInArrow(compared, "u long, v long").distinct())
 
 
-def similar_line_roots(lines: DataFrame, similarity: float) -> DataFrame:
+def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000) -> DataFrame:
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
     spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "line-signatures")
-    signed_lines(lines).distinct().write.parquet(path, compression="zstd")
+    signed_lines(lines).write.parquet(path, compression="zstd")
     signed = spark.read.parquet(path)
-    banded = banded_lines(signed).checkpoint()
-    pairs = banded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v")).distinct()
+    crowds = band_crowds(signed).checkpoint()
+    crowded = crowded_lines(signed, crowds.where("crowd > 2").drop("last"), few).checkpoint()
+    pairs = (crowds.where("crowd = 2").select(F.col("first").alias("u"), F.col("last").alias("v"))
+             .unionByName(crowded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v"))).distinct().checkpoint())
     links = similar_pairs(likely_pairs(pairs, signed).checkpoint(), lines, similarity).checkpoint()
     roots = component_roots(links).checkpoint()
-    grouped = (banded.where("crowd > 2").join(roots, F.col("line") == F.col("node"), "left")
-               .select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
+    grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    pairs = likely_pairs_between_groups(grouped.join(apart, "band").join(signed.select("line", "signature"), "line")).checkpoint()
+    apart = grouped.join(apart, "band").checkpoint()
+    own = signed.select("line", "signature").join(apart.select("line").distinct(), "line", "left_semi").distinct()
+    pairs = likely_pairs_between_groups(apart.join(own, "line")).checkpoint()
     rest = similar_pairs(pairs, lines, similarity).checkpoint()
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
@@ -195,13 +206,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     found.write.parquet(path, compression="zstd")
     lines = docs.sparkSession.read.schema(found.schema).parquet(path)
     roots = similar_line_roots(lines, similarity)
-    # Different lines of one hash, a few in a very large corpus, are told apart by another and stay.
-    unclear = lines.groupBy("line").agg(F.min("check").alias("least"), F.max("check").alias("most")).where("least != most").select("line")
-    held = lines.select("id", "text_hash", "place", "line").join(unclear, "line", "left_anti")
+    held = lines.select("id", "text_hash", "place", "line", "check")
     grouped = held.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     spot = F.struct("id", "text_hash", "place")
-    firsts = grouped.groupBy("root").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    removed = (grouped.join(firsts, "root").where(spot != F.col("first")).groupBy("id", "text_hash")
+    firsts = (grouped.groupBy("root").agg(F.min(F.struct("id", "text_hash", "place", "line", "check")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    is_first = spot == F.struct("first.id", "first.text_hash", "first.place")
+    # Different lines may share a hash, if rarely; another one tells them apart.
+    differs = (F.col("line") == F.col("first.line")) & (F.col("check") != F.col("first.check"))
+    removed = (grouped.join(firsts, "root").where(~is_first & ~differs).groupBy("id", "text_hash")
                .agg(F.sort_array(F.collect_set("place")).alias("removed_lines")).select(F.struct("*").alias("removed")))
     text = F.col(text_col)
     same = text.isNotNull() & F.col(id_col).eqNullSafe(F.col("removed.id")) & (F.xxhash64(text) == F.col("removed.text_hash"))
