@@ -98,7 +98,7 @@ def band_crowds(signed: DataFrame) -> DataFrame:
 
 
 def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
-    """``band, line, first, crowd`` of all lines in the checkpointed ``crowds``; up to ``few`` of them are broadcast."""
+    """``band, line, first, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
     return signed.select(F.explode("bands").alias("band"), "line").join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
 
 
@@ -157,7 +157,7 @@ def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> D
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the checkpointed ``pairs`` of lines ``u, v`` whose shingle sets have at least this Jaccard similarity."""
+    """Those of the stored ``pairs`` of lines ``u, v`` whose shingle sets have at least this Jaccard similarity."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
     texts = lines.select("line", "text").join(wanted, "line", "left_semi").dropDuplicates(["line", "text"])
 
@@ -174,22 +174,27 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> Data
             .mapInArrow(compared, "u long, v long").distinct())
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written below the session's checkpoint folder and read from there; smaller than a checkpoint of it."""
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000) -> DataFrame:
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
-    spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "line-signatures")
-    signed_lines(lines).write.parquet(path, compression="zstd")
-    signed = spark.read.parquet(path)
-    crowds = band_crowds(signed).checkpoint()
-    crowded = crowded_lines(signed, crowds.where("crowd > 2").drop("last"), few).checkpoint()
+    signed = stored(signed_lines(lines), "line-signatures")
+    crowds = stored(band_crowds(signed), "line-bands")
+    crowded = stored(crowded_lines(signed, crowds.where("crowd > 2").drop("last"), few), "crowded-lines")
     pairs = (crowds.where("crowd = 2").select(F.col("first").alias("u"), F.col("last").alias("v"))
-             .unionByName(crowded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v"))).distinct().checkpoint())
-    links = similar_pairs(likely_pairs(pairs, signed).checkpoint(), lines, similarity).checkpoint()
+             .unionByName(crowded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v"))).distinct())
+    links = similar_pairs(stored(likely_pairs(stored(pairs, "banded-pairs"), signed), "likely-pairs"), lines, similarity).checkpoint()
     roots = component_roots(links).checkpoint()
     grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    apart = grouped.join(apart, "band").checkpoint()
+    apart = stored(grouped.join(apart, "band"), "lines-apart")
     own = signed.select("line", "signature").join(apart.select("line").distinct(), "line", "left_semi").distinct()
-    pairs = likely_pairs_between_groups(apart.join(own, "line")).checkpoint()
+    pairs = stored(likely_pairs_between_groups(apart.join(own, "line")), "pairs-between-groups")
     rest = similar_pairs(pairs, lines, similarity).checkpoint()
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
@@ -202,9 +207,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     word are never removed.  A null text stays null.  Rows that agree in id and text count as one document and come out
     alike.  Other columns are kept as they are; one named ``removed_lines`` is replaced.
     """
-    found, path = corpus_lines(docs, id_col, text_col), scratch_path(docs.sparkSession, "lines")
-    found.write.parquet(path, compression="zstd")
-    lines = docs.sparkSession.read.schema(found.schema).parquet(path)
+    lines = stored(corpus_lines(docs, id_col, text_col), "lines")
     roots = similar_line_roots(lines, similarity)
     held = lines.select("id", "text_hash", "place", "line", "check")
     grouped = held.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
