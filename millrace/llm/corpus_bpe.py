@@ -32,6 +32,12 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(maxsize=1)
+def token_bytes(rank_file: str) -> dict[int, bytes]:
+    """The bytes that each id of a rank file stands for."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers; equal bytes of neighbours lie together."""
     return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
@@ -139,22 +145,30 @@ def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_pylist([row], encoded_schema)
 
     def reassembled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, ids_of = None, {}
+        texts, numbers, sizes, flat = None, [], [], []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["word_ids"] is None:
                     texts = row
-                    continue
-                flat, ends = _unpack(row["word_ids"]).tobytes(), 4 * np.cumsum(_unpack(row["sizes"]), dtype=np.int64)
-                ids_of |= {n: flat[a:b] for n, a, b in zip(_unpack(row["numbers"]).tolist(), [0, *ends.tolist()], ends.tolist(), strict=False)}
-        numbers, at = _unpack(texts["numbers"]), 0
+                else:
+                    for held, packed in ((numbers, "numbers"), (sizes, "sizes"), (flat, "word_ids")):
+                        held.append(_unpack(row[packed]))
+        # The ids of all words one after another, and where those of each word start.
+        flat = np.concatenate([*flat, np.zeros(0, np.uint32)])
+        starts, counts = np.zeros((2, sum(map(len, numbers))), np.int64)
+        if len(counts):
+            own, sizes = np.concatenate(numbers), np.concatenate(sizes)
+            starts[own], counts[own] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+        words, at = _unpack(texts["numbers"]), 0
         doc_ids, sizes = texts["doc_ids"], _unpack(texts["sizes"]).tolist()
-        for k in range(0, len(doc_ids), 1_000):
+        for k in range(0, len(doc_ids), 100):
             ids = []
-            for size in sizes[k:k + 1_000]:
-                ids.append(b"".join(map(ids_of.__getitem__, numbers[at:at + size].tolist())))
-                at += size
-            yield pa.RecordBatch.from_pydict({"id": doc_ids[k:k + 1_000], "n_tokens": [len(x) // 4 for x in ids], "ids": ids}, result_schema)
+            for size in sizes[k:k + 100]:
+                own = words[at:at + size]
+                n_ids, at = counts[own], at + size
+                ends = np.cumsum(n_ids)
+                ids.append(flat[np.repeat(starts[own] - ends + n_ids, n_ids) + np.arange(n_ids.sum())].astype("<u4").tobytes())
+            yield pa.RecordBatch.from_pydict({"id": doc_ids[k:k + 100], "n_tokens": [len(x) // 4 for x in ids], "ids": ids}, result_schema)
 
     result_type = f"id {id_type}, n_tokens long, ids binary"
     result_schema = _arrow_schema(spark, result_type)
@@ -177,7 +191,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """
     @F.pandas_udf("binary")
     def decoded(ids):
-        tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+        tokens = token_bytes(rank_file)
         return ids.map(lambda x: b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())))
 
     return encoded.withColumn("decoded", decoded("ids"))
