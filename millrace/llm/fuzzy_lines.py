@@ -7,7 +7,7 @@ linked, and of each connected group only the first line stays.
 Every line of a band is first compared with one of the band's lines only, and lines that this already joins need no
 further comparison.  Where a band still holds lines of different groups, those are compared with each other.  Before texts
 are fetched, two lines must agree in half of their signatures' values, which lines of 0.8 similarity or more fail
-about once in 2,000 times, however long they are.  So a crowded band emits few pairs.
+about once in 100,000 times, however long they are.  So a crowded band emits few pairs.
 
 Shingles are hashed by numpy in batches of lines.  SQL functions take some ten times as long for every character.
 """
@@ -25,8 +25,9 @@ from millrace.llm.text_sql import WORD, let
 from millrace.operators.components import component_roots
 from millrace.session import scratch_path
 
-#: Rows per band and number of bands: lines of similarity 0.8 share a band with probability 0.997, of 0.85 with 0.9996.
-BAND_ROWS, BANDS = 3, 8
+#: Rows per band and number of bands: lines of similarity 0.8 share a band with probability 0.997, of 0.85 with 0.9998, of 0.1
+#: with 0.001.  A band's values have 16 bits each, so four of them are one long.
+BAND_ROWS, BANDS = 4, 11
 SHINGLE = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,54 +61,55 @@ def line_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: list[str]) -> np.ndarray:
-    """For each line, the least value of its shingles under each of the MinHash orders."""
+    """For each line, 16 bits of the least value of its shingles under each of the MinHash orders.
+
+    The bits come from the middle of the values, where those of long lines differ as much as those of short ones.
+    """
     orders = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-    found, begin, size = [], 0, 0
+    found, begin, size = [np.zeros((0, len(orders)), "<u2")], 0, 0
     for end, text in enumerate(texts, 1):
         size += len(text)
         if size > 1 << 16 or end == len(texts):  # as much as fits a processor's cache
             hashes, starts = line_shingles(texts[begin:end])
-            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) for order in orders], axis=1))
+            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) >> np.uint64(16) for order in orders], axis=1).astype("<u2"))
             begin, size = end, 0
-    return np.concatenate(found) if found else np.zeros((0, len(orders)), np.uint64)
+    return np.concatenate(found)
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``line, signature, bands`` of each line; equal lines are signed once for each batch of rows.
-
-    A signature keeps 16 bits of each value, from its middle, where values of long lines differ as much as those of short ones.
-    """
+    """``line, bands`` of each line: its signature, one number for each band; equal lines are signed once for each batch of rows."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, first = np.unique(batch["line"].to_numpy(), return_index=True)
             values = signatures(batch["text"].take(pa.array(first)).to_pylist())
-            bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(own), 1))
-            for k in range(BAND_ROWS):
-                bands = ((bands ^ (bands >> np.uint64(31))) * _MIX) + values[:, k::BAND_ROWS]
             ends = pa.array(np.arange(0, BANDS * len(own) + 1, BANDS), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([row.tobytes() for row in (values >> np.uint64(16)).astype("<u2")], pa.binary()),
-                                              pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))], ["line", "signature", "bands"])
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.ListArray.from_arrays(ends, pa.array(values.view("<i8").ravel()))], ["line", "bands"])
+
+    return lines.select("line", "text").mapInArrow(signed, "line long, bands array<long>")
+
 
-    return lines.select("line", "text").mapInArrow(signed, "line long, signature binary, bands array<long>")
+def line_bands(signed: DataFrame) -> DataFrame:
+    """``band, line`` for each band of each line."""
+    return signed.select("line", F.posexplode("bands").alias("k", "value")).select(F.xxhash64("k", "value").alias("band"), "line")
 
 
 def band_crowds(signed: DataFrame) -> DataFrame:
     """``band, first, last, crowd``: the smallest and largest line of each band with different lines, and how many it has at most."""
-    return (signed.select(F.explode("bands").alias("band"), "line").groupBy("band")
+    return (line_bands(signed).groupBy("band")
             .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.count("*").alias("crowd")).where("first != last"))
 
 
 def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
     """``band, line, first, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
-    return signed.select(F.explode("bands").alias("band"), "line").join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
+    return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
 
 
 def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 * (a == b).sum(axis=-1) >= BANDS * BAND_ROWS
 
 
-def _values(signed: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signed.to_pylist()), "<u2").reshape(len(signed), -1)
+def _values(bands: pa.ListArray) -> np.ndarray:
+    return np.ascontiguousarray(bands.flatten().to_numpy()).view("<u2").reshape(len(bands), -1)
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -117,23 +119,23 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
 
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
-    own = signed.select("line", "signature").join(wanted, "line", "left_semi").distinct()
+    own = signed.join(wanted, "line", "left_semi").distinct()
     return pairs.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v").mapInArrow(agreed, "u long, v long")
 
 
 def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> DataFrame:
-    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, signature``.
+    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, bands``.
 
     The lines of a crowded band are dealt to parts, and each two parts are compared by themselves.
     """
     parts = F.ceil(F.col("crowd") / part_rows).cast("int")
     cells = (grouped.withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "signature"))
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "bands"))
 
     def compared(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(rows).combine_chunks()
         line, root = held["line"].to_numpy(), held["root"].to_numpy()
-        values = _values(held["signature"])
+        values = _values(held["bands"].combine_chunks())
         for k in range(len(line) - 1):
             found = np.flatnonzero((root[k + 1:] != root[k]) & _agree(values[k + 1:], values[k])) + k + 1
             if len(found):
@@ -193,7 +195,7 @@ def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000)
     grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
     apart = stored(grouped.join(apart, "band"), "lines-apart")
-    own = signed.select("line", "signature").join(apart.select("line").distinct(), "line", "left_semi").distinct()
+    own = signed.join(apart.select("line").distinct(), "line", "left_semi").distinct()
     pairs = stored(likely_pairs_between_groups(apart.join(own, "line")), "pairs-between-groups")
     rest = similar_pairs(pairs, lines, similarity).checkpoint()
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))

@@ -26,11 +26,11 @@ def sentence(seed, n=30):
 
 def components(values, linked):
     roots = list(range(len(values)))
-    for _ in values:
-        for i, x in enumerate(values):
-            for j, y in enumerate(values):
-                if linked(x, y):
-                    roots[i] = roots[j] = min(roots[i], roots[j])
+    links, before = [(i, j) for i, x in enumerate(values) for j, y in enumerate(values) if linked(x, y)], None
+    while roots != before:
+        before = list(roots)
+        for i, j in links:
+            roots[i] = roots[j] = min(roots[i], roots[j])
     return roots
 
 
@@ -89,10 +89,27 @@ def test_short_similar_lines_share_a_band(spark):
         text = "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=22))
         texts += [text, text + "".join(made.choices("0123456789", k=4))]
     lines = spark.createDataFrame(list(enumerate(texts)), "line bigint, text string")
-    bands = {r.line: set(r.bands) for r in signed_lines(lines).collect()}
+    bands = {r.line: set(enumerate(r.bands)) for r in signed_lines(lines).collect()}
     assert sum(bool(bands[k] & bands[k + 1]) for k in range(0, 3_000, 2)) >= 0.99 * 1_500
 
 
+def test_lines_match_brute_force(spark):
+    made, lines = random.Random(21), []
+    for k in range(120):  # each with a few variants, from equal to clearly different; every tenth is very long
+        words = sentence(100 + k, 500 if k % 10 == 0 else made.randint(4, 25)).split()
+        for n_changed in (0, 1, 1, 2, len(words) // 3):
+            changed = list(words)
+            for at in made.sample(range(len(words)), min(n_changed, len(words))):
+                changed[at] = "".join(made.choices("klmnopqrst", k=4))
+            lines.append(" ".join(changed))
+    made.shuffle(lines)
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in lines]
+    roots = components(range(len(lines)), lambda i, j: i < j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
+    kept = {r.doc_id for r in drop_repeated_lines(table(spark, enumerate(lines))).where("text != ''").collect()}
+    first = {i for i, root in enumerate(roots) if i == root}
+    assert first <= kept and len(kept - first) <= 0.01 * len(lines)
+
+
 def test_suffix_order():
     made = np.random.default_rng(1)
     for n in (1, 2, 40, 700):
