@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import records as ops
+from millrace.session import scratch_path
 from millrace.sinks.guards import refuse_overlaps
 from millrace.sinks.documents import export_documents
+from millrace.sinks.index_writer import Index
 from millrace.sources.files import numbered_lines
 from millrace.sources.tables import read_table
 
@@ -79,26 +81,31 @@ def doc_field_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_export_job(spark: SparkSession, input_path: str, resource: str,
                         nodes: str | None = None, bulk_path: str | None = None,
                         quarantine: str | None = None, upsert: bool = False,
-                        mode: str = "errorifexists") -> None:
-    """Export '#'-delimited record files to a search index.
+                        mode: str = "errorifexists", index: Index | None = None) -> str:
+    """Export '#'-delimited record files to a search index, and return where the malformed lines are.
 
-    Malformed lines go to ``quarantine`` (Parquet).  Without ``upsert`` every record becomes a
-    new document; with it the record id is the document id and only each id's latest record
-    (greatest file, then greatest line number within it) is loaded, so reruns and restarted tasks
-    replace documents instead of duplicating them.
+    Malformed lines are always kept, with their files and line numbers, as Parquet in ``quarantine``:
+    by default a folder beside ``bulk_path``, or a new one below the session's checkpoint folder
+    if there are no bulk files.
+
+    Without ``upsert`` every record becomes a document of its own, known by its file and line.  With it the record id is the
+    document id and only each id's latest record (greatest file, then greatest line number within it) is loaded.  Either
+    way, reruns and restarted tasks replace documents instead of duplicating them.
     """
+    if not (nodes or bulk_path or index):
+        raise ValueError("give index nodes, a bulk file path, or both")
+    quarantine = quarantine or (bulk_path.rstrip("/") + "-malformed" if bulk_path else scratch_path(spark, "malformed-records"))
     refuse_overlaps([bulk_path, quarantine], [input_path])
+    place = ("source_file", "line_no")
     lines = numbered_lines(spark, input_path)
-    if quarantine:
-        ops.malformed_records(lines, keep=("source_file", "line_no")).write.mode(mode).parquet(quarantine)
-    records = ops.well_formed_records(lines, keep=("source_file", "line_no"))
+    ops.malformed_records(lines, keep=place).write.mode(mode).parquet(quarantine)
+    records = ops.well_formed_records(lines, keep=place)
     if upsert:
-        docs = ops.latest_by_key(records, "id", ["source_file", "line_no"], ["name", "age", "remark"])
-        docs = docs.select(*ops.RECORD_FIELDS)
-        export_documents(docs, resource, nodes=nodes, bulk_path=bulk_path, id_col="id", mode=mode)
+        docs = ops.latest_by_key(records, "id", [*place], ["name", "age", "remark"]).select(*ops.RECORD_FIELDS)
+        export_documents(docs, resource, nodes=nodes, bulk_path=bulk_path, id_col="id", mode=mode, index=index)
     else:
-        export_documents(records.select(*ops.RECORD_FIELDS), resource, nodes=nodes,
-                         bulk_path=bulk_path, mode=mode)
+        export_documents(records, resource, nodes=nodes, bulk_path=bulk_path, mode=mode, place_cols=place, index=index)
+    return quarantine
 
 
 _SPLIT_SQL = """
