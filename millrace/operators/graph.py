@@ -124,17 +124,32 @@ def common_friend_counts(edge_df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_common")))
 
 
+def member_pairs(lists: DataFrame, list_col: str, keep: tuple[str, ...] = (), block: int = 512) -> DataFrame:
+    """``keep..., a, b``: each two members, in the list's order, of every array in ``list_col``.
+
+    The triangle of a list's pairs is cut into blocks of ``block`` by ``block`` members.  A block's row holds no other
+    members, and blocks are spread over tasks before any pair is formed, so a long list burdens no task.
+    """
+    last = F.ceil(F.size(list_col) / block).cast("int") - 1
+    rows = (lists.where(F.size(list_col) >= 2).select(*keep, list_col, F.explode(F.sequence(F.lit(0), last)).alias("_row"), last.alias("_last"))
+            .select("*", F.explode(F.sequence("_row", "_last")).alias("_column")))
+    n_tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (rows.select(*keep, "_row", "_column", *(F.slice(list_col, F.col(at) * block + 1, block).alias(side) for at, side in (("_row", "_own"), ("_column", "_others"))))
+              .repartition(n_tasks, "_row", "_column", "_own"))
+    firsts = blocks.select(*keep, (F.col("_row") == F.col("_column")).alias("_same"), "_others", F.posexplode("_own").alias("_i", "a"))
+    partners = F.when(F.col("_same"), F.slice("_others", F.col("_i") + 2, block)).otherwise(F.col("_others"))
+    return firsts.select(*keep, "a", F.explode(partners).alias("b"))
+
+
 def common_listers(parsed: DataFrame) -> DataFrame:
     """``person_a, person_b, common``: for two people named together on a line, the sorted
     owners of such lines.  Lines of one owner are not merged.
 
-    Pairs are formed within each line's sorted distinct members: the i-th member pairs with the
-    members after it, so each unordered pair appears once per line.
+    Pairs are formed within each line's sorted distinct members, so each unordered pair appears
+    once per line.
     """
     members = F.array_sort(F.array_distinct(F.array_remove(F.col("listed"), F.col("person"))))
-    per_line = parsed.select("person", members.alias("m")).where(F.size("m") >= 2)
-    firsts = per_line.select("person", "m", F.posexplode("m").alias("i", "a"))
-    pairs = firsts.select("person", "a", F.explode(F.slice("m", F.col("i") + 2, F.size("m"))).alias("b"))
+    pairs = member_pairs(parsed.select("person", members.alias("m")), "m", ("person",))
     return (pairs.groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b"))
             .agg(F.array_sort(F.collect_set("person")).alias("common")))
 

@@ -15,27 +15,35 @@ the same rows:
     For any number of patterns.  Every pattern occurring in a text starts at some position and
     has one of the patterns' lengths, so each row's candidate substrings are generated, one
     regular-expression pass per distinct pattern length, starting only where a pattern's first two
-    characters occur.  Candidates are equi-joined to the patterns (Spark broadcasts the pattern
-    side when it is small and otherwise shuffles both sides, splitting skewed keys adaptively),
-    and the matches of each row are reduced to the one with the smallest priority.  Only the
-    rows with a match travel through that final shuffle.
+    characters occur.  Candidates are equi-joined to the patterns: Spark broadcasts the pattern
+    side when it is small and otherwise shuffles both sides, splitting skewed keys adaptively.
+    Before that shuffle a bitmap of the patterns' hashes drops nearly all candidates that are no
+    pattern.  Then the matches of each row are reduced to the one with the
+    smallest priority.  Only the rows with a match travel through that final shuffle.
+
+    Where the patterns outgrow a broadcast and the rows have places of their own (``place_cols``),
+    only places travel with the candidates; the rows that may match are joined to the result last.
 
 ``auto`` picks ``inline`` when the size check passes and ``join`` otherwise.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
 
 _ROW_ID = "_match_row_id"
 _CAND = "_match_candidate"
+_TEXT_HASH = "_match_text_hash"
+#: Words of 64 bits in the bitmap of pattern hashes: 256 KB, which still drops most candidates for some million patterns.
+_WORDS = 1 << 15
 
 
 def distinct_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
@@ -66,6 +74,23 @@ class PreparedPatterns:
     inline_rows: list | None
     lengths: list[int]
     starts: list[str]
+    bitmap: DataFrame | None = None
+
+
+def hash_bitmap(values: DataFrame, value_col: str) -> DataFrame:
+    """One row ``bitmap``: an array of words in which the bit of each value's hash is set."""
+    spread = values.select(F.xxhash64(value_col).alias("h"))
+    bit = F.expr("shiftleft(1L, cast(h & 63 AS int))")
+    words = spread.groupBy(F.shiftright("h", 6).bitwiseAND(_WORDS - 1).alias("id")).agg(F.bit_or(bit).alias("bits"))
+    whole = values.sparkSession.range(0, _WORDS, 1, 1).join(words, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    return whole.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda word: word["bits"]).alias("bitmap"))
+
+
+def may_hold(bitmap: DataFrame, value: F.Column) -> F.Column:
+    """False only for values that aren't among those of the bitmap."""
+    h = F.xxhash64(value)
+    word = F.get(bitmap.scalar(), F.shiftright(h, 6).bitwiseAND(_WORDS - 1).cast("int"))
+    return F.getbit(word, h.bitwiseAND(63).cast("int")) == 1
 
 
 def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
@@ -92,12 +117,15 @@ def prepare_patterns(patterns: DataFrame, pattern_col: str, priority_col: str,
     # Pattern lengths and starts are small metadata, bounded by the longest pattern and by the
     # pairs of characters in use rather than by the number of patterns; one aggregate fetches both.
     meta = usable.agg(F.collect_set(F.length(pattern_col)).alias("lengths"),
-                      F.collect_set(F.substring(pattern_col, 1, 2)).alias("starts")).first()
+                      F.collect_set(F.substring(pattern_col, 1, 2)).alias("starts"),
+                      F.sum(F.length(pattern_col)).alias("n_chars")).first()
+    # A broadcast join looks candidates up where they are; only a shuffled one needs the bitmap.
+    bitmap = hash_bitmap(usable, pattern_col) if _outgrows_broadcast(patterns.sparkSession, meta["n_chars"] or 0) else None
     if materialize:
         checkpoint_root(patterns.sparkSession)
-        pats = pats.checkpoint()
+        pats, bitmap = pats.checkpoint(), bitmap and bitmap.checkpoint()
     return PreparedPatterns(pats, pattern_col, priority_col, tuple(payload), None,
-                            sorted(meta["lengths"]), sorted(meta["starts"]))
+                            sorted(meta["lengths"]), sorted(meta["starts"]), bitmap)
 
 
 def _char_class(chars: Iterable[str]) -> str:
@@ -125,7 +153,8 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
                     strategy: str = "auto", inline_limit: int = 64,
                     carry: Sequence[str] | None = None,
                     row_id: str | None = None,
-                    prepared: PreparedPatterns | None = None) -> DataFrame:
+                    prepared: PreparedPatterns | None = None,
+                    place_cols: Sequence[str] = ()) -> DataFrame:
     """``carry`` columns of ``texts`` (all by default) plus ``pattern_col``, ``priority_col`` and
     ``payload`` of the matching pattern with the smallest priority (the smallest text among
     patterns of equal priority).
@@ -139,7 +168,8 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
     ``texts`` comes straight from a file scan.  Input that was shuffled (for example spread over
     more partitions) must bring ids numbered before the shuffle, so a recomputed task gives every
     row the same id again.  ``prepared`` (from ``prepare_patterns``) reuses work done once for
-    many calls; ``patterns`` is then ignored.
+    many calls; ``patterns`` is then ignored.  ``place_cols`` tell where a row stands; several rows
+    may share a place.
     """
     carry = [c for c in texts.columns if c != row_id] if carry is None else list(carry)
     prepared = prepared or prepare_patterns(patterns, pattern_col, priority_col, payload,
@@ -150,9 +180,18 @@ def first_contained(texts: DataFrame, text_col: str, patterns: DataFrame, patter
         types = {f.name: f.dataType for f in prepared.table.schema.fields}
         return _inline(texts, text_col, prepared.inline_rows, pattern_col, priority_col, payload,
                        keep_unmatched, types).select(*carry, pattern_col, priority_col, *payload)
+    if prepared.bitmap and prepared.lengths and set(carry) - {*place_cols} and place_cols:
+        return _join_by_place(texts, text_col, prepared, keep_unmatched, carry, list(place_cols))
     return _join(texts, text_col, prepared, keep_unmatched, carry, row_id)
 
 
+def _outgrows_broadcast(spark: SparkSession, n_chars: int) -> bool:
+    """Whether Spark won't broadcast patterns of so many characters."""
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    size, unit = re.fullmatch(r"(-?\d+)\s*([kmgt]?)i?b?", most.strip().lower()).groups()
+    return n_chars > int(size) << 10 * " kmgt".index(unit or " ")
+
+
 def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, priority_col: str,
             payload: Sequence[str], keep_unmatched: bool, types: dict) -> DataFrame:
     pat_values = [r[pattern_col] for r in rows]
@@ -171,6 +210,32 @@ def _inline(texts: DataFrame, text_col: str, rows: list, pattern_col: str, prior
     return out if keep_unmatched else out.where(F.col(pattern_col).isNotNull())
 
 
+def _candidates(text_col: str, prepared: PreparedPatterns) -> F.Column:
+    """The distinct substrings of a text that may be patterns."""
+    per_length = [F.regexp_extract_all(F.col(text_col), F.lit(_candidate_regex(prepared.starts, n)), 1)
+                  for n in sorted(prepared.lengths)]
+    return F.array_distinct(F.concat(*per_length) if len(per_length) > 1 else per_length[0])
+
+
+def _join_by_place(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unmatched: bool,
+                   carry: list[str], place_cols: list[str]) -> DataFrame:
+    """As ``_join``, but the text stays behind while candidates are looked up.
+
+    Rows of one place and text have the same match, so a place and a hash of the text stand for them.
+    """
+    pattern_col, result_cols = prepared.pattern_col, (prepared.pattern_col, prepared.priority_col, *prepared.payload)
+    placed = texts.withColumns({_TEXT_HASH: F.xxhash64(text_col), _CAND: _candidates(text_col, prepared)})
+    place = [*place_cols, _TEXT_HASH]
+    matched = (placed.select(*place, F.explode(_CAND).alias(_CAND)).where(may_hold(prepared.bitmap, F.col(_CAND)))
+               .join(prepared.table, F.col(_CAND) == F.col(pattern_col)))
+    best = matched.groupBy(*place).agg(F.min_by(F.struct(*result_cols), F.struct(prepared.priority_col, pattern_col)).alias("_b"))
+    best = best.select(*[F.col(c).alias(f"_at_{c}") for c in place], "_b")
+    same = [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in place]
+    rows = placed if keep_unmatched else placed.where(F.size(_CAND) > 0)
+    return (rows.drop(_CAND).join(best, same, "left" if keep_unmatched else "inner")
+            .select(*carry, *[F.col("_b")[c].alias(c) for c in result_cols]))
+
+
 def _join(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unmatched: bool,
           carry: list[str], row_id: str | None) -> DataFrame:
     pats, lengths = prepared.table, prepared.lengths
@@ -184,14 +249,15 @@ def _join(texts: DataFrame, text_col: str, prepared: PreparedPatterns, keep_unma
                              F.lit(None).cast("bigint").alias(priority_col),
                              *[F.lit(None).cast("string").alias(c) for c in payload])
         return empty if keep_unmatched else empty.where(F.lit(False))
-    per_length = [F.regexp_extract_all(F.col(text_col), F.lit(_candidate_regex(prepared.starts, n)), 1)
-                  for n in sorted(lengths)]
-    cands = F.array_distinct(F.concat(*per_length)) if len(per_length) > 1 else F.array_distinct(per_length[0])
+    cands = _candidates(text_col, prepared)
     # Each row is evaluated once: with keep_unmatched, rows without candidates survive the
     # explode and rows without a matching candidate survive the left join, so the row id is
     # never recomputed for a second branch.
     explode = F.explode_outer if keep_unmatched else F.explode
     exploded = base.select("*", explode(cands).alias(_CAND))
+    if prepared.bitmap:
+        held = may_hold(prepared.bitmap, F.col(_CAND))
+        exploded = exploded.withColumn(_CAND, F.when(held, F.col(_CAND))) if keep_unmatched else exploded.where(held)
     matched = exploded.join(pats, exploded[_CAND] == pats[pattern_col],
                             "left" if keep_unmatched else "inner").drop(_CAND)
     # Matches sort by priority, then text for equal priorities; a row without any match keeps

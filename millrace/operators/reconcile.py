@@ -33,15 +33,16 @@ def wanted_keys(spark: SparkSession, raw_keys: DataFrame, charset: str = "GBK",
 def credit_lines(lines: DataFrame, keys: DataFrame, keep_uncredited: bool = False,
                  strategy: str = "auto", inline_limit: int = 64,
                  carry: list[str] | None = None, row_id: str | None = None,
-                 prepared: PreparedPatterns | None = None) -> DataFrame:
+                 prepared: PreparedPatterns | None = None, place_cols: tuple[str, ...] = ()) -> DataFrame:
     """``carry`` columns of ``lines`` (all but ``row_id`` by default) plus ``order_id`` and
     ``key_pos`` of the key each row is credited to.  ``row_id`` names a unique id column
     numbered before any shuffle of ``lines`` (see ``first_contained``); ``prepared`` comes from
-    ``prepare_keys`` when many batches are credited against the same list."""
+    ``prepare_keys`` when many batches are credited against the same list.  With ``place_cols``, which tell
+    where a line stands, the lines don't travel with a long list's candidates."""
     return first_contained(lines, "line", keys, "order_id", "key_pos",
                            keep_unmatched=keep_uncredited, strategy=strategy,
                            inline_limit=inline_limit, carry=carry, row_id=row_id,
-                           prepared=prepared)
+                           prepared=prepared, place_cols=place_cols)
 
 
 def prepare_keys(keys: DataFrame, strategy: str = "auto", inline_limit: int = 64) -> PreparedPatterns:

@@ -41,7 +41,8 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _credited(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Credited rows carrying ``cols``; the line is read for matching even when not carried."""
     return ops.credit_lines(_logs(spark, tables_dir, "line", *[c for c in cols if c != "line"]),
-                            _keys(spark, tables_dir), carry=list(cols), row_id=_ROW_ID)
+                            _keys(spark, tables_dir), carry=list(cols), row_id=_ROW_ID,
+                            place_cols=("log_file", "byte_offset") if "byte_offset" in cols else ())
 
 
 def wanted_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -205,3 +205,14 @@ def test_any_number_of_links_can_be_marked(spark):
     links = spark.range(1 << 25).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     mark = components._mark(links)
     assert mark[0] == 1 << 25 and mark != components._mark(links.withColumn("v", F.col("v") + (F.col("u") == 5).cast("int")))
+
+
+def test_pairs_of_long_lists_are_spread_over_tasks(spark):
+    short = spark.createDataFrame([(1, [f"p{i:02}" for i in range(23)]), (2, ["x", "y"]), (3, ["x"]), (4, []), (5, None)], "k int, m array<string>")
+    for block in (4, 23, 512):
+        got = sorted(tuple(r) for r in ops.member_pairs(short, "m", ("k",), block).collect())
+        assert got == sorted((r.k, a, b) for r in short.collect() for i, a in enumerate(r.m or []) for b in r.m[i + 1:])
+    long = spark.range(1).select(F.sequence(F.lit(1), F.lit(20_000)).alias("m"))
+    by_task = ops.member_pairs(long, "m").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in by_task) == 20_000 * 19_999 // 2
+    assert len(by_task) >= 6 and max(r["count"] for r in by_task) < 0.3 * 20_000 * 19_999 / 2
