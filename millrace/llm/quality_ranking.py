@@ -102,14 +102,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Qua
     """Fit a model on at most ``most`` labelled documents, those whose ids have the smallest hashes.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id, quality`` (1 good, 0 bad, null unknown).  Held-out labels
-    aren't read.  The sample's features, some numbers for each row, are fitted on the driver.
+    aren't read.  Without any labelled documents every text gets GOOD_SCORE.  The sample's features, some numbers for each
+    row, are fitted on the driver.
     """
     sample = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
     features = F.udf(text_features, "array<double>", useArrow=True)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", features("text").alias("x")).collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        nothing = np.zeros(len(text_features("")))
+        return QualityModel(nothing, nothing, 0.0)
     rows.sort(key=lambda r: (r["quality"], r["x"]))  # the same model however the rows arrive
     return fit_preferences(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
 

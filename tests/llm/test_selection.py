@@ -28,8 +28,8 @@ def test_quality_is_learnt_from_labels(spark):
     assert len(scored) == 202 and all(0 <= r.quality_score <= 1 for r in scored)
     unseen = [r for r in scored if r.held and r.doc_id < 200]
     assert unseen and all((r.quality_score >= GOOD_SCORE) == r.doc_id % 2 for r in unseen)
-    with pytest.raises(ValueError, match="no labelled"):
-        train_quality(docs.limit(0), labels)
+    unlearnt = score_quality(docs, train_quality(docs.limit(0), labels))
+    assert unlearnt.count() == 202 and unlearnt.where(F.abs(F.col("quality_score") - GOOD_SCORE) > 1e-9).isEmpty()
 
 
 def test_sources_meet_their_targets(spark):
