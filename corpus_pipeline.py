@@ -3,6 +3,10 @@
 Low-quality documents go first, then lines that repeat, then near copies of what is left.  The rest is mixed so that the
 sources get their weights, and encoded to token ids.  Every stage reads the whole result of the one before from
 storage, so a stage that fails can run again by itself.
+
+Null and empty texts are documents without words: the quality score decides whether they stay, and only one of them is left
+after near copies are dropped.  Rows without an id are kept like others.  Without any labels all documents count as good,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
