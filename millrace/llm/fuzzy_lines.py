@@ -6,8 +6,8 @@ linked, and of each connected group only the first line stays.
 
 Every line of a band is first compared with one of the band's lines only, and lines that this already joins need no
 further comparison.  Where a band still holds lines of different groups, those are compared with each other.  Before texts
-are fetched, two lines must agree in half of their signatures' values, which lines of 0.8 similarity or more fail
-about once in 100,000 times, however long they are.  So a crowded band emits few pairs.
+are fetched, two lines must agree in 0.6 of their signatures' values, which lines of 0.8 similarity or more fail
+about once in 800 times, however long they are.  So a crowded band emits few pairs.
 
 Shingles are hashed by numpy in batches of lines.  SQL functions take some ten times as long for every character.
 """
@@ -105,7 +105,7 @@ def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
 
 
 def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return 2 * (a == b).sum(axis=-1) >= BANDS * BAND_ROWS
+    return (a == b).sum(axis=-1) >= 0.6 * BANDS * BAND_ROWS
 
 
 def _values(bands: pa.ListArray) -> np.ndarray:
@@ -113,7 +113,7 @@ def _values(bands: pa.ListArray) -> np.ndarray:
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Those of the pairs of lines ``u, v`` whose signatures agree in half of their values."""
+    """Those of the pairs of lines ``u, v`` whose signatures agree in 0.6 of their values."""
     def agreed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
