@@ -63,15 +63,17 @@ def line_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def signatures(texts: list[str]) -> np.ndarray:
     """For each line, 16 bits of the least value of its shingles under each of the MinHash orders.
 
-    The bits come from the middle of the values, where those of long lines differ as much as those of short ones.
+    Values have 32 bits, which processors multiply and compare several at a time.  The lower half is kept: it differs as much
+    among long lines as among short ones.
     """
-    orders = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    orders = np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
     found, begin, size = [np.zeros((0, len(orders)), "<u2")], 0, 0
     for end, text in enumerate(texts, 1):
         size += len(text)
         if size > 1 << 16 or end == len(texts):  # as much as fits a processor's cache
             hashes, starts = line_shingles(texts[begin:end])
-            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) >> np.uint64(16) for order in orders], axis=1).astype("<u2"))
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) for order in orders], axis=1).astype("<u2"))
             begin, size = end, 0
     return np.concatenate(found)
 
@@ -134,30 +136,56 @@ def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> D
 
     def compared(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(rows).combine_chunks()
-        line, root = held["line"].to_numpy(), held["root"].to_numpy()
+        cell, line, root = (held[name].to_numpy() for name in ("cell", "line", "root"))
         values = _values(held["bands"].combine_chunks())
-        for k in range(len(line) - 1):
-            found = np.flatnonzero((root[k + 1:] != root[k]) & _agree(values[k + 1:], values[k])) + k + 1
-            if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(line[found], line[k])), pa.array(np.maximum(line[found], line[k]))], ["u", "v"])
+        near = np.arange(len(cell))
+        for step in range(1, len(cell)):  # each row with the one so many rows further on, while that is in its cell
+            near = near[near < len(cell) - step]
+            near = near[cell[near] == cell[near + step]]
+            if not len(near):
+                break
+            apart = near[root[near] != root[near + step]]
+            apart = apart[_agree(values[apart], values[apart + step])]
+            u, v = line[apart], line[apart + step]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v))], ["u", "v"])
 
     def within_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, cell = [], None
-        for batch in batches:
+        held = []
+        for batch in filter(len, batches):
             cells = batch["cell"].to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)] if len(cells) else []
-            for begin, end in zip(edges, edges[1:], strict=False):
-                if held and cells[begin] != cell:
-                    yield from compared(held)
-                    held = []
-                cell = cells[begin]
-                held.append(batch.slice(begin, end - begin))
+            last = int(np.searchsorted(cells, cells[-1]))  # the last cell may go on in the next batch
+            if last or (held and held[-1]["cell"][-1].as_py() != cells[0]):
+                yield from compared([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
         if held:
             yield from compared(held)
 
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(within_cells, "u long, v long").distinct()
 
 
+def alike(a: list[str], b: list[str], similarity: float) -> np.ndarray:
+    """For each pair of texts, whether their sets of shingles have at least this Jaccard similarity."""
+    def own(texts: list[str]) -> np.ndarray:  # the distinct shingles of each text, as 12 bits of its number and 52 of the hash
+        hashes, starts = line_shingles(texts)
+        number = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts, append=len(hashes)))
+        return np.unique(number << np.uint64(52) | hashes >> np.uint64(12))
+
+    def count(keys: np.ndarray) -> np.ndarray:
+        return np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=end - begin)
+
+    found, begin, size = [np.zeros(0, bool)], 0, 0
+    for end in range(1, len(a) + 1):
+        size += len(a[end - 1]) + len(b[end - 1])
+        if size > 1 << 17 or end - begin == 1 << 12 or end == len(a):
+            left, right = own(a[begin:end]), own(b[begin:end])
+            every = np.sort(np.concatenate([left, right]))
+            both = count(every[1:][every[1:] == every[:-1]])
+            found.append(both >= similarity * (count(left) + count(right) - both))
+            begin, size = end, 0
+    return np.concatenate(found)
+
+
 def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Those of the stored ``pairs`` of lines ``u, v`` whose shingle sets have at least this Jaccard similarity."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
@@ -165,22 +193,25 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> Data
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = np.zeros(len(batch), bool)
-            for k, (a, b) in enumerate(zip(batch["a"], batch["b"], strict=True)):
-                own, other = (np.unique(line_shingles([x.as_py()])[0]) for x in (a, b))
-                both = len(own) + len(other) - len(np.unique(np.concatenate([own, other])))
-                alike[k] = both >= similarity * (len(own) + len(other) - both)
-            yield batch.select(["u", "v"]).filter(pa.array(alike))
+            yield batch.select(["u", "v"]).filter(pa.array(alike(batch["a"].to_pylist(), batch["b"].to_pylist(), similarity)))
 
     return (pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v").select("u", "v", "a", "b")
             .mapInArrow(compared, "u long, v long").distinct())
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """The table, written below the session's checkpoint folder and read from there; smaller than a checkpoint of it."""
-    path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path, compression="zstd")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """The table, written below the session's checkpoint folder and read from there; smaller than a checkpoint of it.
+
+    What was shuffled to make it is deleted once it is written, not only when Spark's driver next collects garbage.
+    """
+    spark, clean = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = scratch_path(spark, purpose), spark.conf.get(clean)
+    spark.conf.set(clean, "true")
+    try:
+        table.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(clean, before)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000) -> DataFrame:
