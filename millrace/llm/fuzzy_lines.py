@@ -29,7 +29,7 @@ from millrace.session import scratch_path
 #: with 0.001.  A band's values have 16 bits each, so four of them are one long.
 BAND_ROWS, BANDS = 4, 11
 SHINGLE = 5
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def normal_text(line: Column) -> Column:
@@ -48,16 +48,19 @@ def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def line_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, line by line, and where each line's start; a line shorter than a shingle is one."""
     codes = np.frombuffer("".join(text + "\0" * (SHINGLE - 1) for text in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    sizes = np.array([len(text) for text in texts])
+    sizes = np.array([len(text) for text in texts], np.int64)
     counts = np.maximum(sizes - SHINGLE + 1, 1)
-    hashes = np.zeros(max(len(codes) - SHINGLE + 1, len(texts) and 1), np.uint64)
-    for k in range(SHINGLE):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + codes[k:k + len(hashes)]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    if not texts:
+        return np.zeros(0, np.uint64), np.cumsum(counts) - counts
+    codes = codes.astype(np.uint64)
+    hashes = np.zeros(len(codes), np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        hashes[:len(codes) - k] += codes[k:] * factor
     hashes ^= hashes >> np.uint64(32)
-    starts = np.cumsum(counts) - counts
-    begins = np.cumsum(sizes + SHINGLE - 1) - sizes - SHINGLE + 1
-    return hashes[np.repeat(begins - starts, counts) + np.arange(counts.sum())], starts
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    inside = np.repeat(np.tile([True, False], len(texts)), np.stack([counts, sizes + SHINGLE - 1 - counts], axis=1).ravel())
+    return hashes[inside], np.cumsum(counts) - counts
 
 
 def signatures(texts: list[str]) -> np.ndarray:
@@ -169,7 +172,8 @@ def alike(a: list[str], b: list[str], similarity: float) -> np.ndarray:
     def own(texts: list[str]) -> np.ndarray:  # the distinct shingles of each text, as 12 bits of its number and 52 of the hash
         hashes, starts = line_shingles(texts)
         number = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts, append=len(hashes)))
-        return np.unique(number << np.uint64(52) | hashes >> np.uint64(12))
+        keys = np.sort(number << np.uint64(52) | hashes >> np.uint64(12))
+        return keys[np.append(True, keys[1:] != keys[:-1])]
 
     def count(keys: np.ndarray) -> np.ndarray:
         return np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=end - begin)
@@ -250,8 +254,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     is_first = spot == F.struct("first.id", "first.text_hash", "first.place")
     # Different lines may share a hash, if rarely; another one tells them apart.
     differs = (F.col("line") == F.col("first.line")) & (F.col("check") != F.col("first.check"))
-    removed = (grouped.join(firsts, "root").where(~is_first & ~differs).groupBy("id", "text_hash")
-               .agg(F.sort_array(F.collect_set("place")).alias("removed_lines")).select(F.struct("*").alias("removed")))
+    removed = stored(grouped.join(firsts, "root").where(~is_first & ~differs).groupBy("id", "text_hash")
+                     .agg(F.sort_array(F.collect_set("place")).alias("removed_lines")).select(F.struct("*").alias("removed")), "removed-lines")
+    if (removed.agg(F.sum(F.size("removed.removed_lines") + 6)).first()[0] or 0) <= 4_000_000:  # numbers, so 32 MB
+        removed = F.broadcast(removed)
     text = F.col(text_col)
     same = text.isNotNull() & F.col(id_col).eqNullSafe(F.col("removed.id")) & (F.xxhash64(text) == F.col("removed.text_hash"))
     left = let(F.split(text, "\n", -1), lambda own: F.array_join(F.transform(
