@@ -109,12 +109,23 @@ def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
     return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
 
 
+def short_signatures(signed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, values`` of the wanted lines: the lower byte of each of a signature's values, eight of them in a long.
+
+    That is enough to count how many values two lines share, and half as much to shuffle.
+    """
+    low = [F.get("bands", F.lit(k)).bitwiseAND(F.lit(0x00FF00FF00FF00FF)) for k in range(BANDS)]
+    packed = [one.bitwiseOR(F.shiftleft(other, 8)) for one, other in zip(low[::2], [*low[1::2], *[F.lit(0).cast("long")] * (BANDS % 2)], strict=True)]
+    return signed.join(wanted.distinct(), "line", "left_semi").select("line", F.array(*packed).alias("values")).distinct()
+
+
 def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a == b).sum(axis=-1) >= 0.6 * BANDS * BAND_ROWS
+    empty = a.shape[-1] - BANDS * BAND_ROWS  # bytes that hold no value
+    return (a == b).sum(axis=-1) - empty >= 0.6 * BANDS * BAND_ROWS
 
 
-def _values(bands: pa.ListArray) -> np.ndarray:
-    return np.ascontiguousarray(bands.flatten().to_numpy()).view("<u2").reshape(len(bands), -1)
+def _values(packed: pa.ListArray) -> np.ndarray:
+    return np.ascontiguousarray(packed.flatten().to_numpy()).view(np.uint8).reshape(len(packed), 8 * -(-BANDS // 2))
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -123,24 +134,23 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
 
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
-    own = signed.join(wanted, "line", "left_semi").distinct()
+    own = short_signatures(signed, pairs.select(F.explode(F.array("u", "v")).alias("line")))
     return pairs.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v").mapInArrow(agreed, "u long, v long")
 
 
 def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> DataFrame:
-    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, bands``.
+    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, values``.
 
     The lines of a crowded band are dealt to parts, and each two parts are compared by themselves.
     """
     parts = F.ceil(F.col("crowd") / part_rows).cast("int")
     cells = (grouped.withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "bands"))
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "values"))
 
     def compared(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(rows).combine_chunks()
         cell, line, root = (held[name].to_numpy() for name in ("cell", "line", "root"))
-        values = _values(held["bands"].combine_chunks())
+        values = _values(held["values"].combine_chunks())
         near = np.arange(len(cell))
         for step in range(1, len(cell)):  # each row with the one so many rows further on, while that is in its cell
             near = near[near < len(cell) - step]
@@ -225,14 +235,14 @@ def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000)
     crowded = stored(crowded_lines(signed, crowds.where("crowd > 2").drop("last"), few), "crowded-lines")
     pairs = (crowds.where("crowd = 2").select(F.col("first").alias("u"), F.col("last").alias("v"))
              .unionByName(crowded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v"))).distinct())
-    links = similar_pairs(stored(likely_pairs(stored(pairs, "banded-pairs"), signed), "likely-pairs"), lines, similarity).checkpoint()
+    links = stored(similar_pairs(stored(likely_pairs(stored(pairs, "banded-pairs"), signed), "likely-pairs"), lines, similarity), "similar-lines")
     roots = component_roots(links).checkpoint()
     grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
     apart = stored(grouped.join(apart, "band"), "lines-apart")
-    own = signed.join(apart.select("line").distinct(), "line", "left_semi").distinct()
+    own = short_signatures(signed, apart.select("line"))
     pairs = stored(likely_pairs_between_groups(apart.join(own, "line")), "pairs-between-groups")
-    rest = similar_pairs(pairs, lines, similarity).checkpoint()
+    rest = stored(similar_pairs(pairs, lines, similarity), "similar-lines")
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 
