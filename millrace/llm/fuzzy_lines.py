@@ -4,20 +4,19 @@ Lines are compared by their character shingles, one from every character on.  Mi
 that share a band of values; the shingle sets of such lines are compared exactly; lines that are similar enough are
 linked, and of each connected group only the first line stays.
 
-Every line of a band is first compared with one of the band's lines only, and lines that this already joins need no
-further comparison.  Where a band still holds lines of different groups, those are compared with each other.  Before texts
-are fetched, two lines must agree in 0.6 of their signatures' values, which lines of 0.8 similarity or more fail
-about once in 800 times, however long they are.  So a crowded band emits few pairs.
+Signatures of long lines are taken from the shingles at the starts of their words, which are longer and so much rarer.  A line
+of few different words, such as a web address or a text written without spaces, is signed by the shingles at all its characters.
+Lines in between are signed both ways, so that similar lines always have a kind of signature in common.
 
-Shingles are hashed by numpy in batches of lines.  SQL functions take some ten times as long for every character.
+Every line is first compared with the likeliest of the lines that come first in its bands.  Where a band still holds lines of
+different groups, those are compared with each other.  Before texts are fetched, an outline of the signatures rules out most
+lines that aren't similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import random
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +25,21 @@ from millrace.operators.components import component_roots
 from millrace.session import scratch_path
 
 #: Rows per band and number of bands: lines of similarity 0.8 share a band with probability 0.997, of 0.85 with 0.9998, of 0.1
-#: with 0.001.  A band's values have 16 bits each, so four of them are one long.
+#: with 0.001.
 BAND_ROWS, BANDS = 4, 11
-SHINGLE = 5
-_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Lines of up to ``FEW_WORDS[1]`` different words are signed by all characters, those of ``FEW_WORDS[0]`` and more by words.
+FEW_WORDS = 12, 20
+#: Four bits of each value of a signature are kept as an outline.  Those of similar lines differ in so many values at most.
+OUTLINE_VALUES = 20
+SHINGLES, WORD_STARTS = r"(?s)(?=(.{5}))", r"(?s)(?=(.{8}))[^ ]+"
 
 
 def normal_text(line: Column) -> Column:
     """Lower case, with one space for each run of white space and none at the ends."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t\x0B\f\r]", " "))
+    uneven = line.contains("  ")
+    for space in "\t\x0B\f\r":
+        uneven |= line.contains(space)
+    return F.trim(F.lower(F.when(uneven, F.regexp_replace(line, r"\s{2,}|[\t\x0B\f\r]", " ")).otherwise(line)))
 
 
 def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -45,172 +50,93 @@ def corpus_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select("id", "text_hash", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text"))
 
 
-def line_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles, line by line, and where each line's start; a line shorter than a shingle is one."""
-    codes = np.frombuffer("".join(text + "\0" * (SHINGLE - 1) for text in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    sizes = np.array([len(text) for text in texts], np.int64)
-    counts = np.maximum(sizes - SHINGLE + 1, 1)
-    if not texts:
-        return np.zeros(0, np.uint64), np.cumsum(counts) - counts
-    codes = codes.astype(np.uint64)
-    hashes = np.zeros(len(codes), np.uint64)
-    for k, factor in enumerate(_FACTORS):
-        hashes[:len(codes) - k] += codes[k:] * factor
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
-    inside = np.repeat(np.tile([True, False], len(texts)), np.stack([counts, sizes + SHINGLE - 1 - counts], axis=1).ravel())
-    return hashes[inside], np.cumsum(counts) - counts
-
-
-def signatures(texts: list[str]) -> np.ndarray:
-    """For each line, 16 bits of the least value of its shingles under each of the MinHash orders.
-
-    Values have 32 bits, which processors multiply and compare several at a time.  The lower half is kept: it differs as much
-    among long lines as among short ones.
-    """
-    orders = np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    found, begin, size = [np.zeros((0, len(orders)), "<u2")], 0, 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size > 1 << 16 or end == len(texts):  # as much as fits a processor's cache
-            hashes, starts = line_shingles(texts[begin:end])
-            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-            found.append(np.stack([np.minimum.reduceat(hashes * order, starts) for order in orders], axis=1).astype("<u2"))
-            begin, size = end, 0
-    return np.concatenate(found)
+def shingles(text: Column) -> Column:
+    """The 5 characters from each place of a text on; a shorter text is one shingle."""
+    return F.when(F.char_length(text) < 5, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(SHINGLES), F.lit(1)))
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``line, bands`` of each line: its signature, one number for each band; equal lines are signed once for each batch of rows."""
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, first = np.unique(batch["line"].to_numpy(), return_index=True)
-            values = signatures(batch["text"].take(pa.array(first)).to_pylist())
-            ends = pa.array(np.arange(0, BANDS * len(own) + 1, BANDS), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.ListArray.from_arrays(ends, pa.array(values.view("<i8").ravel()))], ["line", "bands"])
+    """``line, bands, outline`` of each line: one number for each band of its signature, and four bits for each value.
 
-    return lines.select("line", "text").mapInArrow(signed, "line long, bands array<long>")
+    Lines that are signed both ways have two rows.
+    """
+    made = random.Random(11)
+    orders = [made.randrange(-1 << 31, 1 << 31) for _ in range(BANDS * BAND_ROWS)]
+    words = F.regexp_extract_all("text", F.lit(WORD_STARTS), F.lit(1))
+    sets = let(F.array_distinct(words), lambda own: F.array(F.when(F.size(own) <= FEW_WORDS[1], shingles(F.col("text"))),
+                                                            F.when(F.size(own) >= FEW_WORDS[0], own)))
+    hashes = (lines.select("line", F.posexplode(sets).alias("kind", "shingles")).select("line", "kind", F.explode("shingles").alias("shingle"))
+              .select("line", "kind", *(F.hash("shingle", F.lit(k)).alias(f"h{k}") for k in range(BAND_ROWS))))
+    values = [F.min(F.col(f"h{k % BAND_ROWS}").bitwiseXOR(F.lit(order))).alias(f"v{k}") for k, order in enumerate(orders)]
+    bands = [F.xxhash64("kind", F.lit(k), *(f"v{k * BAND_ROWS + i}" for i in range(BAND_ROWS))) for k in range(BANDS)]
+    outline = []
+    for begin in range(0, len(orders), 16):
+        packed = F.lit(0).cast("long")
+        for k in range(begin, min(begin + 16, len(orders))):
+            packed = packed.bitwiseOR(F.shiftleft(F.hash(f"v{k}").bitwiseAND(F.lit(15)).cast("long"), 4 * (k - begin)))
+        outline.append(packed.alias(f"part{len(outline)}"))
+    return hashes.groupBy("line", "kind").agg(*values).select("line", F.array(*bands).alias("bands"), F.struct(*outline).alias("outline"))
 
 
 def line_bands(signed: DataFrame) -> DataFrame:
-    """``band, line`` for each band of each line."""
-    return signed.select("line", F.posexplode("bands").alias("k", "value")).select(F.xxhash64("k", "value").alias("band"), "line")
+    """``band, line, outline`` for each band of each line."""
+    return signed.select(F.explode("bands").alias("band"), "line", "outline")
 
 
 def band_crowds(signed: DataFrame) -> DataFrame:
-    """``band, first, last, crowd``: the smallest and largest line of each band with different lines, and how many it has at most."""
-    return (line_bands(signed).groupBy("band")
-            .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.count("*").alias("crowd")).where("first != last"))
+    """``band, first, first_outline, crowd``: the smallest line of each band with several lines, and how many it has."""
+    return (line_bands(signed).groupBy("band").agg(F.min("line").alias("first"), F.min_by("outline", "line").alias("first_outline"), F.count("*").alias("crowd"))
+            .where("crowd > 1"))
 
 
 def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
-    """``band, line, first, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
-    return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band").distinct()
-
-
-def short_signatures(signed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, values`` of the wanted lines: the lower byte of each of a signature's values, eight of them in a long.
-
-    That is enough to count how many values two lines share, and half as much to shuffle.
-    """
-    low = [F.get("bands", F.lit(k)).bitwiseAND(F.lit(0x00FF00FF00FF00FF)) for k in range(BANDS)]
-    packed = [one.bitwiseOR(F.shiftleft(other, 8)) for one, other in zip(low[::2], [*low[1::2], *[F.lit(0).cast("long")] * (BANDS % 2)], strict=True)]
-    return signed.join(wanted.distinct(), "line", "left_semi").select("line", F.array(*packed).alias("values")).distinct()
-
+    """``band, line, outline, first, first_outline, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
+    return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band")
 
-def _agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    empty = a.shape[-1] - BANDS * BAND_ROWS  # bytes that hold no value
-    return (a == b).sum(axis=-1) - empty >= 0.6 * BANDS * BAND_ROWS
 
+def differing(a: str, b: str) -> Column:
+    """The number of values in which two outlines differ."""
+    found = F.lit(0)
+    for k in range(-(-BANDS * BAND_ROWS // 16)):
+        bits = F.col(f"{a}.part{k}").bitwiseXOR(F.col(f"{b}.part{k}"))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        found += F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    return found
 
-def _values(packed: pa.ListArray) -> np.ndarray:
-    return np.ascontiguousarray(packed.flatten().to_numpy()).view(np.uint8).reshape(len(packed), 8 * -(-BANDS // 2))
 
-
-def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Those of the pairs of lines ``u, v`` whose signatures agree in 0.6 of their values."""
-    def agreed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["u", "v"]).filter(pa.array(_agree(_values(batch["a"]), _values(batch["b"]))))
-
-    own = short_signatures(signed, pairs.select(F.explode(F.array("u", "v")).alias("line")))
-    return pairs.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v").mapInArrow(agreed, "u long, v long")
+def likeliest_pairs(crowded: DataFrame) -> DataFrame:
+    """``u, v``: each line ``v`` with the likeliest of the first lines of its bands."""
+    apart = differing("outline", "first_outline")
+    return (crowded.where((F.col("line") != F.col("first")) & (apart <= OUTLINE_VALUES)).groupBy(F.col("line").alias("v"))
+            .agg(F.min(F.struct(apart.alias("apart"), F.col("first").alias("u"))).alias("best")).select("best.u", "v"))
 
 
 def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> DataFrame:
-    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, root, values``.
+    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, outline, root``.
 
     The lines of a crowded band are dealt to parts, and each two parts are compared by themselves.
     """
     parts = F.ceil(F.col("crowd") / part_rows).cast("int")
     cells = (grouped.withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "root", "values"))
-
-    def compared(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(rows).combine_chunks()
-        cell, line, root = (held[name].to_numpy() for name in ("cell", "line", "root"))
-        values = _values(held["values"].combine_chunks())
-        near = np.arange(len(cell))
-        for step in range(1, len(cell)):  # each row with the one so many rows further on, while that is in its cell
-            near = near[near < len(cell) - step]
-            near = near[cell[near] == cell[near + step]]
-            if not len(near):
-                break
-            apart = near[root[near] != root[near + step]]
-            apart = apart[_agree(values[apart], values[apart + step])]
-            u, v = line[apart], line[apart + step]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v))], ["u", "v"])
-
-    def within_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in filter(len, batches):
-            cells = batch["cell"].to_numpy()
-            last = int(np.searchsorted(cells, cells[-1]))  # the last cell may go on in the next batch
-            if last or (held and held[-1]["cell"][-1].as_py() != cells[0]):
-                yield from compared([*held, batch.slice(0, last)])
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield from compared(held)
-
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(within_cells, "u long, v long").distinct()
-
-
-def alike(a: list[str], b: list[str], similarity: float) -> np.ndarray:
-    """For each pair of texts, whether their sets of shingles have at least this Jaccard similarity."""
-    def own(texts: list[str]) -> np.ndarray:  # the distinct shingles of each text, as 12 bits of its number and 52 of the hash
-        hashes, starts = line_shingles(texts)
-        number = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts, append=len(hashes)))
-        keys = np.sort(number << np.uint64(52) | hashes >> np.uint64(12))
-        return keys[np.append(True, keys[1:] != keys[:-1])]
-
-    def count(keys: np.ndarray) -> np.ndarray:
-        return np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=end - begin)
-
-    found, begin, size = [np.zeros(0, bool)], 0, 0
-    for end in range(1, len(a) + 1):
-        size += len(a[end - 1]) + len(b[end - 1])
-        if size > 1 << 17 or end - begin == 1 << 12 or end == len(a):
-            left, right = own(a[begin:end]), own(b[begin:end])
-            every = np.sort(np.concatenate([left, right]))
-            both = count(every[1:][every[1:] == every[:-1]])
-            found.append(both >= similarity * (count(left) + count(right) - both))
-            begin, size = end, 0
-    return np.concatenate(found)
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "outline", "root"))
+    a, b = cells.toDF("cell", "u", "a", "a_root"), cells.toDF("cell", "v", "b", "b_root")
+    near = (F.col("u") < F.col("v")) & (F.col("a_root") != F.col("b_root")) & (differing("a", "b") <= OUTLINE_VALUES)
+    return a.join(b, (a["cell"] == b["cell"]) & near).select("u", "v").distinct()
+
+
+def alike(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two texts' sets of shingles have at least this Jaccard similarity."""
+    sets = F.struct(F.array_distinct(shingles(a)).alias("a"), F.array_distinct(shingles(b)).alias("b"))
+    return let(sets, lambda own: let(F.size(F.array_intersect(own["a"], own["b"])),
+                                     lambda both: both >= similarity * (F.size(own["a"]) + F.size(own["b"]) - both)))
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Those of the stored ``pairs`` of lines ``u, v`` whose shingle sets have at least this Jaccard similarity."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct()
     texts = lines.select("line", "text").join(wanted, "line", "left_semi").dropDuplicates(["line", "text"])
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["u", "v"]).filter(pa.array(alike(batch["a"].to_pylist(), batch["b"].to_pylist(), similarity)))
-
-    return (pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v").select("u", "v", "a", "b")
-            .mapInArrow(compared, "u long, v long").distinct())
+    return (pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v")
+            .where(alike(F.col("a"), F.col("b"), similarity)).select("u", "v").distinct())
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
@@ -231,18 +157,13 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
 def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000) -> DataFrame:
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
     signed = stored(signed_lines(lines), "line-signatures")
-    crowds = stored(band_crowds(signed), "line-bands")
-    crowded = stored(crowded_lines(signed, crowds.where("crowd > 2").drop("last"), few), "crowded-lines")
-    pairs = (crowds.where("crowd = 2").select(F.col("first").alias("u"), F.col("last").alias("v"))
-             .unionByName(crowded.where("line != first").select(F.col("first").alias("u"), F.col("line").alias("v"))).distinct())
-    links = stored(similar_pairs(stored(likely_pairs(stored(pairs, "banded-pairs"), signed), "likely-pairs"), lines, similarity), "similar-lines")
+    crowded = stored(crowded_lines(signed, stored(band_crowds(signed), "line-bands"), few), "crowded-lines")
+    links = stored(similar_pairs(stored(likeliest_pairs(crowded), "likeliest-pairs"), lines, similarity), "similar-lines")
     roots = component_roots(links).checkpoint()
-    grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", F.coalesce("root", "line").alias("root")))
+    grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", "outline", F.coalesce("root", "line").alias("root")))
     apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
     apart = stored(grouped.join(apart, "band"), "lines-apart")
-    own = short_signatures(signed, apart.select("line"))
-    pairs = stored(likely_pairs_between_groups(apart.join(own, "line")), "pairs-between-groups")
-    rest = stored(similar_pairs(pairs, lines, similarity), "similar-lines")
+    rest = stored(similar_pairs(stored(likely_pairs_between_groups(apart), "pairs-between-groups"), lines, similarity), "similar-lines")
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 

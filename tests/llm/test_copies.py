@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millrace.llm import simhash
-from millrace.llm.fuzzy_lines import drop_repeated_lines, signed_lines
+from millrace.llm.fuzzy_lines import drop_repeated_lines, signed_lines, similar_pairs
 from millrace.llm.repeated_text import drop_repeated_text
 from millrace.llm.suffix_order import suffix_array
 
@@ -110,6 +110,21 @@ def test_lines_match_brute_force(spark):
     assert first <= kept and len(kept - first) <= 0.01 * len(lines)
 
 
+def test_lines_are_compared_by_sql_functions_only(spark, capsys):
+    lines = spark.createDataFrame([(1, sentence(1)), (2, sentence(1) + "s")], "line bigint, text string")
+    pairs = spark.createDataFrame([(1, 2)], "u bigint, v bigint")
+    assert similar_pairs(pairs, lines, 0.8).count() == 1
+    signed_lines(lines).explain()
+    similar_pairs(pairs, lines, 0.8).explain()
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and not any(name in plans for name in ("Python", "Pandas", "Arrow"))
+
+
+def test_lines_of_few_different_words_match_at_any_length(spark):
+    rows = [(k, " ".join([sentence(9, 3)] * n)) for k, n in enumerate((30, 4, 200))] + [(3, "-" * 40), (4, "-" * 900)]
+    assert [r.doc_id for r in drop_repeated_lines(table(spark, rows)).where("text != ''").orderBy("doc_id").collect()] == [0, 3]
+
+
 def test_suffix_order():
     made = np.random.default_rng(1)
     for n in (1, 2, 40, 700):
