@@ -6,7 +6,8 @@
    encodes it once.  A word comes at most once from each block, so none is hot.
 3. The ids return to their block, where the sequences put them back into place.
 
-Texts are never grouped, and what a task holds is bounded by the block size and, for step 2, by the number of parts.
+The sequences travel in pieces of some hundred thousand words, which follow the ids of their block.  So a task never holds
+a block's texts at once, only its distinct words and one piece; step 2 is bounded by the number of parts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from millrace.llm.bpe_words import SPLIT_PATTERN, split_words
 
@@ -71,23 +73,58 @@ class _Block:
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
         self.n_words += len(words)
 
-    def rows(self, block: int, parts: int, schema: pa.Schema) -> pa.RecordBatch:
-        """A row with the texts, and one for each part with its words and their numbers."""
+    def pieces(self, piece_words: int) -> Iterator[slice]:
+        """Consecutive texts of about so many words."""
+        begin, n_words = 0, 0
+        for end, text in enumerate(self.texts, 1):
+            n_words += len(text)
+            if n_words >= piece_words or end == len(self.texts):
+                yield slice(begin, end)
+                begin, n_words = end, 0
+
+    def rows(self, block: int, parts: int, piece_words: int) -> Iterator[dict]:
+        """A row for each part with its words and their numbers, at place 0, and one for each piece of the texts, from place 1 on."""
         # Frequent words get small numbers, which compress better.
-        numbers = np.concatenate(self.texts).astype(np.int64)
-        by_use = np.argsort(-np.bincount(numbers, minlength=len(self.numbers)), kind="stable")
-        rank = np.empty_like(by_use)
+        pieces, uses = list(self.pieces(piece_words)), np.zeros(len(self.numbers), np.int64)
+        for piece in pieces:
+            uses += np.bincount(np.concatenate(self.texts[piece]), minlength=len(uses))
+        by_use = np.argsort(-uses, kind="stable")
+        rank = np.empty(len(by_use), np.uint32)
         rank[by_use] = np.arange(len(by_use))
         words = np.array(list(self.numbers), object)[by_use]
         part_of = np.fromiter((hash_word(w) % parts for w in words), np.int64, len(words))
         order = np.argsort(part_of, kind="stable")
         found, starts = np.unique(part_of[order], return_index=True)
-        of_part = np.split(order, starts[1:]) if len(found) else []
-        texts = {"block": block, "part": block % parts, "doc_ids": self.ids, "sizes": _pack(np.array([len(t) for t in self.texts])),
-                 "numbers": _pack(rank[numbers]), "words": None}
-        return pa.RecordBatch.from_pylist([texts] + [
-            {"block": block, "part": int(p), "doc_ids": None, "numbers": _pack(own)} | _pack_words(words[own].tolist())
-            for p, own in zip(found, of_part, strict=True)], schema)
+        for p, own in zip(found, np.split(order, starts[1:]) if len(found) else [], strict=True):
+            yield {"block": block, "place": 0, "part": int(p), "numbers": _pack(own)} | _pack_words(words[own].tolist())
+        for place, piece in enumerate(pieces, 1):
+            texts = self.texts[piece]
+            yield {"block": block, "place": place, "part": (block + place) % parts, "doc_ids": self.ids[piece],
+                   "sizes": _pack(np.array([len(t) for t in texts])), "numbers": _pack(rank[np.concatenate(texts)])}
+
+
+class _WordIds:
+    """The ids of a block's words one after another, and where those of each word start."""
+
+    def __init__(self, rows: list[dict]):
+        numbers, sizes, flat = ([_unpack(row[name]) for row in rows] for name in ("numbers", "sizes", "word_ids"))
+        self.flat = np.concatenate([*flat, np.zeros(0, np.uint32)])
+        self.starts, self.counts = np.zeros((2, sum(map(len, numbers))), np.int64)
+        if rows:
+            own, sizes = np.concatenate(numbers), np.concatenate(sizes)
+            self.starts[own], self.counts[own] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+
+    def of_text(self, words: np.ndarray) -> bytes:
+        n_ids = self.counts[words]
+        ends = np.cumsum(n_ids)
+        return self.flat[np.repeat(self.starts[words] - ends + n_ids, n_ids) + np.arange(n_ids.sum())].astype("<u4").tobytes()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one; a batch is never copied whole."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
 
 
 def hash_word(word: str) -> int:
@@ -96,7 +133,7 @@ def hash_word(word: str) -> int:
 
 
 def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
-                  block_words: int = 4_000_000, parts: int | None = None) -> DataFrame:
+                  block_words: int = 4_000_000, parts: int | None = None, piece_words: int = 200_000) -> DataFrame:
     """``id_col, n_tokens, ids`` for each row of ``docs``; ``ids`` are little-endian unsigned 32-bit integers.
 
     Each match of the split pattern is encoded by itself by the ranks of ``rank_file``, without special tokens.  A null
@@ -108,21 +145,25 @@ def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("partition"))
     id_type = rows.schema["id"].dataType.simpleString()
-    exploded_type = f"block long, part int, doc_ids array<{id_type}>, sizes binary, numbers binary, words binary"
+    exploded_type = f"block long, place int, part int, doc_ids array<{id_type}>, sizes binary, numbers binary, words binary"
     exploded_schema = _arrow_schema(spark, exploded_type)
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> Iterator[pa.RecordBatch]:
+            for row in block.rows((partition << 24) + made, parts, piece_words):
+                yield pa.RecordBatch.from_pylist([row], exploded_schema)
+
         block, made, partition = _Block(), 0, 0
         for batch in batches:
             for doc_id, text, partition in zip(batch["id"].to_pylist(), batch["text"], batch["partition"].to_pylist(), strict=True):
                 block.add(doc_id, text.as_py())
                 if block.n_words >= block_words:
-                    yield block.rows((partition << 24) + made, parts, exploded_schema)
+                    yield from packed()
                     block, made = _Block(), made + 1
         if block.ids:
-            yield block.rows((partition << 24) + made, parts, exploded_schema)
+            yield from packed()
 
-    encoded_type = f"block long, doc_ids array<{id_type}>, sizes binary, numbers binary, word_ids binary"
+    encoded_type = f"block long, place int, doc_ids array<{id_type}>, sizes binary, numbers binary, word_ids binary"
     encoded_schema = _arrow_schema(spark, encoded_type)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,51 +171,41 @@ def encode_corpus(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_
 
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
         part, ids = None, {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    part, ids = row["part"], {}
-                if row["words"] is not None:
-                    words = _unpack_words(row)
-                    for word in words:
-                        if word not in ids:
-                            ids[word] = encoder.encode_ordinary(word)
-                    own = [ids[w] for w in words]
-                    row |= {"sizes": _pack(np.array([len(x) for x in own])), "word_ids": _pack(np.array([i for x in own for i in x]))}
-                del row["part"], row["words"]
-                yield pa.RecordBatch.from_pylist([row], encoded_schema)
-
-    def reassembled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, numbers, sizes, flat = None, [], [], []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["word_ids"] is None:
-                    texts = row
-                else:
-                    for held, packed in ((numbers, "numbers"), (sizes, "sizes"), (flat, "word_ids")):
-                        held.append(_unpack(row[packed]))
-        # The ids of all words one after another, and where those of each word start.
-        flat = np.concatenate([*flat, np.zeros(0, np.uint32)])
-        starts, counts = np.zeros((2, sum(map(len, numbers))), np.int64)
-        if len(counts):
-            own, sizes = np.concatenate(numbers), np.concatenate(sizes)
-            starts[own], counts[own] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
-        words, at = _unpack(texts["numbers"]), 0
-        doc_ids, sizes = texts["doc_ids"], _unpack(texts["sizes"]).tolist()
-        for k in range(0, len(doc_ids), 100):
-            ids = []
-            for size in sizes[k:k + 100]:
-                own = words[at:at + size]
-                n_ids, at = counts[own], at + size
-                ends = np.cumsum(n_ids)
-                ids.append(flat[np.repeat(starts[own] - ends + n_ids, n_ids) + np.arange(n_ids.sum())].astype("<u4").tobytes())
-            yield pa.RecordBatch.from_pydict({"id": doc_ids[k:k + 100], "n_tokens": [len(x) // 4 for x in ids], "ids": ids}, result_schema)
+        for row in _rows(batches):
+            if row["part"] != part:
+                part, ids = row["part"], {}
+            if row["words"] is not None:
+                words = _unpack_words(row)
+                for word in words:
+                    if word not in ids:
+                        ids[word] = encoder.encode_ordinary(word)
+                own = [ids[w] for w in words]
+                row |= {"sizes": _pack(np.array([len(x) for x in own])), "word_ids": _pack(np.array([i for x in own for i in x]))}
+            del row["part"], row["words"]
+            yield pa.RecordBatch.from_pylist([row], encoded_schema)
+
+    def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, word_ids = None, [], None
+        for row in _rows(batches):
+            if row["block"] != block:
+                block, held, word_ids = row["block"], [], None
+            if not row["place"]:
+                held.append(row)
+                continue
+            if word_ids is None:
+                word_ids, held = _WordIds(held), []
+            words, doc_ids = _unpack(row["numbers"]), row["doc_ids"]
+            ends = np.cumsum(_unpack(row["sizes"]), dtype=np.int64).tolist()
+            spans = list(zip([0, *ends], ends, strict=False))
+            for k in range(0, len(doc_ids), 100):
+                ids = [word_ids.of_text(words[a:b]) for a, b in spans[k:k + 100]]
+                yield pa.RecordBatch.from_pydict({"id": doc_ids[k:k + 100], "n_tokens": [len(x) // 4 for x in ids], "ids": ids}, result_schema)
 
     result_type = f"id {id_type}, n_tokens long, ids binary"
     result_schema = _arrow_schema(spark, result_type)
     return (rows.mapInArrow(exploded, exploded_type)
             .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(encoded, encoded_type)
-            .groupBy("block").applyInArrow(reassembled, result_type).withColumnRenamed("id", id_col))
+            .repartition(parts, "block").sortWithinPartitions("block", "place").mapInArrow(reassembled, result_type).withColumnRenamed("id", id_col))
 
 
 def _arrow_schema(spark: SparkSession, columns: str) -> pa.Schema:
@@ -189,9 +220,14 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     The ids are joined to the table of token bytes, which has a row for each token of the vocabulary and so
     fits every task.  A null in ``ids`` counts as no ids.
     """
-    @F.pandas_udf("binary")
-    def decoded(ids):
+    columns = StructType([*(field for field in encoded.schema if field.name != "decoded"), StructField("decoded", BinaryType())])
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(rank_file)
-        return ids.map(lambda x: b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())))
+        for batch in batches:
+            for k in range(0, batch.num_rows, 100):  # results of few rows at a time
+                own = batch.slice(k, 100)
+                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in own["ids"]]
+                yield own.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    return encoded.drop("decoded").mapInArrow(decoded, columns)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from millrace.llm.bpe_words import SPLIT_PATTERN, text_encoder
-from millrace.llm.corpus_bpe import decode_ids, encode_corpus, read_ranks
+from millrace.llm.corpus_bpe import _Block, _unpack, decode_ids, encode_corpus, read_ranks
 from millrace.llm.token_counts import count_text_tokens, count_tokens
 from millrace.llm.token_files import ShardReader, read_checksums, write_token_files
 
@@ -79,3 +79,16 @@ def test_corpus_bpe_matches_the_library_and_decodes(docs, tokenizers):
         got = Counter((r.doc_id, r.n_tokens, tuple(np.frombuffer(r.ids, "<u4").tolist()), bytes(r.decoded)) for r in rows)
         assert got == Counter((i, len(ids), tuple(ids), (t or "").encode()) for i, t in ODD for ids in [whole.encode_ordinary(t or "")])
     assert encode_corpus(docs.limit(0), path).count() == 0
+
+
+def test_texts_of_a_block_travel_in_pieces(spark, tokenizers):
+    path, made = f"{tokenizers}/byte_bpe_50k.tiktoken", random.Random(4)
+    texts = ["".join(made.choices(["one", " two", " é", "\n", " 12"], k=made.randint(0, 90))) for _ in range(300)]
+    block = _Block()
+    for k, text in enumerate(texts):
+        block.add(k, text)
+    pieces = [row for row in block.rows(0, 3, piece_words=500) if row["place"]]
+    assert len(pieces) > 10 and [k for row in pieces for k in row["doc_ids"]] == list(range(300))
+    assert max(len(_unpack(row["numbers"])) for row in pieces) < 500 + 90
+    rows = decode_ids(encode_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path, piece_words=500), path).collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == dict(enumerate(texts))
