@@ -8,9 +8,9 @@ Signatures of long lines are taken from the shingles at the starts of their word
 of few different words, such as a web address or a text written without spaces, is signed by the shingles at all its characters.
 Lines in between are signed both ways, so that similar lines always have a kind of signature in common.
 
-Every line is first compared with the likeliest of the lines that come first in its bands.  Where a band still holds lines of
-different groups, those are compared with each other.  Before texts are fetched, an outline of the signatures rules out most
-lines that aren't similar.
+Every line is first compared with the likeliest of its bands' pivots, one line of each band; then, where a band still holds lines
+of different groups, with that of other pivots.  Only lines that are in different groups after that are compared with each other.
+Before texts are fetched, sketches of the shingle sets rule out most lines that aren't similar, and never one that is.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from millrace.session import scratch_path
 BAND_ROWS, BANDS = 4, 11
 #: Lines of up to ``FEW_WORDS[1]`` different words are signed by all characters, those of ``FEW_WORDS[0]`` and more by words.
 FEW_WORDS = 12, 20
-#: Four bits of each value of a signature are kept as an outline.  Those of similar lines differ in so many values at most.
-OUTLINE_VALUES = 20
+#: A sketch has so many numbers of 64 bits.
+SKETCH_PARTS = 16
 SHINGLES, WORD_STARTS = r"(?s)(?=(.{5}))", r"(?s)(?=(.{8}))[^ ]+"
 
 
@@ -56,7 +56,7 @@ def shingles(text: Column) -> Column:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``line, bands, outline`` of each line: one number for each band of its signature, and four bits for each value.
+    """``line, bands`` of each line: one number for each band of its signature.
 
     Lines that are signed both ways have two rows.
     """
@@ -69,58 +69,76 @@ def signed_lines(lines: DataFrame) -> DataFrame:
               .select("line", "kind", *(F.hash("shingle", F.lit(k)).alias(f"h{k}") for k in range(BAND_ROWS))))
     values = [F.min(F.col(f"h{k % BAND_ROWS}").bitwiseXOR(F.lit(order))).alias(f"v{k}") for k, order in enumerate(orders)]
     bands = [F.xxhash64("kind", F.lit(k), *(f"v{k * BAND_ROWS + i}" for i in range(BAND_ROWS))) for k in range(BANDS)]
-    outline = []
-    for begin in range(0, len(orders), 16):
-        packed = F.lit(0).cast("long")
-        for k in range(begin, min(begin + 16, len(orders))):
-            packed = packed.bitwiseOR(F.shiftleft(F.hash(f"v{k}").bitwiseAND(F.lit(15)).cast("long"), 4 * (k - begin)))
-        outline.append(packed.alias(f"part{len(outline)}"))
-    return hashes.groupBy("line", "kind").agg(*values).select("line", F.array(*bands).alias("bands"), F.struct(*outline).alias("outline"))
+    return hashes.groupBy("line", "kind").agg(*values).select("line", F.array(*bands).alias("bands"))
 
 
 def line_bands(signed: DataFrame) -> DataFrame:
-    """``band, line, outline`` for each band of each line."""
-    return signed.select(F.explode("bands").alias("band"), "line", "outline")
+    """``band, line`` for each band of each line."""
+    return signed.select(F.explode("bands").alias("band"), "line")
 
 
 def band_crowds(signed: DataFrame) -> DataFrame:
-    """``band, first, first_outline, crowd``: the smallest line of each band with several lines, and how many it has."""
-    return (line_bands(signed).groupBy("band").agg(F.min("line").alias("first"), F.min_by("outline", "line").alias("first_outline"), F.count("*").alias("crowd"))
-            .where("crowd > 1"))
+    """``band, pivot, crowd``: the smallest line of each band with several lines, and how many it has."""
+    return line_bands(signed).groupBy("band").agg(F.min("line").alias("pivot"), F.count("*").alias("crowd")).where("crowd > 1")
 
 
 def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
-    """``band, line, outline, first, first_outline, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
+    """``band, line, pivot, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
     return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band")
 
 
-def differing(a: str, b: str) -> Column:
-    """The number of values in which two outlines differ."""
-    found = F.lit(0)
-    for k in range(-(-BANDS * BAND_ROWS // 16)):
-        bits = F.col(f"{a}.part{k}").bitwiseXOR(F.col(f"{b}.part{k}"))
-        bits = bits.bitwiseOR(F.shiftright(bits, 1))
-        found += F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
-    return found
+def sketched_lines(texts: DataFrame) -> DataFrame:
+    """``line, sketch`` of distinct ``line, text``: the number of different shingles, and 1,024 bits.
 
+    A bit is the parity of the shingles that fall on it, so two sketches differ in no more bits than the sets in shingles.
+    """
+    spots = (texts.select("line", F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle"))
+             .select("line", F.xxhash64("shingle").alias("spot")))
+    part, bit = F.shiftright("spot", 6).bitwiseAND(F.lit(SKETCH_PARTS - 1)), F.expr("shiftleft(1L, cast(spot & 63 as int))")
+    parts = [F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"part{k}") for k in range(SKETCH_PARTS)]
+    return spots.groupBy("line").agg(F.count("*").alias("size"), *parts).select(
+        "line", F.struct("size", *(f"part{k}" for k in range(SKETCH_PARTS))).alias("sketch"))
+
+
+def least_difference(a: str, b: str) -> Column:
+    """A lower bound, from two sketches, of the shingles in one set only, as a share of both sets' sizes."""
+    bits = sum((F.bit_count(F.col(f"{a}.part{k}").bitwiseXOR(F.col(f"{b}.part{k}"))) for k in range(SKETCH_PARTS)), F.lit(0))
+    return bits / (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def most_difference(similarity: float) -> float:
+    """The largest such share that sets of this Jaccard similarity can have."""
+    return (1 - similarity) / (1 + similarity) + 1e-9
 
-def likeliest_pairs(crowded: DataFrame) -> DataFrame:
-    """``u, v``: each line ``v`` with the likeliest of the first lines of its bands."""
-    apart = differing("outline", "first_outline")
-    return (crowded.where((F.col("line") != F.col("first")) & (apart <= OUTLINE_VALUES)).groupBy(F.col("line").alias("v"))
-            .agg(F.min(F.struct(apart.alias("apart"), F.col("first").alias("u"))).alias("best")).select("best.u", "v"))
 
+def likeliest_pairs(crowded: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """``u, v``: each line ``v`` with the likeliest of its bands' pivots, if it may be similar to any."""
+    pairs = crowded.where("line != pivot").select(F.col("pivot").alias("u"), F.col("line").alias("v")).distinct()
+    return (pairs.join(sketches.toDF("u", "a"), "u").join(sketches.toDF("v", "b"), "v")
+            .select("u", "v", least_difference("a", "b").alias("apart")).where(F.col("apart") <= most_difference(similarity))
+            .groupBy("v").agg(F.min(F.struct("apart", "u")).alias("best")).select("best.u", "v"))
 
-def likely_pairs_between_groups(grouped: DataFrame, part_rows: int = 2_000) -> DataFrame:
-    """Likely pairs ``u, v`` of lines that share a band but not a ``root``, from ``band, crowd, line, outline, root``.
+
+def lines_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """``band, line, pivot, crowd, root`` of the bands that hold lines of different groups; the pivot is a line of the greatest root."""
+    grouped = (crowded.select("band", "line", "crowd").join(roots, F.col("line") == F.col("node"), "left")
+               .select("band", "line", "crowd", F.coalesce("root", "line").alias("root")))
+    apart = (grouped.groupBy("band").agg(F.min("root").alias("least"), F.max(F.struct("root", "line")).alias("most"))
+             .where("least != most.root").select("band", F.col("most.line").alias("pivot"), F.col("most.root").alias("pivot_root")))
+    return grouped.join(apart, "band").select("band", "line", "pivot", "crowd", "root", "pivot_root")
+
+
+def likely_pairs_between_groups(apart: DataFrame, sketches: DataFrame, similarity: float, part_rows: int = 2_000) -> DataFrame:
+    """Pairs ``u, v`` of lines that share a band but not a ``root`` and may be similar, from ``lines_apart``.
 
     The lines of a crowded band are dealt to parts, and each two parts are compared by themselves.
     """
     parts = F.ceil(F.col("crowd") / part_rows).cast("int")
-    cells = (grouped.withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "outline", "root"))
+    cells = (apart.join(sketches, "line").withColumn("own", F.pmod(F.xxhash64("line"), parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "line", "sketch", "root"))
     a, b = cells.toDF("cell", "u", "a", "a_root"), cells.toDF("cell", "v", "b", "b_root")
-    near = (F.col("u") < F.col("v")) & (F.col("a_root") != F.col("b_root")) & (differing("a", "b") <= OUTLINE_VALUES)
+    near = (F.col("u") < F.col("v")) & (F.col("a_root") != F.col("b_root")) & (least_difference("a", "b") <= most_difference(similarity))
     return a.join(b, (a["cell"] == b["cell"]) & near).select("u", "v").distinct()
 
 
@@ -158,12 +176,17 @@ def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000)
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
     signed = stored(signed_lines(lines), "line-signatures")
     crowded = stored(crowded_lines(signed, stored(band_crowds(signed), "line-bands"), few), "crowded-lines")
-    links = stored(similar_pairs(stored(likeliest_pairs(crowded), "likeliest-pairs"), lines, similarity), "similar-lines")
+    texts = stored(lines.select("line", "text").join(crowded.select("line").distinct(), "line", "left_semi").dropDuplicates(["line", "text"]), "line-texts")
+    sketches = stored(sketched_lines(texts), "line-sketches")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(similar_pairs(stored(pairs, "likely-pairs"), texts, similarity), "similar-lines")
+
+    links = similar(likeliest_pairs(crowded, sketches, similarity))
+    apart = stored(lines_apart(crowded, component_roots(links)), "lines-apart")
+    links = links.unionByName(similar(likeliest_pairs(apart.where("root != pivot_root"), sketches, similarity)))
     roots = component_roots(links).checkpoint()
-    grouped = (crowded.join(roots, F.col("line") == F.col("node"), "left").select("band", "crowd", "line", "outline", F.coalesce("root", "line").alias("root")))
-    apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
-    apart = stored(grouped.join(apart, "band"), "lines-apart")
-    rest = stored(similar_pairs(stored(likely_pairs_between_groups(apart), "pairs-between-groups"), lines, similarity), "similar-lines")
+    rest = similar(likely_pairs_between_groups(stored(lines_apart(apart, roots), "lines-apart"), sketches, similarity))
     return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millrace.llm import simhash
-from millrace.llm.fuzzy_lines import drop_repeated_lines, signed_lines, similar_pairs
+from millrace.llm.fuzzy_lines import drop_repeated_lines, likely_pairs_between_groups, signed_lines, similar_pairs, sketched_lines
 from millrace.llm.repeated_text import drop_repeated_text
 from millrace.llm.suffix_order import suffix_array
 
@@ -110,6 +110,23 @@ def test_lines_match_brute_force(spark):
     assert first <= kept and len(kept - first) <= 0.01 * len(lines)
 
 
+def test_sketches_leave_few_pairs_of_a_family_and_lose_no_similar_one(spark):
+    made, base = random.Random(5), sentence(11, 50).split()
+    texts = []
+    for k in range(60):  # variants of one line: those with few changes are similar, most others are about 0.6 alike
+        words = list(base)
+        for at in made.sample(range(50), 2 if k % 6 == 0 else 9):
+            words[at] = "".join(made.choices("klmnopqrst", k=5))
+        texts.append(" ".join(words))
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in texts]
+    similar = {(i, j) for j in range(60) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    lines = spark.createDataFrame(list(enumerate(texts)), "line bigint, text string")
+    apart = lines.selectExpr("1L band", "line", "60L crowd", "line root")
+    for part_rows in (2_000, 7):
+        likely = {(r.u, r.v) for r in likely_pairs_between_groups(apart, sketched_lines(lines), 0.8, part_rows).collect()}
+        assert similar <= likely and len(likely) <= len(similar) + 60
+
+
 def test_lines_are_compared_by_sql_functions_only(spark, capsys):
     lines = spark.createDataFrame([(1, sentence(1)), (2, sentence(1) + "s")], "line bigint, text string")
     pairs = spark.createDataFrame([(1, 2)], "u bigint, v bigint")
