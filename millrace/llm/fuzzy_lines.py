@@ -9,7 +9,8 @@ of few different words, such as a web address or a text written without spaces,
 Lines in between are signed both ways, so that similar lines always have a kind of signature in common.
 
 Every line is first compared with the likeliest of its bands' pivots, one line of each band; then, where a band still holds lines
-of different groups, with that of other pivots.  Only lines that are in different groups after that are compared with each other.
+of different groups, with the likeliest in a random sample of the band.  Similar lines are nearly all in one group by then, however many
+there are, and only lines that are still in different groups are compared with each other.
 Before texts are fetched, sketches of the shingle sets rule out most lines that aren't similar, and never one that is.
 """
 
@@ -31,6 +32,8 @@ BAND_ROWS, BANDS = 4, 11
 FEW_WORDS = 12, 20
 #: A sketch has so many numbers of 64 bits.
 SKETCH_PARTS = 16
+#: Lines in each random sample of a crowded band.
+SAMPLE_ROWS = 64
 SHINGLES, WORD_STARTS = r"(?s)(?=(.{5}))", r"(?s)(?=(.{8}))[^ ]+"
 
 
@@ -65,7 +68,9 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(WORD_STARTS), F.lit(1))
     sets = let(F.array_distinct(words), lambda own: F.array(F.when(F.size(own) <= FEW_WORDS[1], shingles(F.col("text"))),
                                                             F.when(F.size(own) >= FEW_WORDS[0], own)))
-    hashes = (lines.select("line", F.posexplode(sets).alias("kind", "shingles")).select("line", "kind", F.explode("shingles").alias("shingle"))
+    # All rows of a line are in one partition before its text is cut up, so the many values of a signature aren't shuffled.
+    texts = lines.select("line", "text").repartition("line").distinct()
+    hashes = (texts.select("line", F.posexplode(sets).alias("kind", "shingles")).select("line", "kind", F.explode("shingles").alias("shingle"))
               .select("line", "kind", *(F.hash("shingle", F.lit(k)).alias(f"h{k}") for k in range(BAND_ROWS))))
     values = [F.min(F.col(f"h{k % BAND_ROWS}").bitwiseXOR(F.lit(order))).alias(f"v{k}") for k, order in enumerate(orders)]
     bands = [F.xxhash64("kind", F.lit(k), *(f"v{k * BAND_ROWS + i}" for i in range(BAND_ROWS))) for k in range(BANDS)]
@@ -77,14 +82,11 @@ def line_bands(signed: DataFrame) -> DataFrame:
     return signed.select(F.explode("bands").alias("band"), "line")
 
 
-def band_crowds(signed: DataFrame) -> DataFrame:
-    """``band, pivot, crowd``: the smallest line of each band with several lines, and how many it has."""
-    return line_bands(signed).groupBy("band").agg(F.min("line").alias("pivot"), F.count("*").alias("crowd")).where("crowd > 1")
-
-
-def crowded_lines(signed: DataFrame, crowds: DataFrame, few: int) -> DataFrame:
-    """``band, line, pivot, crowd`` of all lines in the stored ``crowds``; up to ``few`` of them are broadcast."""
-    return line_bands(signed).join(F.broadcast(crowds) if crowds.count() <= few else crowds, "band")
+def crowded_lines(signed: DataFrame) -> DataFrame:
+    """``band, line, pivot, crowd`` of all lines that share a band: its smallest line, and how many it has."""
+    bands = line_bands(signed).repartition("band")
+    crowds = bands.groupBy("band").agg(F.min("line").alias("pivot"), F.count("*").alias("crowd")).where("crowd > 1")
+    return bands.join(crowds.hint("shuffle_hash"), "band")
 
 
 def sketched_lines(texts: DataFrame) -> DataFrame:
@@ -120,12 +122,24 @@ def likeliest_pairs(crowded: DataFrame, sketches: DataFrame, similarity: float)
 
 
 def lines_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """``band, line, pivot, crowd, root`` of the bands that hold lines of different groups; the pivot is a line of the greatest root."""
+    """``band, line, crowd, root`` of the bands that hold lines of different groups."""
     grouped = (crowded.select("band", "line", "crowd").join(roots, F.col("line") == F.col("node"), "left")
                .select("band", "line", "crowd", F.coalesce("root", "line").alias("root")))
-    apart = (grouped.groupBy("band").agg(F.min("root").alias("least"), F.max(F.struct("root", "line")).alias("most"))
-             .where("least != most.root").select("band", F.col("most.line").alias("pivot"), F.col("most.root").alias("pivot_root")))
-    return grouped.join(apart, "band").select("band", "line", "pivot", "crowd", "root", "pivot_root")
+    apart = grouped.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
+    return grouped.join(apart, "band", "left_semi")
+
+
+def likeliest_pairs_in_samples(apart: DataFrame, sketches: DataFrame, similarity: float, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``u, v``: each line ``v`` with the likeliest line of another group, if any may be similar, from ``lines_apart``.
+
+    The lines of a band are dealt at random to cells of about ``rows`` lines, and only those of one cell are compared.
+    """
+    cell = F.pmod(F.xxhash64("line", "band"), F.ceil(F.col("crowd") / rows))
+    cells = apart.join(sketches, "line").select(F.xxhash64("band", cell).alias("cell"), "line", "sketch", "root")
+    a, b = cells.toDF("cell", "u", "a", "a_root"), cells.toDF("cell", "v", "b", "b_root")
+    near = (F.col("u") < F.col("v")) & (F.col("a_root") != F.col("b_root")) & (least_difference("a", "b") <= most_difference(similarity))
+    return (a.join(b, (a["cell"] == b["cell"]) & near).groupBy("v")
+            .agg(F.min(F.struct(least_difference("a", "b").alias("apart"), "u")).alias("best")).select("best.u", "v"))
 
 
 def likely_pairs_between_groups(apart: DataFrame, sketches: DataFrame, similarity: float, part_rows: int = 2_000) -> DataFrame:
@@ -172,22 +186,23 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def similar_line_roots(lines: DataFrame, similarity: float, few: int = 500_000) -> DataFrame:
+def similar_line_roots(lines: DataFrame, similarity: float) -> DataFrame:
     """``node, root``: the groups of similar lines among stored ``corpus_lines``."""
-    signed = stored(signed_lines(lines), "line-signatures")
-    crowded = stored(crowded_lines(signed, stored(band_crowds(signed), "line-bands"), few), "crowded-lines")
+    crowded = stored(crowded_lines(stored(signed_lines(lines), "line-signatures")), "crowded-lines")
     texts = stored(lines.select("line", "text").join(crowded.select("line").distinct(), "line", "left_semi").dropDuplicates(["line", "text"]), "line-texts")
     sketches = stored(sketched_lines(texts), "line-sketches")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return stored(similar_pairs(stored(pairs, "likely-pairs"), texts, similarity), "similar-lines")
 
-    links = similar(likeliest_pairs(crowded, sketches, similarity))
-    apart = stored(lines_apart(crowded, component_roots(links)), "lines-apart")
-    links = links.unionByName(similar(likeliest_pairs(apart.where("root != pivot_root"), sketches, similarity)))
-    roots = component_roots(links).checkpoint()
+    def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+        return component_roots(roots.select(F.col("root").alias("u"), F.col("node").alias("v")).unionByName(links))
+
+    roots = component_roots(similar(likeliest_pairs(crowded, sketches, similarity)))
+    apart = stored(lines_apart(crowded, roots), "lines-apart")
+    roots = merged(roots, similar(likeliest_pairs_in_samples(apart, sketches, similarity)))
     rest = similar(likely_pairs_between_groups(stored(lines_apart(apart, roots), "lines-apart"), sketches, similarity))
-    return roots if rest.isEmpty() else component_roots(links.unionByName(rest))
+    return roots if rest.isEmpty() else merged(roots, rest)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.llm import simhash
+from millrace.llm import fuzzy_lines, simhash
 from millrace.llm.fuzzy_lines import drop_repeated_lines, likely_pairs_between_groups, signed_lines, similar_pairs, sketched_lines
 from millrace.llm.repeated_text import drop_repeated_text
 from millrace.llm.suffix_order import suffix_array
@@ -127,6 +127,24 @@ def test_sketches_leave_few_pairs_of_a_family_and_lose_no_similar_one(spark):
         assert similar <= likely and len(likely) <= len(similar) + 60
 
 
+def test_few_pairs_of_a_large_family_are_compared(spark, monkeypatch):
+    made, base, rows = random.Random(6), sentence(12, 50).split(), []
+    for k in range(800):  # variants of one line, most of them similar to some others but not to all
+        words = list(base)
+        for at in made.sample(range(50), made.choice((2, 3, 4, 5))):
+            words[at] = "".join(made.choices("klmnopqrst", k=5))
+        rows.append((k, " ".join(words)))
+    compared = []
+
+    def counted(pairs, lines, similarity):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, lines, similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "similar_pairs", counted)
+    drop_repeated_lines(table(spark, rows))
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_lines_are_compared_by_sql_functions_only(spark, capsys):
     lines = spark.createDataFrame([(1, sentence(1)), (2, sentence(1) + "s")], "line bigint, text string")
     pairs = spark.createDataFrame([(1, 2)], "u bigint, v bigint")
