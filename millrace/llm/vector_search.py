op3_vector_neighbours: score only vectors that a quick product leaves

Symptom: finding nearest vectors spends most of its CPU time in Python, scoring vectors one product at a time.
Evidence: over 51,282 vectors it took 1,681 CPU seconds a GB, 1,210 of them in Python; the kd-tree leaves most boxes open there, and every vector in them got the slow, exactly rounded score.
Fix: once a query has its n nearest so far, one matrix product rules out all vectors clearly farther than the last of them; only the rest are scored exactly, so results and ties stay as they were.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 70 -> 69 MB; at 6 GB of input CPU 6787 -> 2630 s, shuffle 1.60 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 596 -> 206 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 260 -> 204 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -109,6 +109,9 @@ class CellIndex:
         # For vectors of length one the squared distance is 2 - 2 * cosine.
         while at < len(order) and far[order[at]] <= self.limit * max(2 - 2 * score, 1e-12):
             new = np.concatenate([self.boxes.members[b] for b in order[at:at + step]])
+            if len(scores) == n:  # A quick product, equal but for rounding, leaves few vectors to score.
+                quick = self.vectors.take(new, axis=0) @ query / (self.lengths[new] * length)
+                new = new[~(quick < score - 1e-9)]
             places = np.r_[places, new]
             scores = np.r_[scores, (self.vectors[new] * query).sum(axis=1) / (self.lengths[new] * length)]
             best = np.lexsort((self.first_ids[places], -scores))[:n]

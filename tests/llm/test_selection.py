@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.llm.line_rules import judge_documents
 from millrace.llm.quality_ranking import GOOD_SCORE, held_out, score_quality, train_quality
 from millrace.llm.source_mix import mix_sources
-from millrace.llm.vector_search import nearest_vectors
+from millrace.llm.vector_search import CellIndex, Projection, nearest_vectors
 
 
 def prose(seed, n=80):
@@ -92,3 +92,33 @@ def test_multiples_of_a_vector_are_its_neighbours(spark):
     found = nearest_vectors(df, F.col("vec_id") < 100).collect()
     assert len(found) == 300 and all(r.vec_id != r.query_id for r in found)
     assert all(r.vec_id == r.query_id + 100 for r in found if r.rank == 1)
+
+
+def test_a_cell_ranks_vectors_by_their_exact_cosines():
+    made = np.random.default_rng(6).standard_normal((500, 16))
+    # Multiples by powers of two have the same cosine, so their ids decide; squares of the largest ones leave the range of numbers.
+    vectors = np.concatenate([made, 2 * made[::-1], 1e200 * made[:5]])
+    ids, project = np.random.default_rng(7).permutation(len(vectors)), Projection(16, 8)
+    with np.errstate(over="ignore"):
+        cell = CellIndex(vectors, ids, project, float("inf"))
+        for query, projected in zip(made[:40], project(made[:40]), strict=True):
+            exact = (vectors * query).sum(axis=1) / (cell.lengths * np.sqrt((query ** 2).sum()))
+            places, scores = cell.nearest(query, projected, 6, -1.0)
+            assert places.tolist() == np.lexsort((ids, -exact))[:6].tolist()
+            assert scores.tolist() == exact[places].tolist()
+
+
+def test_a_cell_scores_only_vectors_that_may_be_among_the_nearest():
+    made = np.random.default_rng(8).standard_normal((2_000, 16))
+    scored = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            scored.append(len(rows))
+            return super().__getitem__(rows)
+
+    project = Projection(16, 8)
+    cell = CellIndex(made, np.arange(len(made)), project, float("inf"))
+    cell.vectors = made.view(Counted)
+    cell.nearest(made[0], project(made[:1])[0], 6, -1.0)
+    assert sum(scored) < len(made) / 4
