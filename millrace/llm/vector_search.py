op3_vector_neighbours: gather equal vectors by their hash, in one shuffle

Symptom: finding nearest vectors spends much JVM time before any search, and shuffles all vectors twice only to find repeated ones.
Evidence: the plan sorts by arrays of floating-point numbers, which Spark prepares anew for every comparison, and then groups by the same arrays after another shuffle; 490 JVM CPU seconds a GB and 86 MB shuffled over 51,282 vectors.
Fix: rows are dealt and sorted by a hash of the vector first, and the ids of a vector are listed where its rows already stand together.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 70 -> 69 MB; at 6 GB of input CPU 6787 -> 2630 s, shuffle 1.60 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 596 -> 206 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 260 -> 204 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -125,6 +125,17 @@ def _matrix(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """``vector, ids``: each distinct vector of ``rows`` (``id, vector``) with its ``most`` smallest ids, ascending.
+
+    Rows are sorted by a hash first: Spark prepares arrays of floating-point numbers anew for every comparison.
+    """
+    by_vector = Window.partitionBy("hash", "vector").orderBy("id")
+    whole = by_vector.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.withColumn("hash", F.xxhash64("vector")).withColumn("k", F.row_number().over(by_vector)).where(F.col("k") <= most)
+            .withColumn("ids", F.collect_list("id").over(whole)).where(F.col("k") == 1).select("vector", "ids"))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
                     dimensions: int = 8, miss: float = 0.01, cell_rows: int = 16_384, most_cells: int = 4_096,
                     sample: int = 50_000) -> DataFrame:
@@ -146,10 +157,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: st
     rows, project = rows.where(F.size("vector") == lengths["length"]), Projection(lengths["length"], dimensions)
     limit = chi_square_limit(dimensions, miss)
 
-    # A distinct vector with its n + 1 smallest ids, one of which may be the query's own.
-    by_vector = Window.partitionBy("vector").orderBy("id")
-    points = (rows.withColumn("k", F.row_number().over(by_vector)).where(F.col("k") <= n + 1)
-              .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint())
+    points = distinct_vectors(rows, n + 1).checkpoint()  # one of the n + 1 ids may be the query's own
     some = np.array([r[0] for r in points.select("vector").orderBy(F.xxhash64("vector")).limit(sample).collect()])
     n_cells = min(most_cells, max(1, math.ceil(points.count() / cell_rows)))
     cells = Boxes(project(some), math.ceil(len(some) / n_cells))

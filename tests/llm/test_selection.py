@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.llm.line_rules import judge_documents
 from millrace.llm.quality_ranking import GOOD_SCORE, held_out, score_quality, train_quality
 from millrace.llm.source_mix import mix_sources
-from millrace.llm.vector_search import CellIndex, Projection, nearest_vectors
+from millrace.llm.vector_search import CellIndex, Projection, distinct_vectors, nearest_vectors
 
 
 def prose(seed, n=80):
@@ -122,3 +122,11 @@ def test_a_cell_scores_only_vectors_that_may_be_among_the_nearest():
     cell.vectors = made.view(Counted)
     cell.nearest(made[0], project(made[:1])[0], 6, -1.0)
     assert sum(scored) < len(made) / 4
+
+
+def test_equal_vectors_are_gathered_in_one_shuffle(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(9, 0, -1)] + [(10, [0.0, 1.0]), (11, [-0.0, 1.0]), (12, [3.0]), (12, [3.0]), (13, [2.0, 1.0])]
+    found = distinct_vectors(spark.createDataFrame(rows, "id bigint, vector array<double>"), 3)
+    assert sorted((r.vector, r.ids) for r in found.collect()) == [([0.0, 1.0], [10, 11]), ([1.0, 2.0], [1, 2, 3]), ([2.0, 1.0], [13]), ([3.0], [12, 12])]
+    plan = found._jdf.queryExecution().toString().split("== Physical Plan ==")[1].split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(hash") == plan.count("Exchange") == 1
