op3_vector_neighbours: place vectors in cells by whole batches

Symptom: dealing vectors to the cells of the index costs much Python time, though it is only a small product and a few comparisons for each.
Evidence: the functions that find a vector's cell and a query's open cells ran once for every row, each time on a matrix of one vector; 658 Python CPU seconds a GB over 51,282 vectors.
Fix: both now take Arrow batches, which the projection and the kd-tree handle as one matrix.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 70 -> 69 MB; at 6 GB of input CPU 6787 -> 2630 s, shuffle 1.60 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 596 -> 206 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 260 -> 204 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -162,9 +162,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: st
     n_cells = min(most_cells, max(1, math.ceil(points.count() / cell_rows)))
     cells = Boxes(project(some), math.ceil(len(some) / n_cells))
 
-    @F.udf("int", useArrow=True)
-    def cell_of(own):
-        return int(cells.find(project(np.array([own], float)))[0])
+    @F.arrow_udf("int")
+    def cell_of(own: pa.Array) -> pa.Array:
+        return pa.array(cells.find(project(_matrix(own))), pa.int32())
 
     indexed = points.withColumn("cell", cell_of("vector")).checkpoint()
     # A cell that turned out larger than planned is dealt to several tasks.
@@ -215,10 +215,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n: int = 5, id_col: st
     ranked = Window.partitionBy("query").orderBy(F.desc("score"))
     worst = near.withColumn("k", F.row_number().over(ranked)).where(F.col("k") == n + 1).select("query", F.col("score").alias("worst"))
 
-    @F.udf("array<int>", useArrow=True)
-    def open_cells(own, score, home):
-        far = cells.distances(project(np.array([own], float))[0])
-        return [int(c) for c in np.flatnonzero(far <= limit * max(2 - 2 * score, 1e-12)) if c != home]
+    @F.arrow_udf("array<int>")
+    def open_cells(own: pa.Array, score: pa.Array, home: pa.Array) -> pa.Array:
+        reach = limit * np.maximum(2 - 2 * score.to_numpy(), 1e-12)
+        near = [np.flatnonzero(cells.distances(p) <= r) for p, r in zip(project(_matrix(own)), reach, strict=True)]
+        return pa.array([c[c != h] for c, h in zip(near, home.to_numpy(), strict=True)], pa.list_(pa.int32()))
 
     others = (queries.drop("score").join(worst, "query", "left").withColumn("score", F.coalesce("worst", F.lit(-1.0)))
               .withColumn("cell", F.explode(open_cells("vector", "score", "cell"))).select("query", "vector", "cell", "score"))
