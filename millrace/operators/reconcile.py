@@ -80,11 +80,10 @@ def last_credited_lines(lines: DataFrame, keys: DataFrame, row_id: str | None =
                         prepared: PreparedPatterns | None = None) -> DataFrame:
     """``last_line_per_key`` of the credited ``lines``, where a file and offset always stand for the same line.
 
-    Only places in files are credited; the lines themselves are fetched last, one per id."""
-    credited = credit_lines(lines, keys, carry=["log_file", "byte_offset"], row_id=row_id, prepared=prepared)
-    last = credited.groupBy("order_id").agg(F.max(F.struct("log_file", "byte_offset")).alias("_at"))
-    places = last.select("order_id", "_at.log_file", "_at.byte_offset")
-    return last_line_per_key(lines.select("log_file", "byte_offset", "line").join(places, ["log_file", "byte_offset"]))
+    Credited lines travel with their places: few lines are credited, so that moves less than looking the last ones up
+    among all lines.  An id whose last line has no file or offset is left out."""
+    credited = credit_lines(lines, keys, carry=["log_file", "byte_offset", "line"], row_id=row_id, prepared=prepared)
+    return last_line_per_key(credited).where(F.col("log_file").isNotNull() & F.col("byte_offset").isNotNull())
 
 
 def credited_ids(credited: DataFrame) -> DataFrame:

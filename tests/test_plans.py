@@ -44,3 +44,7 @@ def test_projection_queries_do_not_shuffle(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<line:string>" in plan_text(readings.max_temperature(spark, sf_small))
     assert "ReadSchema: struct<line:string>" in plan_text(text.word_count(spark, sf_small))
+
+
+def test_lost_orders_read_each_log_line_once(spark, sf_small):
+    assert plan_text(reconcile.lost_orders(spark, sf_small)).count("log_lines.parquet") == 1

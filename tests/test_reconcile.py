@@ -306,3 +306,12 @@ def test_events_cross_blocks(spark, block_bytes):
     got = join_events(df, block_bytes).orderBy("byte_offset").collect()
     assert [r.text.split("\n") for r in got] == [lines[:2], lines[2:6], lines[6:]]
     assert [(r.n_lines, r.event_time is None) for r in got] == [(2, True), (4, False), (2, False)]
+
+
+def test_last_credited_lines_of_odd_rows(spark):
+    lines = [("a", 1, "first K1"), ("b", 1, "last K1"), ("b", 1, "last K1"), ("a", 9, "K1"), (None, 5, "K2"), ("c", None, "K3"),
+             ("b", 2, "K3"), (None, 7, "K4"), ("a", 3, "K4"), ("z", 1, None), ("z", 2, "none")]
+    logs = spark.createDataFrame(lines, "log_file string, byte_offset bigint, line string")
+    keys = spark.createDataFrame([(i, f"K{i}") for i in range(1, 6)], "key_pos bigint, order_id string")
+    # Only lines with a place count; K3's last file has no offset, so it has no last line.
+    assert sorted(map(tuple, ops.last_credited_lines(logs, keys).collect())) == [("K1", "b", 1, "last K1"), ("K4", "a", 3, "K4")]
