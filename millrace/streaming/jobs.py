@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from millrace.functions.logtime import event_hour
 from millrace.operators import readings, reconcile
 from millrace.operators.text import explode_tokens
-from millrace.sources.files import number_lines, scan_with_positions
+from millrace.sources.files import count_splits, number_lines, scan_with_positions
 from millrace.sources.tables import spread_rows
 from millrace.streaming.changelog import (BATCH_COL, MERGE_EVERY, batch_writer, is_recorded, keep_latest, latest_rows,
                                           read_changes)
@@ -178,7 +178,12 @@ def land_files_incrementally(spark: SparkSession, source_root: str, dest: str, c
                                  .options(recursiveFileLookup="true", **ANY_AGE).load(source_root))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(dest)(number_lines(batch, source_root), batch_id)
+        splits = count_splits(batch).cache()
+        try:
+            splits.count()  # Now its size is known, so that lines needn't be shuffled to be numbered.
+            batch_writer(dest)(number_lines(batch, source_root, splits), batch_id)
+        finally:
+            splits.unpersist()
     run_until_caught_up(stream, checkpoint, "append", land)
 
 

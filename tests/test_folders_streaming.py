@@ -9,7 +9,7 @@ import pandas as pd
 
 from millrace.plans import folders, readings, streams, text
 from millrace.operators import readings as readings_ops
-from millrace.sources.files import numbered_lines
+from millrace.sources.files import count_splits, numbered_lines, scan_with_positions, with_line_numbers
 from millrace.streaming import jobs
 from millrace.streaming.changelog import latest_rows, read_changes
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
@@ -163,3 +163,26 @@ def test_incremental_lost_orders_keeps_each_missing_report(spark, tmp_dir):
                                      out, missing, ck)
     assert jobs.latest_missing_report(spark, missing).count() == 0
     assert sorted(r.order_id for r in jobs.merged_lost_orders(spark, out).collect()) == ["OD1", "OD2"]
+
+
+def test_lines_stay_in_place_once_splits_are_counted(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    for name, n in (("a", 5_000), ("b", 3)):
+        with open(f"{tmp_dir}/in/{name}.log", "w") as f:
+            f.writelines(f"line {i} of {name}\n" for i in range(1, n + 1))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        raw = scan_with_positions(spark.read.text(f"{tmp_dir}/in"))
+        splits = count_splits(raw).cache()
+        assert splits.count() > 3
+        numbered = with_line_numbers(raw, splits)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert all(r.line.startswith(f"line {r.line_no} of ") for r in numbered.collect())
+        assert numbered.count() == 5_003
+        splits.unpersist()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
